@@ -11,7 +11,10 @@ from pitchline.functions.outcomes import match_result, rounded_goals
 from pitchline.operators import evaluation as ev
 from pitchline.plans import models as md
 from pitchline.plans.features import FEATURES
+from pitchline.plans import features as fe
 from pitchline.plans.rating_jobs import features_from
+from pitchline.session import work_path
+from pitchline.sources import Tables
 
 TRAINING_END = dt.date(2026, 6, 1)
 HOLDOUT_CUT = dt.date(2024, 1, 1)
@@ -162,3 +165,41 @@ def goal_model_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     acc = picks.agg(F.avg("hit").alias("value")).select(F.lit("outcome_accuracy").alias("metric"),
                                                         F.lit("both").alias("side"), "value")
     return long.select("metric", "side", "value").unionByName(acc)
+
+
+def predict_pair_odds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neutral-venue draw and win probabilities for each requested pair of known teams.
+
+    Each pair is scored in both orientations and the two are averaged, which
+    removes home advantage: p_a = (p1 home + p2 away) / 2, p_b = (p1 away +
+    p2 home) / 2, p_draw = (p1 draw + p2 draw) / 2, renormalised. Requests
+    naming an unknown team or the same team twice are written to a rejects
+    report instead.
+    """
+    t = Tables(spark, base_dir)
+    snapshot = md.checkpointed(fe.latest_team_snapshot(features_from(spark, base_dir)))
+    requests = fe.clean_requests(t.pair_requests)
+    known = snapshot.select("team")
+    reasons = requests.join(known.withColumnRenamed("team", "team_a"), "team_a", "left_anti").select(
+        "request_id", F.lit("unknown team_a").alias("reason")
+    ).unionByName(
+        requests.join(known.withColumnRenamed("team", "team_b"), "team_b", "left_anti").select(
+            "request_id", F.lit("unknown team_b").alias("reason"))
+    ).unionByName(
+        requests.filter(F.col("team_a") == F.col("team_b")).select("request_id", F.lit("same team twice").alias("reason"))
+    )
+    requests.join(reasons, "request_id").write.mode("overwrite").parquet(
+        work_path(spark, "reports", "rejected_pair_requests")
+    )
+    pairs = fe.pair_features(t.pair_requests, snapshot)
+    scored = md.score(outcome_model(spark, base_dir), pairs, keep=["request_id", "orientation"], allow_missing=True)
+    first = F.col("orientation") == 0
+    per_request = scored.groupBy("request_id").agg(
+        F.avg("p_draw").alias("d"),
+        F.avg(F.when(first, F.col("p_local")).otherwise(F.col("p_away"))).alias("a"),
+        F.avg(F.when(first, F.col("p_away")).otherwise(F.col("p_local"))).alias("b"),
+    )
+    total = F.col("d") + F.col("a") + F.col("b")
+    out = per_request.join(requests.select("request_id", "team_a", "team_b"), "request_id")
+    return out.select("request_id", "team_a", "team_b", (F.col("d") / total).alias("p_draw"),
+                      (F.col("a") / total).alias("p_a"), (F.col("b") / total).alias("p_b"))

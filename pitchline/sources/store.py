@@ -88,11 +88,18 @@ class VersionedTable:
         merged = latest_per_key(base.select(*cols).unionByName(updates.select(*cols)), keys, order)
         return self.write(merged, version)
 
-    def replace_keys(self, changed: DataFrame, keys: Sequence[str], version: int | None = None) -> DataFrame:
-        """Replace the rows of the keys in ``changed`` by its rows; other keys stay."""
+    def replace_keys(
+        self, changed: DataFrame, keys: Sequence[str], version: int | None = None, keys_from: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace the rows of some keys by ``changed``; other keys stay.
+
+        The replaced keys are those in ``keys_from`` (default: the keys in
+        ``changed``), so a key with no new row is removed.
+        """
         if version is None:
             version = self.next_version()
         base = self.read(before=version)
         cols = [f.name for f in self.schema.fields]
-        kept = base.join(changed.select(*keys).distinct(), list(keys), "left_anti")
+        drop = (keys_from if keys_from is not None else changed).select(*keys).distinct()
+        kept = base.join(drop, list(keys), "left_anti")
         return self.write(kept.select(*cols).unionByName(changed.select(*cols)), version)
