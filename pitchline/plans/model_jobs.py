@@ -191,8 +191,15 @@ def predict_pair_odds(spark: SparkSession, base_dir: str) -> DataFrame:
     requests.join(reasons, "request_id").write.mode("overwrite").parquet(
         work_path(spark, "reports", "rejected_pair_requests")
     )
-    pairs = fe.pair_features(t.pair_requests, snapshot)
-    scored = md.score(outcome_model(spark, base_dir), pairs, keep=["request_id", "orientation"], allow_missing=True)
+    odds = pair_odds(outcome_model(spark, base_dir), fe.pair_features(t.pair_requests, snapshot))
+    return odds.join(requests.select("request_id", "team_a", "team_b"), "request_id").select(
+        "request_id", "team_a", "team_b", "p_draw", "p_a", "p_b"
+    )
+
+
+def pair_odds(model, pairs: DataFrame) -> DataFrame:
+    """Average both orientations of each pair into neutral-venue (p_draw, p_a, p_b)."""
+    scored = md.score(model, pairs, keep=["request_id", "orientation"], allow_missing=True)
     first = F.col("orientation") == 0
     per_request = scored.groupBy("request_id").agg(
         F.avg("p_draw").alias("d"),
@@ -200,6 +207,5 @@ def predict_pair_odds(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg(F.when(first, F.col("p_away")).otherwise(F.col("p_local"))).alias("b"),
     )
     total = F.col("d") + F.col("a") + F.col("b")
-    out = per_request.join(requests.select("request_id", "team_a", "team_b"), "request_id")
-    return out.select("request_id", "team_a", "team_b", (F.col("d") / total).alias("p_draw"),
-                      (F.col("a") / total).alias("p_a"), (F.col("b") / total).alias("p_b"))
+    return per_request.select("request_id", (F.col("d") / total).alias("p_draw"),
+                              (F.col("a") / total).alias("p_a"), (F.col("b") / total).alias("p_b"))
