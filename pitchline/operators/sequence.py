@@ -33,10 +33,12 @@ def keyed_sequence(
     bucket: str,
     order: Sequence[str | Column],
     seq_col: str = "seq",
+    bucket_rank_col: str | None = None,
 ) -> DataFrame:
     """Add ``seq_col``: the 1-based position of each row within its key.
 
     ``order`` must start with ``bucket`` and give a total order within a key.
+    With ``bucket_rank_col`` the position within (key, bucket) is kept too.
     """
     keys = list(keys)
     counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
@@ -45,7 +47,9 @@ def keyed_sequence(
     offsets = counts.select(*keys, bucket, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     joined = df.join(offsets, on=[*keys, bucket], how="inner")
     within = Window.partitionBy(*keys, bucket).orderBy(*order)
-    return joined.withColumn(seq_col, (F.col("_offset") + F.row_number().over(within)).cast("long")).drop("_offset")
+    out = joined.withColumn("_rank", F.row_number().over(within))
+    out = out.withColumn(seq_col, (F.col("_offset") + F.col("_rank")).cast("long")).drop("_offset")
+    return out.withColumnRenamed("_rank", bucket_rank_col) if bucket_rank_col else out.drop("_rank")
 
 
 def over_previous_rows(
@@ -54,16 +58,14 @@ def over_previous_rows(
     seq_col: str,
     n: int,
     exprs: dict[str, Callable[[WindowSpec], Column]],
-    needed: Sequence[str],
     block: int = DEFAULT_BLOCK,
     include_current: bool = False,
 ) -> DataFrame:
     """Evaluate window expressions over the previous ``n`` rows of each key.
 
     ``exprs`` maps an output column to a function of the window spec, such as
-    ``lambda w: F.avg('goals_for').over(w)``. ``needed`` lists the columns
-    those expressions read. The frame is rows ``-n .. -1``, or ``1-n .. 0``
-    with ``include_current``.
+    ``lambda w: F.avg('goals_for').over(w)``. The frame is rows ``-n .. -1``,
+    or ``1-n .. 0`` with ``include_current``.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
@@ -71,17 +73,15 @@ def over_previous_rows(
     keys = list(keys)
     pos = F.col(seq_col) - 1
     blk = F.floor(pos / F.lit(block)).cast("long")
-    own = df.withColumn("_blk", blk).withColumn("_ctx", F.lit(False))
     reach = n if not include_current else n - 1
-    parts = own
-    if reach > 0:
-        context = (
-            df.filter(F.pmod(pos, F.lit(block)) >= F.lit(block - reach))
-            .select(*keys, seq_col, *[c for c in needed if c not in keys and c != seq_col])
-            .withColumn("_blk", blk + 1)
-            .withColumn("_ctx", F.lit(True))
-        )
-        parts = own.unionByName(context, allowMissingColumns=True)
+    # Each row goes to its own block; the last ``reach`` rows of a block are
+    # also sent, as context only, to the next block. One generator does both,
+    # so the input is read once.
+    own = F.struct(blk.alias("_blk"), F.lit(False).alias("_ctx"))
+    copy = F.struct((blk + 1).alias("_blk"), F.lit(True).alias("_ctx"))
+    near_end = F.pmod(pos, F.lit(block)) >= F.lit(block - reach) if reach > 0 else F.lit(False)
+    targets = F.when(near_end, F.array(own, copy)).otherwise(F.array(own))
+    parts = df.select("*", F.inline(targets))
     frame = (-n, -1) if not include_current else (1 - n, 0)
     w = Window.partitionBy(*keys, "_blk").orderBy(seq_col).rowsBetween(*frame)
     out = parts.withColumns({name: fn(w) for name, fn in exprs.items()})

@@ -51,15 +51,24 @@ def team_timeline(matches: DataFrame, clean_names: bool = True) -> DataFrame:
 
 
 def sequenced(timeline: DataFrame) -> DataFrame:
-    """Number each team's appearances 1, 2, ... in (date, match_id, side) order."""
-    return keyed_sequence(timeline, ["team"], "date", list(APPEARANCE_ORDER), seq_col="team_seq")
+    """Number each team's appearances 1, 2, ... in (date, match_id, side) order.
 
+    ``day_rank`` numbers the team's appearances within one day.
+    """
+    return keyed_sequence(
+        timeline, ["team"], "date", list(APPEARANCE_ORDER), seq_col="team_seq", bucket_rank_col="day_rank"
+    )
 
-def team_previous_match(timeline: DataFrame) -> DataFrame:
-    """Goals for, goals against and points of each team's previous appearance."""
+
+def _with_previous(timeline: DataFrame) -> DataFrame:
     seq = sequenced(timeline)
     exprs = {f"prev_{v}": (lambda w, v=v: F.first(v).over(w)) for v in FORM_VALUES}
-    out = over_previous_rows(seq, ["team"], "team_seq", 1, exprs, needed=list(FORM_VALUES))
+    return over_previous_rows(seq, ["team"], "team_seq", 1, exprs)
+
+
+def team_previous_match(timeline: DataFrame) -> DataFrame:
+    """Goals for, goals against and points of each team's previous appearance."""
+    out = _with_previous(timeline)
     return out.select("match_id", "side", "team", *[f"prev_{v}" for v in FORM_VALUES])
 
 
@@ -72,7 +81,7 @@ def team_rolling_form(timeline: DataFrame, n: int = 3) -> DataFrame:
     """
     seq = sequenced(timeline)
     exprs = {f"avg_{v}": (lambda w, v=v: F.avg(v).over(w)) for v in FORM_VALUES}
-    return over_previous_rows(seq, ["team"], "team_seq", n, exprs, needed=list(FORM_VALUES))
+    return over_previous_rows(seq, ["team"], "team_seq", n, exprs)
 
 
 def rolling_form_global(timeline: DataFrame, n: int = 3) -> DataFrame:
@@ -82,19 +91,18 @@ def rolling_form_global(timeline: DataFrame, n: int = 3) -> DataFrame:
     averaged over the current row and the ``n - 1`` rows before it in the
     global (date, match_id, side) order, whatever their team.
     """
-    prev = team_previous_match(timeline)
-    with_date = prev.join(timeline.select("match_id", "side", "date"), ["match_id", "side"])
-    seq = keyed_sequence(with_date, [], "date", list(APPEARANCE_ORDER), seq_col="global_seq")
+    prev = _with_previous(timeline).select("match_id", "side", "date", "team", *[f"prev_{v}" for v in FORM_VALUES])
+    seq = keyed_sequence(prev, [], "date", list(APPEARANCE_ORDER), seq_col="global_seq")
     exprs = {f"avg_{v}": (lambda w, v=v: F.avg(f"prev_{v}").over(w)) for v in FORM_VALUES}
-    out = over_previous_rows(
-        seq, [], "global_seq", n, exprs, needed=[f"prev_{v}" for v in FORM_VALUES], include_current=True
-    )
+    out = over_previous_rows(seq, [], "global_seq", n, exprs, include_current=True)
     return out.select("match_id", "side", "team", *[f"avg_{v}" for v in FORM_VALUES])
 
 
 def team_day_form(timeline: DataFrame, n: int = 3) -> DataFrame:
-    """One form row per (team, date): the form before the team's first match that day."""
-    form = team_rolling_form(timeline, n)
-    vals = F.struct(*[F.col(f"avg_{v}") for v in FORM_VALUES])
-    first = form.groupBy("team", "date").agg(F.min_by(vals, F.col("team_seq")).alias("_f"))
-    return first.select("team", "date", *[F.col(f"_f.avg_{v}").alias(f"avg_{v}") for v in FORM_VALUES])
+    """One form row per (team, date): the form before the team's first match that day.
+
+    The first appearance of a day is the one ranked 1 within that day, so no
+    further grouping or shuffle is needed.
+    """
+    form = team_rolling_form(timeline, n).filter(F.col("day_rank") == 1)
+    return form.select("team", "date", *[f"avg_{v}" for v in FORM_VALUES])

@@ -30,6 +30,7 @@ from pitchline.operators.asof import asof_join
 from pitchline.operators.current import current_matches
 from pitchline.operators.timeline import team_day_form, team_timeline
 from pitchline.sources.ingest import elo_ratings, ranking_releases
+from pitchline.sources.tables import stage_table
 
 TEXT_COLUMNS = ["home_team", "away_team", "tournament", "city", "country"]
 FEATURE_START = dt.date(1993, 1, 1)
@@ -229,9 +230,10 @@ def build_feature_table(
     """One row per current match since ``since``: labels, weights, form, ratings, differences.
 
     home_team and away_team hold the names after both alias maps, which is
-    how a team is identified in snapshots and pair requests.
+    how a team is identified in snapshots and pair requests. The current
+    matches feed several branches, so they are staged once as a table.
     """
-    base = base_match_results(results)
+    base = stage_table(base_match_results(results), "current_matches")
     side = feature_side_table(base, ranking_history, elo_history, aliases, n, since)
     m = _since(base, since)
     out = attach_sides(m, side, SIDE_VALUES)

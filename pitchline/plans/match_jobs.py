@@ -27,6 +27,7 @@ from pitchline.plans.sql_fragments import (
     ws,
 )
 from pitchline.sources import Tables
+from pitchline.sources.tables import stage_table
 
 DEFAULT_TOURNAMENT = "FIFAWorldCup"
 
@@ -104,8 +105,10 @@ FROM names LEFT JOIN cnt ON names.t IS NOT DISTINCT FROM cnt.t
 """
 
 
-def _timeline(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tl.team_timeline(current_matches(Tables(spark, base_dir).match_results))
+def _timeline(spark: SparkSession, base_dir: str, staged: bool = False) -> DataFrame:
+    """Team timeline of the current matches; staged when several branches read it."""
+    cur = current_matches(Tables(spark, base_dir).match_results)
+    return tl.team_timeline(stage_table(cur, "current_matches") if staged else cur)
 
 
 def team_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,7 +124,7 @@ SELECT match_id, side, date, team, goals_for, goals_against, result, points FROM
 
 def team_previous_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each appearance with the values of the same team's previous appearance."""
-    return tl.team_previous_match(_timeline(spark, base_dir))
+    return tl.team_previous_match(_timeline(spark, base_dir, staged=True))
 
 
 TEAM_PREVIOUS_MATCH_SQL = f"""
@@ -135,7 +138,7 @@ FROM t WINDOW w AS (PARTITION BY team ORDER BY date, match_id, side)
 
 def team_rolling_form(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """Mean goals for, against and points over each team's previous ``n`` appearances."""
-    form = tl.team_rolling_form(_timeline(spark, base_dir), n)
+    form = tl.team_rolling_form(_timeline(spark, base_dir, staged=True), n)
     return form.select("match_id", "side", "team", "avg_goals_for", "avg_goals_against", "avg_points")
 
 
@@ -147,7 +150,7 @@ SELECT match_id, side, team, avg_goals_for, avg_goals_against, avg_points FROM f
 
 def rolling_form_global(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """Previous-appearance values averaged over the last ``n`` rows of the whole timeline."""
-    return tl.rolling_form_global(_timeline(spark, base_dir), n)
+    return tl.rolling_form_global(_timeline(spark, base_dir, staged=True), n)
 
 
 ROLLING_FORM_GLOBAL_SQL = f"""
@@ -163,7 +166,7 @@ FROM p WINDOW g AS (ORDER BY date, match_id, side ROWS BETWEEN 2 PRECEDING AND C
 
 def team_day_form(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """One form row per team and day: the form before the team's first match that day."""
-    return tl.team_day_form(_timeline(spark, base_dir), n)
+    return tl.team_day_form(_timeline(spark, base_dir, staged=True), n)
 
 
 TEAM_DAY_FORM_SQL = f"""
@@ -186,7 +189,8 @@ FROM ({CLEAN_CURRENT})
 
 def team_form_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each side's form over its previous three matches, and the differences, since 1993."""
-    return fe.team_form_features(fe.base_match_results(Tables(spark, base_dir).match_results))
+    base = stage_table(fe.base_match_results(Tables(spark, base_dir).match_results), "current_matches")
+    return fe.team_form_features(base)
 
 
 TEAM_FORM_FEATURES_SQL = f"""

@@ -32,6 +32,7 @@ from pitchline.sources import Tables
 from pitchline.sources import ingest
 from pitchline.sources.schemas import MATCH_RESULTS
 from pitchline.sources.store import VersionedTable
+from pitchline.sources.tables import stage_table
 
 # ---------------------------------------------------------------- ingestion
 
@@ -330,7 +331,7 @@ ft AS (
 def recent_form_and_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each match since 1993: each side's recent form and nearest ranking in one row."""
     t = Tables(spark, base_dir)
-    base = fe.base_match_results(t.match_results)
+    base = stage_table(fe.base_match_results(t.match_results), "current_matches")
     m = fe._since(base, fe.FEATURE_START)
     days = fe.team_days(m)
     names = team_name_map(days, t.team_aliases)

@@ -12,6 +12,7 @@ from pitchline.operators import aggregates as agg
 from pitchline.plans import features as fe
 from pitchline.plans.sql_fragments import CLEAN_CURRENT, DAY_FORM_FROM_FORM, ROLLING_FORM_FROM_TL, TIMELINE_FROM_M
 from pitchline.sources import Tables
+from pitchline.sources.tables import stage_table
 
 DEFAULT_TOURNAMENT = "FIFAWorldCup"
 MIN_MATCHES = 300
@@ -239,7 +240,7 @@ WHERE home_score IS NOT NULL AND away_score IS NOT NULL AND date >= DATE '1993-0
 
 def form_grid(spark: SparkSession, base_dir: str, width: float = 0.5) -> DataFrame:
     """Match counts by binned form differences and result."""
-    base = _base(spark, base_dir)
+    base = stage_table(_base(spark, base_dir), "current_matches")
     m = fe._since(base, fe.FEATURE_START)
     rows = fe.attach_sides(m, fe.form_side_table(base), fe.FORM_COLUMNS).select(
         "result",

@@ -8,12 +8,14 @@ are read with a header and cast by column name.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitchline.session import work_path
 from pitchline.sources.schemas import SCHEMAS
 
 
@@ -79,3 +81,17 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a headed CSV export."""
     df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once to the shared work folder and read it back.
+
+    A job that uses one expensive intermediate in several branches reads
+    this copy instead of recomputing it in each branch; reads keep column
+    pruning and filter pushdown, and the lineage ends here, so a lost
+    executor does not recompute the upstream shuffles.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "stages", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -35,8 +35,7 @@ def test_blocked_windows_equal_plain_windows(spark, sf_dir):
     """Tiny blocks force many block edges; the result must equal one plain window per team."""
     timeline = match_jobs.team_timeline(spark, sf_dir)
     seq = keyed_sequence(timeline, ["team"], "date", ["date", "match_id", "side"], seq_col="s")
-    blocked = over_previous_rows(seq, ["team"], "s", 3, {"f": lambda w: F.avg("goals_for").over(w)},
-                                 needed=["goals_for"], block=5)
+    blocked = over_previous_rows(seq, ["team"], "s", 3, {"f": lambda w: F.avg("goals_for").over(w)}, block=5)
     plain_w = Window.partitionBy("team").orderBy("date", "match_id", "side").rowsBetween(-3, -1)
     plain = timeline.withColumn("f", F.avg("goals_for").over(plain_w))
     assert rows_of_spark(blocked.select("match_id", "side", "f")) == rows_of_spark(plain.select("match_id", "side", "f"))
