@@ -37,4 +37,5 @@ def clean_string_columns(df: DataFrame, columns: list[str] | None = None) -> Dat
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    return df.withColumns({c: strip_whitespace(c) for c in columns})
+    present = set(df.columns)
+    return df.withColumns({c: strip_whitespace(c) for c in columns if c in present})

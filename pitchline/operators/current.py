@@ -24,8 +24,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return picked.select("_row.*").select(*cols)
 
 
-def current_matches(results: DataFrame) -> DataFrame:
-    """One row per match_id: its row with the greatest loaded_at."""
+def current_matches(results: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per match_id: its row with the greatest loaded_at.
+
+    With ``columns`` only those (plus match_id and loaded_at) are carried
+    through the shuffle, so the scan reads only them.
+    """
+    if columns is not None:
+        keep = ["match_id", "loaded_at", *[c for c in columns if c not in ("match_id", "loaded_at")]]
+        results = results.select(*keep)
     return latest_per_key(results, ["match_id"], ["loaded_at"])
 
 

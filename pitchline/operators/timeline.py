@@ -16,6 +16,8 @@ from pitchline.functions.text import strip_whitespace
 from pitchline.operators.sequence import keyed_sequence, over_previous_rows
 
 FORM_VALUES = ("goals_for", "goals_against", "points")
+# Match columns a timeline reads besides match_id.
+TIMELINE_INPUT = ["date", "home_team", "away_team", "home_score", "away_score"]
 APPEARANCE_ORDER = ("date", "match_id", "side")
 
 

@@ -40,7 +40,7 @@ def usable_forecasts(forecasts: DataFrame, provider: str | None = None) -> DataF
 
 def evaluation_rows(t: Tables, provider: str | None = None) -> DataFrame:
     """Played current matches with each provider's latest usable forecast, label and pick."""
-    matches = played(current_matches(t.match_results)).select(
+    matches = played(current_matches(t.match_results, ["home_score", "away_score"])).select(
         "match_id", match_result("home_score", "away_score").alias("label")
     )
     f = usable_forecasts(t.match_forecasts, provider)
@@ -182,7 +182,7 @@ def _goal_rows(t: Tables, positive: bool, provider: str | None = None) -> DataFr
     Per side, the latest forecast (greatest issued_at, then forecast_id) with
     that side's expected goals present (and positive when asked).
     """
-    matches = played(current_matches(t.match_results)).select("match_id", "home_score", "away_score")
+    matches = played(current_matches(t.match_results, ["home_score", "away_score"])).select("match_id", "home_score", "away_score")
     f = t.match_forecasts if provider is None else t.match_forecasts.filter(F.col("provider") == provider)
     sides = f.select(
         "provider", "match_id", "issued_at", "forecast_id",

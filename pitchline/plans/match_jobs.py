@@ -58,7 +58,7 @@ FROM pair_requests
 
 def match_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcome label and each side's points for every current match."""
-    cur = current_matches(Tables(spark, base_dir).match_results)
+    cur = current_matches(Tables(spark, base_dir).match_results, ["home_score", "away_score"])
     out = cur.select("match_id", "home_score", "away_score", match_result("home_score", "away_score").alias("result"))
     return out.withColumns({"points_home": result_points("result", 0), "points_away": result_points("result", 1)})
 
@@ -76,7 +76,7 @@ def tournament_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     results = Tables(spark, base_dir).match_results
     names = results.select(strip_whitespace("tournament").alias("tournament")).distinct()
     counts = (
-        current_matches(results)
+        current_matches(results, ["tournament"])
         .select(strip_whitespace("tournament").alias("t"), "match_id")
         .groupBy("t")
         .agg(F.count_distinct("match_id").alias("matches"))
@@ -107,7 +107,7 @@ FROM names LEFT JOIN cnt ON names.t IS NOT DISTINCT FROM cnt.t
 
 def _timeline(spark: SparkSession, base_dir: str, staged: bool = False) -> DataFrame:
     """Team timeline of the current matches; staged when several branches read it."""
-    cur = current_matches(Tables(spark, base_dir).match_results)
+    cur = current_matches(Tables(spark, base_dir).match_results, tl.TIMELINE_INPUT)
     return tl.team_timeline(stage_table(cur, "current_matches") if staged else cur)
 
 
@@ -247,7 +247,7 @@ def hot_team(timeline: DataFrame) -> DataFrame:
 
 def team_matches(spark: SparkSession, base_dir: str, team: str | None = None) -> DataFrame:
     """All current matches of one team, from its view; by default the busiest team."""
-    cur = fe.clean_matches(current_matches(Tables(spark, base_dir).match_results))
+    cur = fe.clean_matches(current_matches(Tables(spark, base_dir).match_results, tl.TIMELINE_INPUT))
     views = F.array(
         F.struct(F.lit(0).alias("side"), F.col("home_team").alias("team"), F.col("away_team").alias("opponent"),
                  F.col("home_score").alias("goals_for"), F.col("away_score").alias("goals_against")),

@@ -13,7 +13,7 @@ from pitchline.functions.text import strip_whitespace
 from pitchline.operators.aliases import team_name_map
 from pitchline.operators.asof import asof_join
 from pitchline.operators.current import current_matches
-from pitchline.operators.timeline import team_timeline
+from pitchline.operators.timeline import TIMELINE_INPUT, team_timeline
 from pitchline.plans import features as fe
 from pitchline.plans.sql_fragments import (
     CLEAN_CURRENT,
@@ -92,7 +92,7 @@ INGEST_ELO_HISTORY_SQL = ELO_RATINGS
 
 
 def _appearances(t: Tables) -> DataFrame:
-    return team_timeline(current_matches(t.match_results)).select("match_id", "side", "team", "date")
+    return team_timeline(current_matches(t.match_results, TIMELINE_INPUT)).select("match_id", "side", "team", "date")
 
 
 def ranking_asof_nearest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,7 +165,9 @@ LEFT JOIN ce ON ce.match_id = t.match_id AND ce.side = t.side AND ce.k = 1
 def apply_team_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each current match with its team names in the ranking and the elo spelling."""
     t = Tables(spark, base_dir)
-    cur = fe.clean_matches(current_matches(t.match_results)).select("match_id", "home_team", "away_team")
+    cur = fe.clean_matches(current_matches(t.match_results, ["home_team", "away_team"])).select(
+        "match_id", "home_team", "away_team"
+    )
     names = team_name_map(fe.team_days(cur.withColumn("date", F.lit(None).cast("date"))), t.team_aliases)
     out = cur
     for col, suffix in (("home_team", "home"), ("away_team", "away")):
@@ -193,7 +195,7 @@ SELECT match_id, home_team, away_team, ranking_home, ranking_away, elo_home, elo
 def unmatched_rating_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Team names of matches since 1993 that no rating row carries after aliasing."""
     t = Tables(spark, base_dir)
-    cur = fe._since(fe.clean_matches(current_matches(t.match_results)), fe.FEATURE_START)
+    cur = fe._since(fe.clean_matches(current_matches(t.match_results, ["date", "home_team", "away_team"])), fe.FEATURE_START)
     long = cur.select("match_id", "date", F.explode(F.array("home_team", "away_team")).alias("team"))
     names = team_name_map(long, t.team_aliases)
     mapped = long.join(names, "team", "left")
@@ -416,7 +418,7 @@ SELECT request_id, 1, b_elo - elo, b_gf - avg_goals_for, b_ga - avg_goals_agains
 def unknown_pair_teams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requested team names with no valid current match, with their request counts."""
     t = Tables(spark, base_dir)
-    valid, _ = ingest.split_results(current_matches(t.match_results))
+    valid, _ = ingest.split_results(current_matches(t.match_results, TIMELINE_INPUT))
     known = valid.select(F.explode(F.array(strip_whitespace("home_team"), strip_whitespace("away_team"))).alias("team"))
     req = t.pair_requests.select(
         "request_id", F.explode(F.array(strip_whitespace("team_a"), strip_whitespace("team_b"))).alias("team")
