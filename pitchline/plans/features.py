@@ -123,8 +123,10 @@ def team_form_features(base: DataFrame, n: int = 3, since: dt.date | None = FEAT
     )
 
 
-def ranking_side_table(days: DataFrame, names: DataFrame, rankings: DataFrame) -> DataFrame:
-    """(team, date) -> ranking spelling and the nearest ranking row."""
+def ranking_side_table(
+    days: DataFrame, names: DataFrame, rankings: DataFrame, direction: str = "nearest", allow_exact: bool = True
+) -> DataFrame:
+    """(team, date) -> ranking spelling and the ranking row nearest in time (or the latest before)."""
     mapped = days.join(names.select("team", "ranking_name"), "team", "left")
     mapped = mapped.withColumn("ranking_name", F.coalesce("ranking_name", "team"))
     return asof_join(
@@ -135,11 +137,15 @@ def ranking_side_table(days: DataFrame, names: DataFrame, rankings: DataFrame) -
         right_key="team",
         right_time="rank_date",
         values=["fifa_points", "ranking"],
+        direction=direction,
+        allow_exact=allow_exact,
     )
 
 
-def elo_side_table(days: DataFrame, names: DataFrame, ratings: DataFrame) -> DataFrame:
-    """(team, date) -> elo spelling and the nearest rating row."""
+def elo_side_table(
+    days: DataFrame, names: DataFrame, ratings: DataFrame, direction: str = "nearest", allow_exact: bool = True
+) -> DataFrame:
+    """(team, date) -> elo spelling and the rating row nearest in time (or the latest before)."""
     mapped = days.join(names.select("team", "elo_name"), "team", "left")
     mapped = mapped.withColumn("elo_name", F.coalesce("elo_name", "team"))
     return asof_join(
@@ -150,6 +156,8 @@ def elo_side_table(days: DataFrame, names: DataFrame, ratings: DataFrame) -> Dat
         right_key="team",
         right_time="elo_date",
         values=["elo", "change"],
+        direction=direction,
+        allow_exact=allow_exact,
     )
 
 
@@ -205,17 +213,23 @@ SIDE_VALUES = ["elo_name", *FORM_COLUMNS, "fifa_points", "ranking", "elo", "chan
 
 def feature_side_table(
     base: DataFrame, ranking_history: DataFrame, elo_history: DataFrame, aliases: DataFrame,
-    n: int = 3, since: dt.date | None = FEATURE_START,
+    n: int = 3, since: dt.date | None = FEATURE_START, leak_free: bool = False,
 ) -> DataFrame:
-    """All per-side values for each (team, date) with a match since ``since``."""
+    """All per-side values for each (team, date) with a match since ``since``.
+
+    Ratings come from the row nearest in time, which may be after the match;
+    with ``leak_free`` they come from the latest row strictly before the
+    match day, so no rating can carry the match's own result.
+    """
+    asof = {"direction": "backward", "allow_exact": False} if leak_free else {}
     m = _since(base, since)
     days = team_days(m)
     names = team_name_map(days, aliases)
     form = form_side_table(base, n)
     ratings, _ = elo_ratings(elo_history)
     side = days.join(form, ["team", "date"], "left")
-    side = ranking_side_table(side, names, ranking_releases(ranking_history))
-    side = elo_side_table(side, names, ratings)
+    side = ranking_side_table(side, names, ranking_releases(ranking_history), **asof)
+    side = elo_side_table(side, names, ratings, **asof)
     return side.select("team", "date", *SIDE_VALUES)
 
 
@@ -226,6 +240,7 @@ def build_feature_table(
     aliases: DataFrame,
     n: int = 3,
     since: dt.date | None = FEATURE_START,
+    leak_free: bool = False,
 ) -> DataFrame:
     """One row per current match since ``since``: labels, weights, form, ratings, differences.
 
@@ -234,7 +249,7 @@ def build_feature_table(
     matches feed several branches, so they are staged once as a table.
     """
     base = stage_table(base_match_results(results), "current_matches")
-    side = feature_side_table(base, ranking_history, elo_history, aliases, n, since)
+    side = feature_side_table(base, ranking_history, elo_history, aliases, n, since, leak_free)
     m = _since(base, since)
     out = attach_sides(m, side, SIDE_VALUES)
     return out.select(

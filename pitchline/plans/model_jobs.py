@@ -32,8 +32,10 @@ LEADERBOARD = {
 }
 
 
-def _features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features_from(spark, base_dir).select("match_id", "date", "result", "home_score", "away_score", *FEATURES)
+def _features(spark: SparkSession, base_dir: str, leak_free: bool = False) -> DataFrame:
+    return features_from(spark, base_dir, leak_free).select(
+        "match_id", "date", "result", "home_score", "away_score", *FEATURES
+    )
 
 
 def train_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +64,22 @@ def score_fixtures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit before 2024-01-01, score later played matches, report accuracy, log loss and AUCs."""
-    feats = md.checkpointed(md.complete(_features(spark, base_dir)))
+    return _holdout(_features(spark, base_dir))
+
+
+def holdout_evaluation_prior(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same hold-out evaluation on leak-free features.
+
+    Rankings and ratings come from the latest rows strictly before each
+    match day instead of the nearest rows, which can postdate the match and
+    encode its result. Comparing the two reports shows how much of the
+    model's score comes from that leak.
+    """
+    return _holdout(_features(spark, base_dir, leak_free=True))
+
+
+def _holdout(features: DataFrame) -> DataFrame:
+    feats = md.checkpointed(md.complete(features))
     train = md.before(feats, HOLDOUT_CUT)
     test = md.from_day(feats, HOLDOUT_CUT)
     model = md.fit_outcome_model(train)

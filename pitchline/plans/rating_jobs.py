@@ -280,10 +280,10 @@ WHERE m2.date >= DATE '1993-01-01'
 """
 
 
-def features_from(spark: SparkSession, base_dir: str) -> DataFrame:
+def features_from(spark: SparkSession, base_dir: str, leak_free: bool = False) -> DataFrame:
     """The full feature table of the tables under ``base_dir``."""
     t = Tables(spark, base_dir)
-    return fe.build_feature_table(t.match_results, t.ranking_history, t.elo_history, t.team_aliases)
+    return fe.build_feature_table(t.match_results, t.ranking_history, t.elo_history, t.team_aliases, leak_free=leak_free)
 
 
 def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
