@@ -13,7 +13,7 @@ from pitchline.plans import models as md
 from pitchline.plans.features import FEATURES
 from pitchline.plans import features as fe
 from pitchline.plans.rating_jobs import features_from
-from pitchline.session import work_path
+from pitchline.session import source_tag, work_path
 from pitchline.sources import Tables
 
 TRAINING_END = dt.date(2026, 6, 1)
@@ -206,7 +206,7 @@ def predict_pair_odds(spark: SparkSession, base_dir: str) -> DataFrame:
         requests.filter(F.col("team_a") == F.col("team_b")).select("request_id", F.lit("same team twice").alias("reason"))
     )
     requests.join(reasons, "request_id").write.mode("overwrite").parquet(
-        work_path(spark, "reports", "rejected_pair_requests")
+        work_path(spark, "reports", f"rejected_pair_requests-{source_tag(base_dir)}")
     )
     odds = pair_odds(outcome_model(spark, base_dir), fe.pair_features(t.pair_requests, snapshot))
     return odds.join(requests.select("request_id", "team_a", "team_b"), "request_id").select(

@@ -27,7 +27,7 @@ from pitchline.plans.sql_fragments import (
     TIMELINE_FROM_M,
     ws,
 )
-from pitchline.session import work_path
+from pitchline.session import source_tag, work_path
 from pitchline.sources import Tables
 from pitchline.sources import ingest
 from pitchline.sources.schemas import MATCH_RESULTS
@@ -50,7 +50,8 @@ SELECT date, elo_date, elo_date IS NOT NULL AS parsed, team, rating, change FROM
 
 def ingest_match_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the results feed, quarantine bad rows, write valid rows once each."""
-    return ingest.ingest_match_results(spark, Tables(spark, base_dir).match_results, work_path(spark, "ingest"))
+    out = work_path(spark, "ingest", source_tag(base_dir))
+    return ingest.ingest_match_results(spark, Tables(spark, base_dir).match_results, out)
 
 
 INGEST_MATCH_RESULTS_SQL = f"""
@@ -63,7 +64,8 @@ WHERE home_team IS NOT NULL AND away_team IS NOT NULL AND {ws('home_team')} <> {
 def merge_result_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert the valid results rows into a table holding one current row per match."""
     valid, _ = ingest.split_results(Tables(spark, base_dir).match_results)
-    table = VersionedTable(spark, work_path(spark, "tables", "current_results"), MATCH_RESULTS)
+    path = work_path(spark, "tables", f"current_results-{source_tag(base_dir)}")
+    table = VersionedTable(spark, path, MATCH_RESULTS)
     return table.merge_latest(valid, ["match_id"], ["loaded_at"])
 
 
@@ -75,7 +77,8 @@ QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY loaded_at DESC) = 1
 
 def ingest_ranking_releases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stacked ranking files cleaned to one row per team and release day, written as a table."""
-    return ingest.write_ranking_releases(spark, Tables(spark, base_dir).ranking_history, work_path(spark, "ingest"))
+    out = work_path(spark, "ingest", source_tag(base_dir))
+    return ingest.write_ranking_releases(spark, Tables(spark, base_dir).ranking_history, out)
 
 
 INGEST_RANKING_RELEASES_SQL = RANKING_RELEASES
@@ -83,7 +86,8 @@ INGEST_RANKING_RELEASES_SQL = RANKING_RELEASES
 
 def ingest_elo_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rating history with parsed dates and clean names, one row per team and day."""
-    return ingest.write_elo_ratings(spark, Tables(spark, base_dir).elo_history, work_path(spark, "ingest"))
+    out = work_path(spark, "ingest", source_tag(base_dir))
+    return ingest.write_elo_ratings(spark, Tables(spark, base_dir).elo_history, out)
 
 
 INGEST_ELO_HISTORY_SQL = ELO_RATINGS
@@ -289,7 +293,7 @@ def features_from(spark: SparkSession, base_dir: str, leak_free: bool = False) -
 def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole feature job, written as a Parquet table partitioned by year."""
     features = features_from(spark, base_dir).withColumn("year", F.year("date"))
-    path = work_path(spark, "tables", "features")
+    path = work_path(spark, "tables", f"features-{source_tag(base_dir)}")
     features.write.mode("overwrite").partitionBy("year").parquet(path)
     return spark.read.parquet(path).drop("year")
 

@@ -8,6 +8,7 @@ either setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -46,3 +47,8 @@ def work_dir(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_dir(spark), *parts)
+
+
+def source_tag(base_dir: str) -> str:
+    """Short stable tag of an input folder, so outputs of different inputs never mix."""
+    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
