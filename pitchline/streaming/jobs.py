@@ -28,7 +28,7 @@ from pitchline.functions.outcomes import match_result, result_points
 from pitchline.functions.text import strip_whitespace
 from pitchline.sources.ingest import parse_elo, split_results
 from pitchline.sources.schemas import ELO_HISTORY, MATCH_RESULTS
-from pitchline.sources.store import VersionedTable
+from pitchline.sources.store import KeyedLogTable, VersionedTable
 
 FORM_SCHEMA = StructType([
     StructField("team", StringType()),
@@ -68,13 +68,13 @@ def upsert_results(
 
     Returns the table after the last batch.
     """
-    table = VersionedTable(spark, os.path.join(state_dir, "current_results"), MATCH_RESULTS)
+    table = KeyedLogTable(spark, os.path.join(state_dir, "current_results"), MATCH_RESULTS, ["match_id"], ["loaded_at"])
     quarantine = os.path.join(state_dir, "quarantine")
 
     def apply(batch: DataFrame, epoch: int) -> None:
         valid, bad = split_results(batch)
         bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"epoch={epoch:012d}"))
-        table.merge_latest(valid, ["match_id"], ["loaded_at"], version=epoch)
+        table.append(valid, epoch)
 
     _run(_source(spark, source, MATCH_RESULTS, max_files), apply, os.path.join(state_dir, "checkpoint"))
     return table.read()
@@ -109,18 +109,18 @@ def form_of_teams(current: DataFrame, teams: DataFrame, n: int = 3) -> DataFrame
 
 def team_form(spark: SparkSession, source: str, state_dir: str, n: int = 3, max_files: int | None = None) -> DataFrame:
     """Keep each team's form over its last ``n`` played matches as result rows stream in."""
-    current = VersionedTable(spark, os.path.join(state_dir, "current_rows"), MATCH_RESULTS)
+    current = KeyedLogTable(spark, os.path.join(state_dir, "current_rows"), MATCH_RESULTS, ["match_id"], ["loaded_at"])
     form = VersionedTable(spark, os.path.join(state_dir, "team_form"), FORM_SCHEMA)
 
     def names(df: DataFrame) -> DataFrame:
         return df.select(F.explode(F.array(strip_whitespace("home_team"), strip_whitespace("away_team"))).alias("team"))
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        before = current.read(before=epoch)
         touched_ids = batch.select("match_id").distinct()
-        old_rows = before.join(touched_ids, "match_id", "left_semi")
+        old_rows = current.read(upto=epoch - 1).join(touched_ids, "match_id", "left_semi")
         touched = names(batch).unionByName(names(old_rows)).where(F.col("team").isNotNull()).distinct()
-        now = current.merge_latest(batch, ["match_id"], ["loaded_at"], version=epoch)
+        current.append(batch, epoch)
+        now = current.read(upto=epoch)
         form.replace_keys(form_of_teams(now, touched, n), ["team"], version=epoch, keys_from=touched)
 
     _run(_source(spark, source, MATCH_RESULTS, max_files), apply, os.path.join(state_dir, "checkpoint"))

@@ -95,3 +95,19 @@ def test_latest_elo_skips_unparseable_dates(spark):
     assert got["A"].rating_date == dt.date(2001, 1, 6) and got["A"].rating == 1495.0 and got["A"].ratings == 3
     assert got["B"].rating == 1400.0 and got["B"].ratings == 1
     assert spark.read.parquet(os.path.join(root, "state", "quarantine")).filter(F.col("team") == "A").count() == 2
+
+
+def test_keyed_log_compaction_and_replay(spark):
+    from pitchline.sources.store import KeyedLogTable
+
+    root = tempfile.mkdtemp(prefix="pitchline-log-")
+    table = KeyedLogTable(spark, root, MATCH_RESULTS, ["match_id"], ["loaded_at"], compact_every=2)
+    rows = WAVE_1 + WAVE_2
+    for epoch, row in enumerate(rows):
+        table.append(_results(spark, [row]), epoch)
+    # Replaying epochs, as a restarted stream may, changes nothing.
+    table.append(_results(spark, [rows[3]]), 3)
+    table.append(_results(spark, [rows[-1]]), len(rows) - 1)
+    expected = latest_per_key(_results(spark, rows), ["match_id"], ["loaded_at"])
+    assert rows_of_spark(table.read()) == rows_of_spark(expected)
+    assert table.base.committed_versions()
