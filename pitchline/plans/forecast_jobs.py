@@ -400,3 +400,27 @@ def outcome_frequencies(spark: SparkSession, base_dir: str, n: int = 10_000, see
     draws = sample_outcomes(spark, base_dir, n, seed)
     counts = draws.groupBy("match_id", "outcome").agg(F.count(F.lit(1)).alias("draws"))
     return counts.withColumn("pct", F.col("draws") * F.lit(100.0) / F.lit(n))
+
+
+CALIBRATION_BINS = 10
+
+
+def forecast_calibration(spark: SparkSession, base_dir: str, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Calibration of each provider's probabilities: per class and probability bin, the mean
+    forecast probability against the observed share of that outcome."""
+    rows = evaluation_rows(Tables(spark, base_dir))
+    long = ev.one_vs_rest_scores(rows, ["provider"])
+    b = F.least(F.floor(F.col("score") * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    return long.groupBy("provider", "class_label", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("score").alias("mean_probability"),
+        F.avg(F.col("pos").cast("double")).alias("observed_rate"),
+    )
+
+
+FORECAST_CALIBRATION_SQL = f"""
+WITH {EVALUATION_ROWS}, {ONE_VS_REST}
+SELECT provider, class_label, CAST(least(floor(score * 10), 9) AS INTEGER) AS bin, count(*) AS rows,
+       avg(score) AS mean_probability, avg(CASE WHEN label = class_label THEN 1.0 ELSE 0.0 END) AS observed_rate
+FROM long GROUP BY 1, 2, 3
+"""

@@ -442,3 +442,29 @@ req AS (SELECT request_id, {ws('team_a')} AS team FROM pair_requests UNION ALL
 SELECT team, count(DISTINCT request_id) AS requests FROM req
 WHERE team NOT IN (SELECT team FROM known) GROUP BY team
 """
+
+
+def team_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team and year of the cleaned rating table: first, last, lowest and highest rating.
+
+    Rows without a rating are left out; first and last follow the rating day.
+    """
+    ratings, _ = ingest.elo_ratings(Tables(spark, base_dir).elo_history)
+    r = ratings.filter(F.col("rating").isNotNull())
+    out = r.groupBy("team", F.year("elo_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.min_by("rating", "elo_date").alias("first_rating"),
+        F.max_by("rating", "elo_date").alias("last_rating"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+    )
+    return out.withColumn("net_change", F.col("last_rating") - F.col("first_rating"))
+
+
+TEAM_RATING_TREND_SQL = f"""
+SELECT team, CAST(year(elo_date) AS INTEGER) AS year, count(*) AS ratings,
+       arg_min(rating, elo_date) AS first_rating, arg_max(rating, elo_date) AS last_rating,
+       min(rating) AS min_rating, max(rating) AS max_rating,
+       arg_max(rating, elo_date) - arg_min(rating, elo_date) AS net_change
+FROM ({ELO_RATINGS}) WHERE rating IS NOT NULL GROUP BY 1, 2
+"""
