@@ -36,22 +36,6 @@ def current_matches(results: DataFrame, columns: Sequence[str] | None = None) ->
     return latest_per_key(results, ["match_id"], ["loaded_at"])
 
 
-def valid_result_rows(results: DataFrame) -> Column:
-    """Condition for a usable results row.
-
-    Both names present and different once whitespace is removed, and no
-    negative score. Missing scores are valid (fixtures and abandoned games).
-    """
-    h, a = strip_whitespace("home_team"), strip_whitespace("away_team")
-    return (
-        F.col("home_team").isNotNull()
-        & F.col("away_team").isNotNull()
-        & (h != a)
-        & F.coalesce(F.col("home_score") >= 0, F.lit(True))
-        & F.coalesce(F.col("away_score") >= 0, F.lit(True))
-    )
-
-
 def invalid_reason() -> Column:
     """Why a results row is quarantined, or NULL when it is valid."""
     h, a = strip_whitespace("home_team"), strip_whitespace("away_team")

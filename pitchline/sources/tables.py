@@ -29,13 +29,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
+def trim_column_names(df: DataFrame) -> DataFrame:
+    """Strip whitespace around column names, as hand-edited headers often carry it."""
+    return df.toDF(*[c.strip() for c in df.columns])
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV and cast each declared column by name.
 
     Integers are cast through double, since some writers print ``2.0``.
     Columns absent from the file come back as NULL.
     """
-    raw = spark.read.option("header", True).csv(path)
+    raw = trim_column_names(spark.read.option("header", True).csv(path))
     present = set(raw.columns)
     cols = []
     for field in schema.fields:

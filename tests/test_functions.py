@@ -158,3 +158,31 @@ def test_roc_auc_example(spark):
 def test_poisson_deviance_example(spark):
     df = spark.createDataFrame([(0.0, 1.0), (2.0, 2.0)], "y double, mu double")
     assert df.select(F.avg(poisson_deviance(F.col("y"), F.col("mu")))).first()[0] == pytest.approx(1.0)
+
+
+def test_report_labels(spark):
+    from pitchline.functions.labels import percent_label, winner_label, year_label
+
+    row = spark.createDataFrame([(0.48794, "Brazil", dt.date(2022, 11, 20))], "p double, t string, d date").select(
+        percent_label("p"), winner_label("t"), year_label("d")
+    ).first()
+    assert tuple(row) == ("48.79%", "Brazil Wins", "2022")
+
+
+def test_csv_read_stack_and_write(spark, tmp_path):
+    from pitchline.sources.schemas import RANKING_HISTORY
+    from pitchline.sources.tables import read_csv_typed, read_many, write_csv
+
+    # Made-up ranking files; the second header carries stray spaces and a float-written rank.
+    a = tmp_path / "a.csv"
+    a.write_text("rank_date,country_full,rank,total_points\n1993-08-08,Aland,1,100.5\n")
+    b = tmp_path / "b.csv"
+    b.write_text(" rank_date , country_full ,rank,total_points\n1993-08-08,Aland,2.0,110\n1993-09-08,Bros,,\n")
+    one = read_csv_typed(spark, str(a), RANKING_HISTORY).first()
+    assert one.rank == 1 and one.total_points == 100.5 and one.rank_date == dt.date(1993, 8, 8)
+    stacked = read_many(spark, [str(a), str(b)], RANKING_HISTORY)
+    got = sorted((r.file_seq, r.country_full, r.rank) for r in stacked.collect())
+    assert got == [(0, "Aland", 1), (1, "Aland", 2), (1, "Bros", None)]
+    out = tmp_path / "out"
+    write_csv(stacked, str(out))
+    assert spark.read.option("header", True).csv(str(out)).count() == 3
