@@ -85,12 +85,20 @@ def team_days(matches: DataFrame) -> DataFrame:
     return matches.select(F.explode(sides).alias("team"), "date").distinct()
 
 
-def attach_sides(matches: DataFrame, side_table: DataFrame, values: list[str], team_cols=("home_team", "away_team")) -> DataFrame:
+def attach_sides(
+    matches: DataFrame, side_table: DataFrame, values: list[str], team_cols=("home_team", "away_team"),
+    stage: bool = True,
+) -> DataFrame:
     """Join per-(team, date) values onto both sides of each match.
 
     Value ``v`` becomes ``v_local`` for the home side and ``v_away`` for the
-    away side. The side table must hold one row per (team, date).
+    away side. The side table must hold one row per (team, date). It is read
+    twice, once per side, so by default it is staged once as a table rather
+    than computed twice.
     """
+    side_table = side_table.select("team", "date", *values)
+    if stage:
+        side_table = stage_table(side_table, "side_values")
     out = matches
     for team_col, suffix in zip(team_cols, ("local", "away")):
         side = side_table.select(
