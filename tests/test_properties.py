@@ -150,3 +150,19 @@ def test_entry_runs_on_smallest_tables(spark, small_dir):
     df = rating_jobs.recent_form_and_ranking(spark, small_dir)
     assert df.count() > 0
     assert os.path.isdir(small_dir)
+
+
+def test_prior_ratings_ignore_later_rows(spark, small_dir):
+    """Changing any rating on or after a match's day never changes that match's leak-free row."""
+    from pitchline.operators.asof import asof_join
+    from pitchline.sources.ingest import elo_ratings
+
+    t = Tables(spark, small_dir)
+    apps = tl.team_timeline(t.match_results).select("match_id", "side", "team", "date")
+    ratings, _ = elo_ratings(t.elo_history)
+    cut = dt.date(2010, 1, 1)
+    shifted = ratings.withColumn("rating", F.when(F.col("elo_date") >= F.lit(cut), F.col("rating") + 500).otherwise(F.col("rating")))
+    args = dict(direction="backward", allow_exact=False)
+    a = asof_join(apps.filter(F.col("date") <= F.lit(cut)), ratings, "team", "date", "team", "elo_date", ["rating"], **args)
+    b = asof_join(apps.filter(F.col("date") <= F.lit(cut)), shifted, "team", "date", "team", "elo_date", ["rating"], **args)
+    assert rows_of_spark(a) == rows_of_spark(b)
