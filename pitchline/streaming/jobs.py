@@ -5,8 +5,8 @@ schema and applies every micro-batch with ``foreachBatch``:
 
 - results: valid rows are merged into a table with one current row per
   match (greatest loaded_at wins); invalid rows go to a quarantine.
-- team form: the current rows are merged the same way, then the form of
-  every team touched by the batch is recomputed from that table.
+- team form: the current rows are merged the same way, then every team's
+  form is recomputed from them with a map-side limited top-n.
 - latest rating: per team, the newest rating row and a running row count.
 
 Progress lives in the stream's checkpoint folder and the tables are
@@ -80,8 +80,13 @@ def upsert_results(
     return table.read()
 
 
-def form_of_teams(current: DataFrame, teams: DataFrame, n: int = 3) -> DataFrame:
-    """Form over the last ``n`` played matches of the given teams, from current rows."""
+def team_form_table(current: DataFrame, n: int = 3) -> DataFrame:
+    """Every team's form over its last ``n`` played matches, from current rows.
+
+    The rank filter over a per-team window lets Spark keep only the top
+    ``n`` rows per team on each map task before the shuffle by team, so a
+    team with a very long history never sends it all to one task.
+    """
     played = current.filter(
         F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
         & (F.col("home_score") >= 0) & (F.col("away_score") >= 0)
@@ -92,10 +97,7 @@ def form_of_teams(current: DataFrame, teams: DataFrame, n: int = 3) -> DataFrame
                  F.col("home_score").alias("gf"), F.col("away_score").alias("ga")),
         F.struct(F.lit(1).alias("side"), strip_whitespace("away_team").alias("team"),
                  F.col("away_score").alias("gf"), F.col("home_score").alias("ga")),
-    )))
-    sides = sides.join(teams, "team", "left_semi").withColumn("pts", result_points("result", "side"))
-    # A rank filter over a window lets Spark keep only the top rows per team
-    # on each map task before the shuffle.
+    ))).withColumn("pts", result_points("result", "side"))
     w = Window.partitionBy("team").orderBy(F.desc("date"), F.desc("match_id"), F.desc("side"))
     last = sides.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
     return last.groupBy("team").agg(
@@ -108,20 +110,17 @@ def form_of_teams(current: DataFrame, teams: DataFrame, n: int = 3) -> DataFrame
 
 
 def team_form(spark: SparkSession, source: str, state_dir: str, n: int = 3, max_files: int | None = None) -> DataFrame:
-    """Keep each team's form over its last ``n`` played matches as result rows stream in."""
+    """Keep each team's form over its last ``n`` played matches as result rows stream in.
+
+    Each batch appends its rows to the current-rows log and rewrites the
+    per-team form table (one row per team) at the batch's epoch.
+    """
     current = KeyedLogTable(spark, os.path.join(state_dir, "current_rows"), MATCH_RESULTS, ["match_id"], ["loaded_at"])
     form = VersionedTable(spark, os.path.join(state_dir, "team_form"), FORM_SCHEMA)
 
-    def names(df: DataFrame) -> DataFrame:
-        return df.select(F.explode(F.array(strip_whitespace("home_team"), strip_whitespace("away_team"))).alias("team"))
-
     def apply(batch: DataFrame, epoch: int) -> None:
-        touched_ids = batch.select("match_id").distinct()
-        old_rows = current.read(upto=epoch - 1).join(touched_ids, "match_id", "left_semi")
-        touched = names(batch).unionByName(names(old_rows)).where(F.col("team").isNotNull()).distinct()
         current.append(batch, epoch)
-        now = current.read(upto=epoch)
-        form.replace_keys(form_of_teams(now, touched, n), ["team"], version=epoch, keys_from=touched)
+        form.write(team_form_table(current.read(upto=epoch), n), epoch)
 
     _run(_source(spark, source, MATCH_RESULTS, max_files), apply, os.path.join(state_dir, "checkpoint"))
     return form.read()
