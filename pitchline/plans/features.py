@@ -75,7 +75,7 @@ def base_match_results(results: DataFrame) -> DataFrame:
     )
 
 
-def _since(df: DataFrame, since: dt.date | None) -> DataFrame:
+def from_date(df: DataFrame, since: dt.date | None) -> DataFrame:
     return df if since is None else df.filter(F.col("date") >= F.lit(since))
 
 
@@ -120,7 +120,7 @@ def form_side_table(base: DataFrame, n: int = 3) -> DataFrame:
 def team_form_features(base: DataFrame, n: int = 3, since: dt.date | None = FEATURE_START) -> DataFrame:
     """Each side's form before the match day, plus home-minus-away differences."""
     form = form_side_table(base, n)
-    m = _since(base, since).select("match_id", "date", "home_team", "away_team")
+    m = from_date(base, since).select("match_id", "date", "home_team", "away_team")
     out = attach_sides(m, form, FORM_COLUMNS)
     return out.select(
         "match_id",
@@ -173,7 +173,7 @@ def ranking_features(
     base: DataFrame, ranking_history: DataFrame, aliases: DataFrame, since: dt.date | None = FEATURE_START
 ) -> DataFrame:
     """Each side's ranking points and rank from the ranking release nearest in time."""
-    m = _since(base, since).select("match_id", "date", "home_team", "away_team")
+    m = from_date(base, since).select("match_id", "date", "home_team", "away_team")
     days = team_days(m)
     names = team_name_map(days, aliases)
     side = ranking_side_table(days, names, ranking_releases(ranking_history))
@@ -197,7 +197,7 @@ def elo_features(
     base: DataFrame, elo_history: DataFrame, aliases: DataFrame, since: dt.date | None = FEATURE_START
 ) -> DataFrame:
     """Each side's rating and rating change from the rating row nearest in time."""
-    m = _since(base, since).select("match_id", "date", "home_team", "away_team")
+    m = from_date(base, since).select("match_id", "date", "home_team", "away_team")
     days = team_days(m)
     names = team_name_map(days, aliases)
     ratings, _ = elo_ratings(elo_history)
@@ -230,7 +230,7 @@ def feature_side_table(
     match day, so no rating can carry the match's own result.
     """
     asof = {"direction": "backward", "allow_exact": False} if leak_free else {}
-    m = _since(base, since)
+    m = from_date(base, since)
     days = team_days(m)
     names = team_name_map(days, aliases)
     form = form_side_table(base, n)
@@ -258,7 +258,7 @@ def build_feature_table(
     """
     base = stage_table(base_match_results(results), "current_matches")
     side = feature_side_table(base, ranking_history, elo_history, aliases, n, since, leak_free)
-    m = _since(base, since)
+    m = from_date(base, since)
     out = attach_sides(m, side, SIDE_VALUES)
     return out.select(
         "match_id",

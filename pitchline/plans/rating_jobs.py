@@ -199,7 +199,8 @@ SELECT match_id, home_team, away_team, ranking_home, ranking_away, elo_home, elo
 def unmatched_rating_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Team names of matches since 1993 that no rating row carries after aliasing."""
     t = Tables(spark, base_dir)
-    cur = fe._since(fe.clean_matches(current_matches(t.match_results, ["date", "home_team", "away_team"])), fe.FEATURE_START)
+    cols = ["date", "home_team", "away_team"]
+    cur = fe.from_date(fe.clean_matches(current_matches(t.match_results, cols)), fe.FEATURE_START)
     long = cur.select("match_id", "date", F.explode(F.array("home_team", "away_team")).alias("team"))
     names = team_name_map(long, t.team_aliases)
     mapped = long.join(names, "team", "left")
@@ -338,7 +339,7 @@ def recent_form_and_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each match since 1993: each side's recent form and nearest ranking in one row."""
     t = Tables(spark, base_dir)
     base = stage_table(fe.base_match_results(t.match_results), "current_matches")
-    m = fe._since(base, fe.FEATURE_START)
+    m = fe.from_date(base, fe.FEATURE_START)
     days = fe.team_days(m)
     names = team_name_map(days, t.team_aliases)
     side = days.join(fe.form_side_table(base), ["team", "date"], "left")

@@ -241,7 +241,7 @@ WHERE home_score IS NOT NULL AND away_score IS NOT NULL AND date >= DATE '1993-0
 def form_grid(spark: SparkSession, base_dir: str, width: float = 0.5) -> DataFrame:
     """Match counts by binned form differences and result."""
     base = stage_table(_base(spark, base_dir), "current_matches")
-    m = fe._since(base, fe.FEATURE_START)
+    m = fe.from_date(base, fe.FEATURE_START)
     rows = fe.attach_sides(m, fe.form_side_table(base), fe.FORM_COLUMNS).select(
         "result",
         (F.col("avg_goals_for_local") - F.col("avg_goals_for_away")).alias("diff_avg_goals_for"),

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep current tables up to date with durable progress."""
