@@ -1,0 +1,46 @@
+"""Joins of a large table to a lookup keyed by a value that can be hot.
+
+Joining every match row to a per-team lookup on the team name sends all rows
+of one team to one task when the join shuffles by team. ``lookup_join``
+avoids that shuffle:
+
+- if the lookup is small (its row count is checked first), it is broadcast
+  and the large side is not shuffled at all;
+- otherwise both sides are salted: each large row gets a salt from a hash of
+  the row, and each lookup row is copied to every salt, so one hot key is
+  spread over ``salts`` tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 1_000_000
+SALTS = 64
+
+
+def lookup_join(
+    big: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    broadcast_rows: int = BROADCAST_ROWS,
+    salts: int = SALTS,
+) -> DataFrame:
+    """``big.join(lookup, on, how)`` that stays balanced when one key is hot.
+
+    ``lookup`` must hold at most one row per key for ``left`` and ``inner``
+    joins to keep ``big``'s row count. Supports inner, left, left_semi and
+    left_anti joins.
+    """
+    on = list(on)
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how}")
+    if lookup.count() <= broadcast_rows:
+        return big.join(F.broadcast(lookup), on, how)
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+    return salted_big.join(copies, [*on, "_salt"], how).drop("_salt")

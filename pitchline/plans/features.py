@@ -76,6 +76,7 @@ def base_match_results(results: DataFrame) -> DataFrame:
 
 
 def from_date(df: DataFrame, since: dt.date | None) -> DataFrame:
+    """Rows dated on or after ``since`` (all rows when it is None)."""
     return df if since is None else df.filter(F.col("date") >= F.lit(since))
 
 

@@ -13,6 +13,7 @@ from pitchline.functions.text import strip_whitespace
 from pitchline.operators.aliases import team_name_map
 from pitchline.operators.asof import asof_join
 from pitchline.operators.current import current_matches
+from pitchline.operators.joins import lookup_join
 from pitchline.operators.timeline import TIMELINE_INPUT, team_timeline
 from pitchline.plans import features as fe
 from pitchline.plans.sql_fragments import (
@@ -167,18 +168,22 @@ LEFT JOIN ce ON ce.match_id = t.match_id AND ce.side = t.side AND ce.k = 1
 
 
 def apply_team_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each current match with its team names in the ranking and the elo spelling."""
+    """Each current match with its team names in the ranking and the elo spelling.
+
+    The alias maps are applied to the distinct team names; the small name
+    table is then attached to both sides with a skew-safe lookup join.
+    """
     t = Tables(spark, base_dir)
     cur = fe.clean_matches(current_matches(t.match_results, ["home_team", "away_team"])).select(
         "match_id", "home_team", "away_team"
     )
-    names = team_name_map(fe.team_days(cur.withColumn("date", F.lit(None).cast("date"))), t.team_aliases)
+    names = team_name_map(cur.select(F.explode(F.array("home_team", "away_team")).alias("team")), t.team_aliases)
     out = cur
     for col, suffix in (("home_team", "home"), ("away_team", "away")):
         n = names.select(
             F.col("team").alias(col), F.col("ranking_name").alias(f"ranking_{suffix}"), F.col("elo_name").alias(f"elo_{suffix}")
         )
-        out = out.join(n, col, "left")
+        out = lookup_join(out, n, [col], "left")
     return out.select("match_id", "home_team", "away_team", "ranking_home", "ranking_away", "elo_home", "elo_away")
 
 
@@ -203,7 +208,7 @@ def unmatched_rating_names(spark: SparkSession, base_dir: str) -> DataFrame:
     cur = fe.from_date(fe.clean_matches(current_matches(t.match_results, cols)), fe.FEATURE_START)
     long = cur.select("match_id", "date", F.explode(F.array("home_team", "away_team")).alias("team"))
     names = team_name_map(long, t.team_aliases)
-    mapped = long.join(names, "team", "left")
+    mapped = lookup_join(long, names, ["team"], "left")
     used = mapped.select(
         "match_id", F.inline(F.array(
             F.struct(F.lit("ranking").alias("source"), F.col("ranking_name").alias("team")),
@@ -216,7 +221,7 @@ def unmatched_rating_names(spark: SparkSession, base_dir: str) -> DataFrame:
         .select(F.lit("elo").alias("source"), strip_whitespace("team").alias("team"))
     )
     known = known_rank.unionByName(known_elo).distinct()
-    missing = used.join(known, ["source", "team"], "left_anti")
+    missing = lookup_join(used, known, ["source", "team"], "left_anti")
     return missing.groupBy("source", "team").agg(F.count_distinct("match_id").alias("matches"))
 
 

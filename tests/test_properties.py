@@ -166,3 +166,17 @@ def test_prior_ratings_ignore_later_rows(spark, small_dir):
     a = asof_join(apps.filter(F.col("date") <= F.lit(cut)), ratings, "team", "date", "team", "elo_date", ["rating"], **args)
     b = asof_join(apps.filter(F.col("date") <= F.lit(cut)), shifted, "team", "date", "team", "elo_date", ["rating"], **args)
     assert rows_of_spark(a) == rows_of_spark(b)
+
+
+def test_lookup_join_salted_path_equals_plain_join(spark):
+    from pitchline.operators.joins import lookup_join
+
+    # Made-up rows: one key holds most of the large side.
+    big = spark.range(5000).select(F.when(F.col("id") % 10 < 8, "hot").otherwise(F.concat(F.lit("k"), (F.col("id") % 7).cast("string"))).alias("team"), "id")
+    lookup = spark.createDataFrame([("hot", 1), ("k1", 2), ("k3", 3)], "team string, v int")
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        plain = big.join(lookup, ["team"], how)
+        salted = lookup_join(big, lookup, ["team"], how, broadcast_rows=0, salts=8)
+        broadcast = lookup_join(big, lookup, ["team"], how)
+        assert rows_of_spark(salted.select(*plain.columns)) == rows_of_spark(plain)
+        assert rows_of_spark(broadcast.select(*plain.columns)) == rows_of_spark(plain)
