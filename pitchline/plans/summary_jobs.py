@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.functions.text import strip_whitespace
 from pitchline.operators import aggregates as agg
 from pitchline.plans import features as fe
 from pitchline.plans.sql_fragments import CLEAN_CURRENT, DAY_FORM_FROM_FORM, ROLLING_FORM_FROM_TL, TIMELINE_FROM_M
