@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitchline.operators.current import latest_per_key
+from pitchline.operators.joins import lookup_join
 
 _PREFIX = "v="
 
@@ -136,8 +137,11 @@ class KeyedLogTable:
     def read(self, upto: int | None = None, base_below: int | None = None) -> DataFrame:
         """Current rows over the base and the change sets up to epoch ``upto``.
 
-        ``base_below`` ignores base versions at or after it, so a compaction
-        that is run again never reads the version it is rewriting.
+        The base already holds one row per key, so only the keys named in
+        the change sets are merged: base rows of other keys pass through
+        untouched, without a shuffle of the whole base. ``base_below``
+        ignores base versions at or after it, so a compaction that is run
+        again never reads the version it is rewriting.
         """
         bases = [
             v for v in self.base.committed_versions()
@@ -145,15 +149,19 @@ class KeyedLogTable:
         ]
         last_base = bases[-1] if bases else -1
         epochs = [v for v in self.changes.committed_versions() if v > last_base and (upto is None or v <= upto)]
-        frames = [self.spark.read.schema(self.schema).parquet(self.base.path(last_base))] if bases else []
-        if epochs:
-            frames.append(self.spark.read.schema(self.schema).parquet(*[self.changes.path(v) for v in epochs]))
-        if not frames:
-            return self.spark.createDataFrame([], self.schema)
-        out = frames[0].select(*self._cols())
-        for f in frames[1:]:
-            out = out.unionByName(f.select(*self._cols()))
-        return latest_per_key(out, self.keys, self.order)
+        cols = self._cols()
+        base = self.spark.read.schema(self.schema).parquet(self.base.path(last_base)).select(*cols) if bases else None
+        if not epochs:
+            return base if base is not None else self.spark.createDataFrame([], self.schema)
+        changes = self.spark.read.schema(self.schema).parquet(*[self.changes.path(v) for v in epochs]).select(*cols)
+        changed = latest_per_key(changes, self.keys, self.order)
+        if base is None:
+            return changed
+        changed_keys = changed.select(*self.keys).distinct()
+        untouched = lookup_join(base, changed_keys, self.keys, "left_anti")
+        earlier = lookup_join(base, changed_keys, self.keys, "left_semi")
+        merged = latest_per_key(earlier.unionByName(changed), self.keys, self.order)
+        return untouched.unionByName(merged)
 
     def append(self, updates: DataFrame, epoch: int) -> None:
         """Record one epoch's rows (reduced to one per key) and compact when due."""

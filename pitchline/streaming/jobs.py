@@ -5,8 +5,8 @@ schema and applies every micro-batch with ``foreachBatch``:
 
 - results: valid rows are merged into a table with one current row per
   match (greatest loaded_at wins); invalid rows go to a quarantine.
-- team form: the current rows are merged the same way, then every team's
-  form is recomputed from them with a map-side limited top-n.
+- team form: the current rows are merged the same way, then the form of
+  every team the batch touches is recomputed from them.
 - latest rating: per team, the newest rating row and a running row count.
 
 Progress lives in the stream's checkpoint folder and the tables are
@@ -26,6 +26,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 
 from pitchline.functions.outcomes import match_result, result_points
 from pitchline.functions.text import strip_whitespace
+from pitchline.operators.joins import lookup_join
 from pitchline.sources.ingest import parse_elo, split_results
 from pitchline.sources.schemas import ELO_HISTORY, MATCH_RESULTS
 from pitchline.sources.store import KeyedLogTable, VersionedTable
@@ -80,12 +81,13 @@ def upsert_results(
     return table.read()
 
 
-def team_form_table(current: DataFrame, n: int = 3) -> DataFrame:
-    """Every team's form over its last ``n`` played matches, from current rows.
+def team_form_table(current: DataFrame, n: int = 3, teams: DataFrame | None = None) -> DataFrame:
+    """Form over the last ``n`` played matches of every team (or of ``teams``), from current rows.
 
     The rank filter over a per-team window lets Spark keep only the top
     ``n`` rows per team on each map task before the shuffle by team, so a
-    team with a very long history never sends it all to one task.
+    team with a very long history never sends it all to one task. The team
+    filter is a size-checked lookup join, which keeps that shuffle the first.
     """
     played = current.filter(
         F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
@@ -98,6 +100,8 @@ def team_form_table(current: DataFrame, n: int = 3) -> DataFrame:
         F.struct(F.lit(1).alias("side"), strip_whitespace("away_team").alias("team"),
                  F.col("away_score").alias("gf"), F.col("home_score").alias("ga")),
     ))).withColumn("pts", result_points("result", "side"))
+    if teams is not None:
+        sides = lookup_join(sides, teams.select("team").distinct(), ["team"], "left_semi")
     w = Window.partitionBy("team").orderBy(F.desc("date"), F.desc("match_id"), F.desc("side"))
     last = sides.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
     return last.groupBy("team").agg(
@@ -112,15 +116,23 @@ def team_form_table(current: DataFrame, n: int = 3) -> DataFrame:
 def team_form(spark: SparkSession, source: str, state_dir: str, n: int = 3, max_files: int | None = None) -> DataFrame:
     """Keep each team's form over its last ``n`` played matches as result rows stream in.
 
-    Each batch appends its rows to the current-rows log and rewrites the
-    per-team form table (one row per team) at the batch's epoch.
+    Each batch appends its rows to the current-rows log, then recomputes the
+    form of the teams it touches: the teams of its rows and of the rows they
+    replace. Only those teams' rows in the per-team form table change.
     """
     current = KeyedLogTable(spark, os.path.join(state_dir, "current_rows"), MATCH_RESULTS, ["match_id"], ["loaded_at"])
     form = VersionedTable(spark, os.path.join(state_dir, "team_form"), FORM_SCHEMA)
 
+    def names(df: DataFrame) -> DataFrame:
+        return df.select(F.explode(F.array(strip_whitespace("home_team"), strip_whitespace("away_team"))).alias("team"))
+
     def apply(batch: DataFrame, epoch: int) -> None:
+        ids = batch.select("match_id").distinct()
+        replaced = lookup_join(current.read(upto=epoch - 1), ids, ["match_id"], "left_semi")
+        touched = names(batch).unionByName(names(replaced)).where(F.col("team").isNotNull()).distinct()
         current.append(batch, epoch)
-        form.write(team_form_table(current.read(upto=epoch), n), epoch)
+        fresh = team_form_table(current.read(upto=epoch), n, touched)
+        form.replace_keys(fresh, ["team"], version=epoch, keys_from=touched)
 
     _run(_source(spark, source, MATCH_RESULTS, max_files), apply, os.path.join(state_dir, "checkpoint"))
     return form.read()
