@@ -180,3 +180,21 @@ def test_lookup_join_salted_path_equals_plain_join(spark):
         broadcast = lookup_join(big, lookup, ["team"], how)
         assert rows_of_spark(salted.select(*plain.columns)) == rows_of_spark(plain)
         assert rows_of_spark(broadcast.select(*plain.columns)) == rows_of_spark(plain)
+
+
+def test_rolling_form_with_one_team_holding_a_third_of_rows(spark):
+    # Made-up timeline: team H plays in a third of all appearances, many times a day.
+    rows = spark.range(30000).select(
+        F.col("id").alias("match_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.lit(1)).alias("side"),
+        F.date_add(F.lit(dt.date(2000, 1, 1)), (F.col("id") / 100).cast("int")).alias("date"),
+        F.when(F.col("id") % 3 == 0, F.lit("H")).otherwise(F.concat(F.lit("T"), (F.col("id") % 97).cast("string"))).alias("team"),
+        (F.col("id") % 5).cast("int").alias("goals_for"),
+    )
+    seq = keyed_sequence(rows, ["team"], "date", ["date", "match_id", "side"], seq_col="s")
+    blocked = over_previous_rows(seq, ["team"], "s", 3, {"f": lambda w: F.avg("goals_for").over(w)}, block=256)
+    plain_w = Window.partitionBy("team").orderBy("date", "match_id", "side").rowsBetween(-3, -1)
+    plain = rows.withColumn("f", F.avg("goals_for").over(plain_w))
+    assert rows_of_spark(blocked.select("match_id", "f")) == rows_of_spark(plain.select("match_id", "f"))
+    hot_blocks = seq.filter("team = 'H'").select(F.floor((F.col("s") - 1) / 256)).distinct().count()
+    assert hot_blocks >= 39
