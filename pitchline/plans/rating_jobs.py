@@ -297,10 +297,16 @@ def features_from(spark: SparkSession, base_dir: str, leak_free: bool = False) -
 
 
 def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole feature job, written as a Parquet table partitioned by year."""
+    """The whole feature job, written as a Parquet table partitioned by year.
+
+    Reads of one season or date range prune to its year folders.
+    """
     features = features_from(spark, base_dir).withColumn("year", F.year("date"))
     path = work_path(spark, "tables", f"features-{source_tag(base_dir)}")
-    features.write.mode("overwrite").partitionBy("year").parquet(path)
+    # Chronological files within each year keep Parquet's date statistics
+    # tight, so later date-range reads skip most row groups.
+    ordered = features.sortWithinPartitions("year", "date", "match_id")
+    ordered.write.mode("overwrite").partitionBy("year").parquet(path)
     return spark.read.parquet(path).drop("year")
 
 
