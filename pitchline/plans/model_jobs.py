@@ -90,17 +90,20 @@ def _holdout(features: DataFrame) -> DataFrame:
     )
     summary = ev.accuracy_and_log_loss(rows, ["group"])
     aucs = ev.roc_auc(rows, ["group"])
-    counts = train.agg(F.count(F.lit(1)).alias("n")).select(F.lit("n_train").alias("metric"), F.col("n").cast("double").alias("value"))
-    counts = counts.unionByName(
-        test.agg(F.count(F.lit(1)).alias("n")).select(F.lit("n_test").alias("metric"), F.col("n").cast("double").alias("value"))
-    )
+    no_class = F.lit(None).cast("int").alias("class_label")
+
+    def count_row(df: DataFrame, name: str) -> DataFrame:
+        n = df.agg(F.count(F.lit(1)).cast("double").alias("value"))
+        return n.select(F.lit(name).alias("metric"), no_class, "value")
+
     out = summary.select(F.inline(F.array(
         F.struct(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")),
         F.struct(F.lit("log_loss").alias("metric"), F.col("log_loss").alias("value")),
-    ))).select("metric", F.lit(None).cast("int").alias("class_label"), "value")
-    out = out.unionByName(aucs.select(F.lit("roc_auc").alias("metric"), F.col("class_label").cast("int"), F.col("auc").alias("value")))
-    out = out.unionByName(counts.select("metric", F.lit(None).cast("int").alias("class_label"), "value"))
-    return out
+    ))).select("metric", no_class, "value")
+    out = out.unionByName(
+        aucs.select(F.lit("roc_auc").alias("metric"), F.col("class_label").cast("int"), F.col("auc").alias("value"))
+    )
+    return out.unionByName(count_row(train, "n_train")).unionByName(count_row(test, "n_test"))
 
 
 def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,12 +163,12 @@ def goal_model_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     home, away = md.fit_goal_models(md.before(feats, HOLDOUT_CUT))
     test = md.from_day(feats, HOLDOUT_CUT)
     pred = md.predict_goals(home, away, test, keep=["match_id", "home_score", "away_score"])
-    sides = pred.select(
-        F.inline(F.array(
-            F.struct(F.lit("local").alias("side"), F.col("home_score").cast("double").alias("y"), F.col("lambda_local").alias("mu")),
-            F.struct(F.lit("away").alias("side"), F.col("away_score").cast("double").alias("y"), F.col("lambda_away").alias("mu")),
-        ))
-    )
+    def side(name: str, score: str, rate: str) -> F.Column:
+        return F.struct(F.lit(name).alias("side"), F.col(score).cast("double").alias("y"), F.col(rate).alias("mu"))
+
+    sides = pred.select(F.inline(F.array(
+        side("local", "home_score", "lambda_local"), side("away", "away_score", "lambda_away")
+    )))
     e = F.col("y") - F.col("mu")
     per_side = sides.groupBy("side").agg(
         F.avg(ev.poisson_deviance(F.col("y"), F.col("mu"))).alias("poisson_deviance"),
