@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -111,12 +112,14 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = md.checkpointed(md.complete(_features(spark, base_dir)))
     train = md.before(feats, LEADERBOARD_CUT)
     test = md.from_day(feats, LEADERBOARD_CUT, LEADERBOARD_END)
-    fitted: dict[tuple[str, int], object] = {}
+    configs = sorted(set(LEADERBOARD.values()))
+    # The fits are independent Spark jobs; submitting them from a few threads
+    # lets the cluster run them side by side, as MLlib's own parallelism does.
+    with ThreadPoolExecutor(max_workers=len(configs)) as pool:
+        models = dict(zip(configs, pool.map(lambda c: md.fit_outcome_model(train, c[0], c[1], weighted=False), configs)))
     scored = None
-    for name, (kind, leaf) in LEADERBOARD.items():
-        if (kind, leaf) not in fitted:
-            fitted[(kind, leaf)] = md.fit_outcome_model(train, kind, leaf, weighted=False)
-        s = md.score(fitted[(kind, leaf)], test, keep=["match_id", "result"]).withColumn("model", F.lit(name))
+    for name, config in LEADERBOARD.items():
+        s = md.score(models[config], test, keep=["match_id", "result"]).withColumn("model", F.lit(name))
         scored = s if scored is None else scored.unionByName(s)
     rows = scored.select("model", F.col("result").alias("label"), "predicted", "p_draw",
                          F.col("p_local").alias("p_home"), "p_away")
