@@ -29,17 +29,19 @@ def lookup_join(
     how: str = "left",
     broadcast_rows: int = BROADCAST_ROWS,
     salts: int = SALTS,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """``big.join(lookup, on, how)`` that stays balanced when one key is hot.
 
     ``lookup`` must hold at most one row per key for ``left`` and ``inner``
     joins to keep ``big``'s row count. Supports inner, left, left_semi and
-    left_anti joins.
+    left_anti joins. ``lookup_rows`` passes a row count already known, so the
+    lookup is not counted again.
     """
     on = list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    if lookup.count() <= broadcast_rows:
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= broadcast_rows:
         return big.join(F.broadcast(lookup), on, how)
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))

@@ -157,9 +157,10 @@ class KeyedLogTable:
         changed = latest_per_key(changes, self.keys, self.order)
         if base is None:
             return changed
-        changed_keys = changed.select(*self.keys).distinct()
-        untouched = lookup_join(base, changed_keys, self.keys, "left_anti")
-        earlier = lookup_join(base, changed_keys, self.keys, "left_semi")
+        changed_keys = changed.select(*self.keys)
+        n = changed_keys.count()
+        untouched = lookup_join(base, changed_keys, self.keys, "left_anti", lookup_rows=n)
+        earlier = lookup_join(base, changed_keys, self.keys, "left_semi", lookup_rows=n)
         merged = latest_per_key(earlier.unionByName(changed), self.keys, self.order)
         return untouched.unionByName(merged)
 
