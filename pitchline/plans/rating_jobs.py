@@ -480,3 +480,51 @@ SELECT team, CAST(year(elo_date) AS INTEGER) AS year, count(*) AS ratings,
        arg_max(rating, elo_date) - arg_min(rating, elo_date) AS net_change
 FROM ({ELO_RATINGS}) WHERE rating IS NOT NULL GROUP BY 1, 2
 """
+
+
+def upset_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tournament and year: how often the side with fewer ranking points won.
+
+    Rows: played current matches since 1993 whose two sides both have a
+    ranking release strictly before the match day (after the ranking alias
+    map) with different points. An upset is a win by the side with fewer
+    points; a draw is not an upset.
+    """
+    t = Tables(spark, base_dir)
+    base = stage_table(fe.base_match_results(t.match_results), "current_matches")
+    m = fe.from_date(base, fe.FEATURE_START).filter(F.col("result").isNotNull())
+    days = fe.team_days(m)
+    names = team_name_map(days, t.team_aliases)
+    side = fe.ranking_side_table(
+        days, names, ingest.ranking_releases(t.ranking_history), direction="backward", allow_exact=False
+    )
+    rows = fe.attach_sides(m, side, ["fifa_points"]).filter(
+        F.col("fifa_points_local").isNotNull() & F.col("fifa_points_away").isNotNull()
+        & (F.col("fifa_points_local") != F.col("fifa_points_away"))
+    )
+    upset = ((F.col("result") == 1) & (F.col("fifa_points_local") < F.col("fifa_points_away"))) | (
+        (F.col("result") == 2) & (F.col("fifa_points_away") < F.col("fifa_points_local"))
+    )
+    out = rows.groupBy("tournament", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("matches"), F.count(F.when(upset, 1)).alias("upsets")
+    )
+    return out.withColumn("upset_rate", F.col("upsets") / F.col("matches"))
+
+
+UPSET_RATE_SQL = f"""
+WITH {ALIASED_MATCHES}, r AS ({RANKING_RELEASES}),
+s AS (SELECT match_id, 0 AS side, date, ranking_home AS team FROM m2
+      UNION ALL SELECT match_id, 1, date, ranking_away FROM m2),
+c AS (SELECT s.match_id, s.side, r.total_points,
+             row_number() OVER (PARTITION BY s.match_id, s.side ORDER BY r.rank_date DESC) AS k
+      FROM s JOIN r ON r.team = s.team AND r.rank_date < s.date),
+x AS (SELECT m2.tournament, m2.date, m2.result, h.total_points AS ph, a.total_points AS pa
+      FROM m2 JOIN c h ON h.match_id = m2.match_id AND h.side = 0 AND h.k = 1
+      JOIN c a ON a.match_id = m2.match_id AND a.side = 1 AND a.k = 1
+      WHERE m2.date >= DATE '1993-01-01' AND m2.result IS NOT NULL
+        AND h.total_points IS NOT NULL AND a.total_points IS NOT NULL AND h.total_points <> a.total_points)
+SELECT tournament, CAST(year(date) AS INTEGER) AS year, count(*) AS matches,
+       count(*) FILTER (WHERE (result = 1 AND ph < pa) OR (result = 2 AND pa < ph)) AS upsets,
+       count(*) FILTER (WHERE (result = 1 AND ph < pa) OR (result = 2 AND pa < ph)) / count(*) AS upset_rate
+FROM x GROUP BY 1, 2
+"""
