@@ -528,3 +528,44 @@ SELECT tournament, CAST(year(date) AS INTEGER) AS year, count(*) AS matches,
        count(*) FILTER (WHERE (result = 1 AND ph < pa) OR (result = 2 AND pa < ph)) / count(*) AS upset_rate
 FROM x GROUP BY 1, 2
 """
+
+
+def tournament_field_strength(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tournament and year: how strong the field was before it started.
+
+    Each participant (a team on either side of a current match) takes its
+    latest rating strictly before its first match of that tournament and
+    year, after both alias maps. Teams without such a rating are left out.
+    teams counts the rated participants; mean_rating and sd_rating (sample
+    standard deviation, NULL for one team) describe their ratings.
+    """
+    t = Tables(spark, base_dir)
+    cols = ["date", "home_team", "away_team", "tournament"]
+    cur = fe.clean_matches(current_matches(t.match_results, cols))
+    sides = cur.select("tournament", "date", F.explode(F.array("home_team", "away_team")).alias("team"))
+    first = sides.groupBy("tournament", F.year("date").alias("year"), "team").agg(F.min("date").alias("date"))
+    names = team_name_map(first, t.team_aliases)
+    mapped = lookup_join(first, names.select("team", "elo_name"), ["team"], "left")
+    ratings, _ = ingest.elo_ratings(t.elo_history)
+    rated = asof_join(
+        mapped, ratings.select("team", "elo_date", "rating"), "elo_name", "date", "team", "elo_date", ["rating"],
+        direction="backward", allow_exact=False,
+    ).filter(F.col("rating").isNotNull())
+    return rated.groupBy("tournament", "year").agg(
+        F.count(F.lit(1)).alias("teams"),
+        F.avg("rating").alias("mean_rating"),
+        F.stddev_samp("rating").alias("sd_rating"),
+    )
+
+
+TOURNAMENT_FIELD_STRENGTH_SQL = f"""
+WITH {ALIASED_MATCHES}, e AS ({ELO_RATINGS}),
+s AS (SELECT tournament, date, home_team AS team, elo_home AS ename FROM m2
+      UNION ALL SELECT tournament, date, away_team, elo_away FROM m2),
+f AS (SELECT tournament, CAST(year(date) AS INTEGER) AS year, team, any_value(ename) AS ename, min(date) AS date
+      FROM s GROUP BY 1, 2, 3),
+r AS (SELECT f.*, e.rating, row_number() OVER (PARTITION BY f.tournament, f.year, f.team ORDER BY e.elo_date DESC) AS k
+      FROM f JOIN e ON e.team = f.ename AND e.elo_date < f.date)
+SELECT tournament, year, count(*) AS teams, avg(rating) AS mean_rating, stddev_samp(rating) AS sd_rating
+FROM r WHERE k = 1 AND rating IS NOT NULL GROUP BY 1, 2
+"""

@@ -78,7 +78,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -92,14 +92,24 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(round(v, 6) if isinstance(v, float) else v for v in row))
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, sorted((tuple(_norm(x) for x in r) for r in cur.fetchall()), key=repr)
+    return cols, sorted((tuple(_norm(x) for x in r) for r in cur.fetchall()), key=_sort_key)
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same(df, con, sql: str):
@@ -107,5 +117,5 @@ def assert_same(df, con, sql: str):
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     got = rows_of_spark(df)
     assert len(got) == len(expected), f"row count {len(got)} vs {len(expected)}"
-    bad = [(g, e) for g, e in zip(got, expected) if g != e]
+    bad = [(g, e) for g, e in zip(got, expected) if len(g) != len(e) or not all(map(same_value, g, e))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
