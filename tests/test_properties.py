@@ -198,3 +198,11 @@ def test_rolling_form_with_one_team_holding_a_third_of_rows(spark):
     assert rows_of_spark(blocked.select("match_id", "f")) == rows_of_spark(plain.select("match_id", "f"))
     hot_blocks = seq.filter("team = 'H'").select(F.floor((F.col("s") - 1) / 256)).distinct().count()
     assert hot_blocks >= 39
+
+
+def test_team_matches_named_team_equals_default(spark, small_dir):
+    busiest = match_jobs.hot_team(match_jobs.team_timeline(spark, small_dir)).first().team
+    default = match_jobs.team_matches(spark, small_dir)
+    named = match_jobs.team_matches(spark, small_dir, team=f" {busiest}\t")
+    assert rows_of_spark(named) == rows_of_spark(default)
+    assert default.count() > 0
