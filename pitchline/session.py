@@ -8,9 +8,12 @@ either setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +52,33 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_dir(spark), *parts)
 
 
+_run_folders: dict[str, str] = {}
+
+
+def run_path(spark: SparkSession, name: str) -> str:
+    """A new path for intermediate data, gone once this process ends.
+
+    All such paths of a session share one folder that the session makes for
+    itself, so removing it touches nothing else.
+    """
+    application = spark.sparkContext.applicationId
+    if application not in _run_folders:
+        folder = work_path(spark, "runs", uuid.uuid4().hex)
+        files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        system = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        _run_folders[application] = folder
+        atexit.register(_remove, system, files)
+    return os.path.join(_run_folders[application], f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def _remove(system, folder) -> None:
+    try:
+        system.delete(folder, True)
+    except Exception:  # the JVM may have ended first; what it left is only disk space
+        pass
+
+
 def source_tag(base_dir: str) -> str:
     """Short stable tag of an input folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    is_uri = re.match(r"[a-zA-Z][a-zA-Z0-9+.-]*:", base_dir)
+    return hashlib.sha1((base_dir if is_uri else os.path.abspath(base_dir)).rstrip("/").encode()).hexdigest()[:12]

@@ -8,14 +8,13 @@ are read with a header and cast by column name.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchline.session import work_path
+from pitchline.session import run_path
 from pitchline.sources.schemas import SCHEMAS
 
 
@@ -89,7 +88,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def stage_table(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate result once to the shared work folder and read it back.
+    """Write an intermediate result once to the session's shared folder and read it back.
 
     A job that uses one expensive intermediate in several branches reads
     this copy instead of recomputing it in each branch; reads keep column
@@ -97,6 +96,6 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     executor does not recompute the upstream shuffles.
     """
     spark = df.sparkSession
-    path = work_path(spark, "stages", f"{name}-{uuid.uuid4().hex[:12]}")
-    df.write.mode("overwrite").parquet(path)
+    path = run_path(spark, name)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
