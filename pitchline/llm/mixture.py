@@ -117,9 +117,10 @@ def mix_sources(
         .select(
             "row", "size", "source_size", "target",
             F.aggregate("uses", F.lit(0).cast("long"), lambda total, use: total + use["words"]).alias("taken"),
-            "uses",
+            "uses", "order",
         )
-        .orderBy(F.get("uses", F.lit(0))["position"].asc_nulls_last())
+        .orderBy(F.get("uses", F.lit(0))["position"].asc_nulls_last(), "order")
+        .drop("order")
     )
 
 
