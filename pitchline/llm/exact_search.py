@@ -137,7 +137,7 @@ def top_inner_products(
         )
 
     first = best_hits(search_blocks(stored, queries, search, "long", 2 * shard_rows, query_rows), k)
-    floors = first.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("least"))
+    floors = saved(first.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("least")))
     everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")
     asked = queries.drop("shard").join(floors, "query_id", "left").select("*", everywhere)
     return best_hits(search_blocks(stored, asked, search, "long", 2 * shard_rows, query_rows), k)

@@ -111,8 +111,11 @@ def near_duplicate_groups(
     linked = distinct.join(members, F.col("fingerprint") == F.col("node")).select("fingerprint", "first_doc", "root")
     smallest = linked.groupBy("root").agg(F.min("first_doc").alias("smallest"))
     linked = linked.join(smallest, "root").select(F.col("fingerprint").alias("linked"), "smallest")
-    groups = distinct.join(linked, F.col("fingerprint") == F.col("linked"), "left").select(
-        "fingerprint", F.coalesce("smallest", "first_doc").alias("component_id")
+    # Read from storage, so that Spark can split the join where many documents share a fingerprint.
+    groups = saved(
+        distinct.join(linked, F.col("fingerprint") == F.col("linked"), "left").select(
+            "fingerprint", F.coalesce("smallest", "first_doc").alias("component_id")
+        )
     )
     return prints.join(groups, "fingerprint").select(F.col("doc").alias(id_col), "fingerprint", "component_id")
 
