@@ -93,8 +93,8 @@ class QualityModel:
     constant: float = 1.0
 
     def scaled(self, features: np.ndarray) -> np.ndarray:
-        values = self.ratios[features].astype(float)
-        return values / np.sqrt(values @ values + 1e-9)
+        values = self.ratios[features]
+        return values / np.sqrt(values @ values + np.float32(1e-9))
 
     def margin(self, features: np.ndarray) -> float:
         return float(self.weights[features] @ self.scaled(features) + self.weights[-1])
@@ -120,16 +120,16 @@ def fit_model(features: list[np.ndarray], good: np.ndarray) -> QualityModel:
     for places, label in zip(features, good):
         counts[int(label)][places] += 1
     bad, best = counts
-    model = QualityModel(ratios=np.log(best / best.sum()) - np.log(bad / bad.sum()))
+    model = QualityModel(ratios=(np.log(best / best.sum()) - np.log(bad / bad.sum())).astype(np.float32))
     rows = [(features[i], model.scaled(features[i])) for i in np.flatnonzero(fitted)]
     weights = dual_coordinate_descent(rows, np.where(good[fitted], 1.0, -1.0), size)
-    model = QualityModel(model.ratios.astype(np.float32), weights.astype(np.float32))
+    model = QualityModel(model.ratios, weights.astype(np.float32))
     margins = np.array([model.margin(features[i]) for i in np.flatnonzero(~fitted)])
     return QualityModel(model.ratios, model.weights, fit_sigmoid(margins, good[~fitted]))
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_rows: int = 20_000
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_rows: int = 8_000
 ) -> QualityModel:
     """Fit on up to ``max_rows`` labelled documents, chosen by a hash of the id.
 
@@ -151,7 +151,7 @@ def train_quality_model(
     sample = (
         texts.join(F.broadcast(chosen), "labelled").select("labelled", "good", features("sample_text").alias("features")).toPandas()
     ).sort_values("labelled", kind="stable")
-    return fit_model([np.asarray(f, dtype=np.int64) for f in sample["features"]], sample["good"].to_numpy(dtype=bool))
+    return fit_model([np.asarray(f) for f in sample["features"]], sample["good"].to_numpy(dtype=bool))
 
 
 def quality_score(model: QualityModel) -> Callable[[Column], Column]:
