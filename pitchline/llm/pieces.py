@@ -10,9 +10,10 @@ meet, everything before is settled and its ids are given out.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 
 #: Words whose ids a worker remembers, and the longest that it does.
-KNOWN_WORDS, KNOWN_CHARS = 300_000, 64
+KNOWN_WORDS, KNOWN_CHARS = 200_000, 64
 
 
 class PieceVocabulary:
@@ -61,10 +62,10 @@ class Encoder:
     """Encodes texts; remembers the ids of words and how pieces come about."""
 
     vocabulary: PieceVocabulary
-    words: dict[str, tuple[int, ...]] = field(default_factory=dict)
+    words: dict[str, bytes] = field(default_factory=dict)
     edges: dict[str, tuple[list, list] | None] = field(default_factory=dict)
     neighbours: dict[tuple[str, str], bool] = field(default_factory=dict)
-    endings: dict[str, str] = field(default_factory=lambda: {"": ""})
+    endings: dict[str, int] = field(default_factory=lambda: {"": 0})
 
     def edges_of(self, piece: str) -> tuple[list, list] | None:
         """The first and the last part of a piece as it is merged, each with the score that formed it.
@@ -143,55 +144,57 @@ class Encoder:
                 settled = meeting
                 ending = {at: piece for at, piece in ending.items() if at >= settled}
 
-    def remembered(self, text: str, find: Callable[[str], Iterable[int]]) -> tuple[int, ...]:
+    def remembered(self, text: str, find: Callable[[str], bytes]) -> bytes:
         ids = self.words.get(text)
         if ids is None:
-            ids = tuple(find(text))
+            ids = find(text)
             if len(text) <= KNOWN_CHARS:
                 if len(self.words) >= KNOWN_WORDS:
                     self.words.clear()
                 self.words[text] = ids
         return ids
 
-    def ending(self, text: str) -> str:
-        """The piece at the end of a short text; words that start alike share this work."""
-        piece = self.endings.get(text)
-        if piece is None:
-            known, longest, end = self.vocabulary.ids, self.vocabulary.longest, len(text)
-            for start in range(max(0, end - longest), end):
-                piece = text[start:]
-                if (piece in known or end - start == 1) and self.fits(self.ending(text[:start]), piece):
+    def ending(self, text: str) -> int:
+        """Length of the piece at the end of a short text; words that start alike share this work."""
+        length = self.endings.get(text)
+        if length is None:
+            known, end = self.vocabulary.ids, len(text)
+            for length in range(min(end, self.vocabulary.longest), 0, -1):
+                piece, rest = text[-length:], text[:-length]
+                if (piece in known or length == 1) and self.fits(rest[len(rest) - self.ending(rest) :], piece):
                     break
-            self.endings[text] = piece
-        return piece
+            self.endings[text] = length
+        return length
 
     def short_segments(self, text: str) -> list[str]:
         """Like ``segments``, for a text that is short enough to keep all its boundaries."""
         if len(self.endings) >= 2 * KNOWN_WORDS:
-            self.endings = {"": ""}
-        path = []
-        while text:
-            path.append(self.ending(text))
-            text = text[: -len(path[-1])]
+            self.endings = {"": 0}
+        path, end = [], len(text)
+        while end:
+            start = end - self.ending(text[:end])
+            path.append(text[start:end])
+            end = start
         path.reverse()
         return path
 
-    def part_ids(self, part: str) -> list[int]:
-        known, byte_ids, ids = self.vocabulary.ids, self.vocabulary.byte_ids, []
+    def part_ids(self, part: str) -> bytes:
+        """Ids of a part of a word, four bytes each."""
+        known, byte_ids, ids = self.vocabulary.ids, self.vocabulary.byte_ids, array("i")
         for piece in self.short_segments(part) if len(part) <= KNOWN_CHARS else self.segments(part):
             if piece in known:
                 ids.append(known[piece])
             else:
-                ids += [byte_ids[byte] for byte in piece.encode()]
-        return ids
+                ids.extend(byte_ids[byte] for byte in piece.encode())
+        return ids.tobytes()
 
-    def parts_ids(self, word: str) -> Iterable[int]:
+    def parts_ids(self, word: str) -> bytes:
         """Ids of a word, its last character apart if no piece joins it to the one before, as with a full stop."""
         if len(word) > 1 and word[-2:] not in self.vocabulary.pairs:
             return self.remembered(word[:-1], self.part_ids) + self.remembered(word[-1], self.part_ids)
         return self.part_ids(word)
 
-    def word_ids(self, word: str) -> tuple[int, ...]:
+    def word_ids(self, word: str) -> bytes:
         return self.remembered(word, self.parts_ids)
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -207,7 +210,7 @@ class Encoder:
             else:
                 spaces += SPACE
         words.append(spaces + marked[-1])
-        return np.fromiter(chain.from_iterable(map(self.word_ids, words)), np.int32)
+        return np.frombuffer(b"".join(map(self.word_ids, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; bytes that aren't UTF-8 become replacement characters."""
