@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     which a source meets its target is kept whole.
     """
     planned = mixture.mix_sources(docs, mixture.word_count(F.col("text")))
-    uses = planned.select("row", F.explode("uses").alias("use")).orderBy("use.position")
+    uses = planned.select("row", "order", F.explode("uses").alias("use")).orderBy("use.position", "order")
     return uses.select(*(F.col("row").getField(name).alias(name) for name in docs.columns))
 
 

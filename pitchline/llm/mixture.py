@@ -68,14 +68,14 @@ def mix_sources(
     total_share: float = 1.5,
     max_repeats: float = 2.0,
 ) -> DataFrame:
-    """``(row, size, source_size, target, taken, uses)``, one row per input row, in training order.
+    """``(row, size, source_size, target, taken, uses, order)``, one row per input row.
 
     ``row`` holds the input's columns. ``uses`` lists each time that the mix
     reads the document: its ``position`` in training, from 0 to 1, and the
-    ``words`` read; ``taken`` is their sum. A source is read in a fixed random
+    ``words`` read; ``taken`` is their sum. Sort by ``position`` and then by
+    ``order``, a hash, for the order of training. A source is read in a fixed random
     order, again from the start if its target exceeds it, until the target is
-    met to the word, so the document at that point is read in part. Documents
-    that are never read come last.
+    met to the word, so the document at that point is read in part.
 
     A null source is a source of its own, after all others. Documents without
     words take no part. Rows may repeat and ids may be null; a rerun gives the
@@ -117,10 +117,9 @@ def mix_sources(
         .select(
             "row", "size", "source_size", "target",
             F.aggregate("uses", F.lit(0).cast("long"), lambda total, use: total + use["words"]).alias("taken"),
-            "uses", "order",
+            "uses",
+            "order",
         )
-        .orderBy(F.get("uses", F.lit(0))["position"].asc_nulls_last(), "order")
-        .drop("order")
     )
 
 

@@ -92,8 +92,9 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training plan of every document, in training order: words taken, and when they are first read."""
     docs = _table(spark, base_dir, "documents")
     sizes = saved(docs.select("doc_id", "source", mixture.word_count(F.col("text")).alias("size")))
-    return mixture.mix_sources(sizes, F.col("size")).select(
-        "row.doc_id", "size", "source_size", "target", "taken", F.get("uses", F.lit(0))["position"].alias("position")
+    planned = mixture.mix_sources(sizes, F.col("size")).withColumn("position", F.get("uses", F.lit(0))["position"])
+    return planned.orderBy(F.asc_nulls_last("position"), "order").select(
+        "row.doc_id", "size", "source_size", "target", "taken", "position"
     )
 
 
