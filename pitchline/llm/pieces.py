@@ -25,7 +25,7 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 
 #: Words whose ids a worker remembers, and the longest that it does.
-KNOWN_WORDS, KNOWN_CHARS = 200_000, 64
+KNOWN_WORDS, KNOWN_CHARS = 150_000, 64
 
 
 class PieceVocabulary:
@@ -230,10 +230,9 @@ def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary, id_col: str =
     texts have no ids. Texts are encoded whole. Other columns are ignored.
     """
 
-    encoder = Encoder(vocabulary)
-
     @F.pandas_udf("struct<ids:array<int>,restored:boolean>")
     def of(texts: pd.Series) -> pd.DataFrame:
+        encoder = Encoder(vocabulary)  # one for each batch, so that what it remembers goes with it
         ids = [encoder.encode(text) for text in texts]
         restored = [encoder.decode(own) == (text or "") for own, text in zip(ids, texts)]
         return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": restored})
@@ -244,10 +243,9 @@ def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary, id_col: str =
 def decode_ids(ids: Column, vocabulary: PieceVocabulary) -> Column:
     """The texts of a column of id arrays; null stays null."""
 
-    encoder = Encoder(vocabulary)
-
     @F.pandas_udf("string")
     def of(arrays: pd.Series) -> pd.Series:
+        encoder = Encoder(vocabulary)
         return pd.Series([None if own is None else encoder.decode(np.asarray(own)) for own in arrays], dtype=object)
 
     return of(ids)

@@ -151,7 +151,7 @@ def train_quality_model(
     sample = (
         texts.join(F.broadcast(chosen), "labelled").select("labelled", "good", features("sample_text").alias("features")).toPandas()
     ).sort_values("labelled", kind="stable")
-    return fit_model([np.asarray(f) for f in sample["features"]], sample["good"].to_numpy(dtype=bool))
+    return fit_model([np.asarray(f, dtype=np.int32) for f in sample["features"]], sample["good"].to_numpy(dtype=bool))
 
 
 def quality_score(model: QualityModel) -> Callable[[Column], Column]:
