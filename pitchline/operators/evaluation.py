@@ -158,7 +158,7 @@ def roc_auc(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     long = one_vs_rest_scores(rows, group)
     cum = cumulative_sums(long, keys, "score", ["pos", "neg"], descending=False)
     wins = cum.groupBy(*keys).agg(
-        F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg")) + 0.5 * F.col("pos") * F.col("neg")).alias("w"),
+        F.sum(F.col("pos").cast("double") * (F.col("cum_neg") - F.col("neg")) + 0.5 * F.col("pos") * F.col("neg")).alias("w"),
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
     )

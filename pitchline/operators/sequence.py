@@ -20,6 +20,8 @@ one row per bucket value.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -44,8 +46,14 @@ def keyed_sequence(
     counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*keys) if keys else Window.partitionBy()
     running = running.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, bucket, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    joined = df.join(offsets, on=[*keys, bucket], how="inner")
+    # Null-safe, so that rows with a null key stay and count as one key.
+    names = {name: f"_{at}_key" for at, name in enumerate([*keys, bucket])}
+    offsets = counts.select(
+        *(F.col(name).alias(other) for name, other in names.items()),
+        F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
+    )
+    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
+    joined = df.join(offsets, on=reduce(and_, same), how="inner").drop(*names.values())
     within = Window.partitionBy(*keys, bucket).orderBy(*order)
     out = joined.withColumn("_rank", F.row_number().over(within))
     out = out.withColumn(seq_col, (F.col("_offset") + F.col("_rank")).cast("long")).drop("_offset")

@@ -19,6 +19,7 @@ it twice, once per side, instead of once per step and side.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,26 +54,28 @@ FEATURES = [
 
 def clean_matches(results: DataFrame) -> DataFrame:
     """Every results row with all whitespace removed from its text columns."""
-    return clean_string_columns(results, TEXT_COLUMNS)
+    return clean_string_columns(results, [c for c in TEXT_COLUMNS if c in results.columns])
 
 
-def base_match_results(results: DataFrame) -> DataFrame:
-    """Current matches with cleaned text, the outcome label and the tournament weight."""
-    cur = clean_matches(current_matches(results))
-    return cur.select(
-        "match_id",
-        "date",
-        "home_team",
-        "away_team",
-        "home_score",
-        "away_score",
-        "tournament",
-        "city",
-        "country",
-        "neutral",
-        match_result("home_score", "away_score").alias("result"),
-        tournament_weight("tournament").alias("tournament_weight"),
-    )
+BASE_COLUMNS = (
+    "match_id", "date", "home_team", "away_team", "home_score", "away_score", "tournament", "city", "country", "neutral", "result",
+    "tournament_weight",
+)
+
+
+def base_match_results(results: DataFrame, columns: Sequence[str] = BASE_COLUMNS) -> DataFrame:
+    """Current matches with cleaned text, the outcome label and the tournament weight.
+
+    Only what ``columns`` names is read and carried.
+    """
+    derived = {"result": ("home_score", "away_score"), "tournament_weight": ("tournament",)}
+    needed = dict.fromkeys(source for c in columns for source in derived.get(c, (c,)))
+    cur = clean_matches(current_matches(results, list(needed)))
+    made = {
+        "result": lambda: match_result("home_score", "away_score").alias("result"),
+        "tournament_weight": lambda: tournament_weight("tournament").alias("tournament_weight"),
+    }
+    return cur.select(*(made[c]() if c in made else F.col(c) for c in columns))
 
 
 def from_date(df: DataFrame, since: dt.date | None) -> DataFrame:

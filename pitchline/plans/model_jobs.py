@@ -59,8 +59,17 @@ def outcome_model(spark: SparkSession, base_dir: str):
 
 
 def score_fixtures(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch-score every feature row with all ten features using the saved outcome model."""
-    return md.score(outcome_model(spark, base_dir), _features(spark, base_dir))
+    """Batch-score every feature row with all ten features using the saved outcome model.
+
+    Fails with ``FileNotFoundError`` when no model is saved for these tables.
+    """
+    return md.score(md.load(spark, md.model_path(spark, "outcome", base_dir)), _features(spark, base_dir))
+
+
+def train_and_score_fixtures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all fixtures, after training and saving the outcome model if there is none."""
+    outcome_model(spark, base_dir)
+    return score_fixtures(spark, base_dir)
 
 
 def holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:

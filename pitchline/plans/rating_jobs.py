@@ -13,7 +13,6 @@ from pitchline.functions.text import strip_whitespace
 from pitchline.operators.aliases import team_name_map
 from pitchline.operators.asof import asof_join
 from pitchline.operators.current import current_matches
-from pitchline.operators.joins import lookup_join
 from pitchline.operators.timeline import TIMELINE_INPUT, team_timeline
 from pitchline.plans import features as fe
 from pitchline.plans.sql_fragments import (
@@ -183,7 +182,7 @@ def apply_team_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
         n = names.select(
             F.col("team").alias(col), F.col("ranking_name").alias(f"ranking_{suffix}"), F.col("elo_name").alias(f"elo_{suffix}")
         )
-        out = lookup_join(out, n, [col], "left")
+        out = out.join(n, [col], "left")
     return out.select("match_id", "home_team", "away_team", "ranking_home", "ranking_away", "elo_home", "elo_away")
 
 
@@ -208,7 +207,7 @@ def unmatched_rating_names(spark: SparkSession, base_dir: str) -> DataFrame:
     cur = fe.from_date(fe.clean_matches(current_matches(t.match_results, cols)), fe.FEATURE_START)
     long = cur.select("match_id", "date", F.explode(F.array("home_team", "away_team")).alias("team"))
     names = team_name_map(long, t.team_aliases)
-    mapped = lookup_join(long, names, ["team"], "left")
+    mapped = long.join(names, ["team"], "left")
     used = mapped.select(
         "match_id", F.inline(F.array(
             F.struct(F.lit("ranking").alias("source"), F.col("ranking_name").alias("team")),
@@ -221,7 +220,7 @@ def unmatched_rating_names(spark: SparkSession, base_dir: str) -> DataFrame:
         .select(F.lit("elo").alias("source"), strip_whitespace("team").alias("team"))
     )
     known = known_rank.unionByName(known_elo).distinct()
-    missing = lookup_join(used, known, ["source", "team"], "left_anti")
+    missing = used.join(known, ["source", "team"], "left_anti")
     return missing.groupBy("source", "team").agg(F.count_distinct("match_id").alias("matches"))
 
 
@@ -545,7 +544,7 @@ def tournament_field_strength(spark: SparkSession, base_dir: str) -> DataFrame:
     sides = cur.select("tournament", "date", F.explode(F.array("home_team", "away_team")).alias("team"))
     first = sides.groupBy("tournament", F.year("date").alias("year"), "team").agg(F.min("date").alias("date"))
     names = team_name_map(first, t.team_aliases)
-    mapped = lookup_join(first, names.select("team", "elo_name"), ["team"], "left")
+    mapped = first.join(names.select("team", "elo_name"), ["team"], "left")
     ratings, _ = ingest.elo_ratings(t.elo_history)
     rated = asof_join(
         mapped, ratings.select("team", "elo_date", "rating"), "elo_name", "date", "team", "elo_date", ["rating"],

@@ -20,8 +20,12 @@ TRAINING_END = dt.date(2026, 6, 1)
 DEFAULT_CUT = dt.date(2024, 1, 1)
 
 
-def _base(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fe.base_match_results(Tables(spark, base_dir).match_results)
+SCORES = ("home_score", "away_score")
+TEAM_COLUMNS = ("match_id", "home_team", "away_team", *SCORES)
+
+
+def _base(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    return fe.base_match_results(Tables(spark, base_dir).match_results, columns)
 
 
 def _name(value: str) -> str:
@@ -30,7 +34,7 @@ def _name(value: str) -> str:
 
 def goals_by_year(spark: SparkSession, base_dir: str, tournament: str = DEFAULT_TOURNAMENT) -> DataFrame:
     """Mean goals per played match for each year of one tournament."""
-    return agg.goals_by_year(_base(spark, base_dir), _name(tournament))
+    return agg.goals_by_year(_base(spark, base_dir, "date", "tournament", *SCORES), _name(tournament))
 
 
 GOALS_BY_YEAR_SQL = f"""
@@ -43,7 +47,7 @@ FROM ({CLEAN_CURRENT}) WHERE tournament = 'FIFAWorldCup' GROUP BY 1
 
 def margin_by_year(spark: SparkSession, base_dir: str, tournament: str = DEFAULT_TOURNAMENT) -> DataFrame:
     """Mean absolute goal margin per played match for each year of one tournament."""
-    return agg.margin_by_year(_base(spark, base_dir), _name(tournament))
+    return agg.margin_by_year(_base(spark, base_dir, "date", "tournament", *SCORES), _name(tournament))
 
 
 MARGIN_BY_YEAR_SQL = f"""
@@ -76,7 +80,7 @@ eff AS (
 
 def team_goal_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Goals scored and conceded per team at home, away and in total."""
-    t = agg.team_totals(_base(spark, base_dir))
+    t = agg.team_totals(_base(spark, base_dir, *TEAM_COLUMNS))
     return t.select("team", "home_for", "home_against", "away_for", "away_against", "goals_for", "goals_against")
 
 
@@ -89,7 +93,7 @@ SELECT team, home_for, home_against, away_for, away_against, home_for + away_for
 
 def team_appearances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches per team at home, away and in total."""
-    t = agg.team_totals(_base(spark, base_dir))
+    t = agg.team_totals(_base(spark, base_dir, *TEAM_COLUMNS))
     return t.select("team", "home_matches", "away_matches", "total_matches")
 
 
@@ -101,7 +105,7 @@ SELECT team, home_matches, away_matches, home_matches + away_matches AS total_ma
 
 def team_efficiency(spark: SparkSession, base_dir: str, min_matches: int = MIN_MATCHES) -> DataFrame:
     """Goals scored and conceded per match for teams with more than ``min_matches`` matches."""
-    return agg.team_efficiency(_base(spark, base_dir), min_matches)
+    return agg.team_efficiency(_base(spark, base_dir, *TEAM_COLUMNS), min_matches)
 
 
 TEAM_EFFICIENCY_SQL = f"WITH {SIDES} SELECT * FROM eff"
@@ -109,7 +113,7 @@ TEAM_EFFICIENCY_SQL = f"WITH {SIDES} SELECT * FROM eff"
 
 def efficiency_summary(spark: SparkSession, base_dir: str, min_matches: int = MIN_MATCHES) -> DataFrame:
     """Plain means of the per-team rates over qualifying teams, and the top scoring rate."""
-    return agg.efficiency_summary(agg.team_efficiency(_base(spark, base_dir), min_matches))
+    return agg.efficiency_summary(agg.team_efficiency(_base(spark, base_dir, *TEAM_COLUMNS), min_matches))
 
 
 EFFICIENCY_SUMMARY_SQL = f"""
@@ -121,7 +125,7 @@ SELECT count(*) AS teams, avg(scored_per_match) AS mean_scored, avg(conceded_per
 
 def top_attack(spark: SparkSession, base_dir: str, k: int = TOP_K, min_matches: int = MIN_MATCHES) -> DataFrame:
     """The k qualifying teams with the most goals scored per match."""
-    return agg.top_k(agg.team_efficiency(_base(spark, base_dir), min_matches), "scored_per_match", k, True)
+    return agg.top_k(agg.team_efficiency(_base(spark, base_dir, *TEAM_COLUMNS), min_matches), "scored_per_match", k, True)
 
 
 TOP_ATTACK_SQL = f"""
@@ -133,7 +137,7 @@ FROM eff ORDER BY scored_per_match DESC, team LIMIT 15
 
 def top_defence(spark: SparkSession, base_dir: str, k: int = TOP_K, min_matches: int = MIN_MATCHES) -> DataFrame:
     """The k qualifying teams with the fewest goals conceded per match."""
-    return agg.top_k(agg.team_efficiency(_base(spark, base_dir), min_matches), "conceded_per_match", k, False)
+    return agg.top_k(agg.team_efficiency(_base(spark, base_dir, *TEAM_COLUMNS), min_matches), "conceded_per_match", k, False)
 
 
 TOP_DEFENCE_SQL = f"""
@@ -145,7 +149,7 @@ FROM eff ORDER BY conceded_per_match, team LIMIT 15
 
 def tournament_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tournament and year: matches, result split, goals and margins."""
-    return agg.tournament_summary(_base(spark, base_dir))
+    return agg.tournament_summary(_base(spark, base_dir, "date", "tournament", *SCORES))
 
 
 TOURNAMENT_SUMMARY_SQL = f"""
@@ -162,7 +166,7 @@ FROM p GROUP BY 1, 2
 
 def head_to_head_record(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wins, draws and goals between every pair of teams that have met."""
-    return agg.head_to_head(_base(spark, base_dir))
+    return agg.head_to_head(_base(spark, base_dir, *TEAM_COLUMNS))
 
 
 HEAD_TO_HEAD_RECORD_SQL = f"""
@@ -181,7 +185,7 @@ FROM p GROUP BY 1, 2
 
 def tournament_standings(spark: SparkSession, base_dir: str) -> DataFrame:
     """League table per tournament and year from played matches."""
-    return agg.standings(_base(spark, base_dir))
+    return agg.standings(_base(spark, base_dir, "date", "tournament", *TEAM_COLUMNS))
 
 
 TOURNAMENT_STANDINGS_SQL = f"""
@@ -203,7 +207,7 @@ FROM g
 
 
 def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
-    return agg.both_scores(_base(spark, base_dir)).filter(F.col("date") >= F.lit(fe.FEATURE_START))
+    return agg.both_scores(_base(spark, base_dir, "match_id", "date", "result", *SCORES)).filter(F.col("date") >= F.lit(fe.FEATURE_START))
 
 
 def balanced_class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,7 +243,7 @@ WHERE home_score IS NOT NULL AND away_score IS NOT NULL AND date >= DATE '1993-0
 
 def form_grid(spark: SparkSession, base_dir: str, width: float = 0.5) -> DataFrame:
     """Match counts by binned form differences and result."""
-    base = stage_table(_base(spark, base_dir), "current_matches")
+    base = stage_table(_base(spark, base_dir, "date", "result", *TEAM_COLUMNS), "current_matches")
     m = fe.from_date(base, fe.FEATURE_START)
     rows = fe.attach_sides(m, fe.form_side_table(base), fe.FORM_COLUMNS).select(
         "result",

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitchline.operators.current import latest_per_key
-from pitchline.operators.joins import lookup_join
 
 _PREFIX = "v="
 
@@ -158,9 +157,8 @@ class KeyedLogTable:
         if base is None:
             return changed
         changed_keys = changed.select(*self.keys)
-        n = changed_keys.count()
-        untouched = lookup_join(base, changed_keys, self.keys, "left_anti", lookup_rows=n)
-        earlier = lookup_join(base, changed_keys, self.keys, "left_semi", lookup_rows=n)
+        untouched = base.join(changed_keys, self.keys, "left_anti")
+        earlier = base.join(changed_keys, self.keys, "left_semi")
         merged = latest_per_key(earlier.unionByName(changed), self.keys, self.order)
         return untouched.unionByName(merged)
 

@@ -36,7 +36,7 @@ def trim_column_names(df: DataFrame) -> DataFrame:
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV and cast each declared column by name.
 
-    Integers are cast through double, since some writers print ``2.0``.
+    Integers that some writers print as ``2.0`` are read through double.
     Columns absent from the file come back as NULL.
     """
     raw = trim_column_names(spark.read.option("header", True).csv(path))
@@ -47,9 +47,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         c = F.col(field.name)
+        value = c.try_cast(field.dataType)
         if field.dataType.typeName() in ("integer", "long"):
-            c = c.try_cast("double")
-        cols.append(c.try_cast(field.dataType).alias(field.name))
+            value = F.coalesce(value, c.try_cast("double").try_cast(field.dataType))
+        cols.append(value.alias(field.name))
     return raw.select(*cols)
 
 

@@ -26,7 +26,6 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 
 from pitchline.functions.outcomes import match_result, result_points
 from pitchline.functions.text import strip_whitespace
-from pitchline.operators.joins import lookup_join
 from pitchline.sources.ingest import parse_elo, split_results
 from pitchline.sources.schemas import ELO_HISTORY, MATCH_RESULTS
 from pitchline.sources.store import KeyedLogTable, VersionedTable
@@ -101,7 +100,7 @@ def team_form_table(current: DataFrame, n: int = 3, teams: DataFrame | None = No
                  F.col("away_score").alias("gf"), F.col("home_score").alias("ga")),
     ))).withColumn("pts", result_points("result", "side"))
     if teams is not None:
-        sides = lookup_join(sides, teams.select("team").distinct(), ["team"], "left_semi")
+        sides = sides.join(teams.select("team").distinct(), ["team"], "left_semi")
     w = Window.partitionBy("team").orderBy(F.desc("date"), F.desc("match_id"), F.desc("side"))
     last = sides.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
     return last.groupBy("team").agg(
@@ -128,7 +127,7 @@ def team_form(spark: SparkSession, source: str, state_dir: str, n: int = 3, max_
 
     def apply(batch: DataFrame, epoch: int) -> None:
         ids = batch.select("match_id").distinct()
-        replaced = lookup_join(current.read(upto=epoch - 1), ids, ["match_id"], "left_semi")
+        replaced = current.read(upto=epoch - 1).join(ids, ["match_id"], "left_semi")
         touched = names(batch).unionByName(names(replaced)).where(F.col("team").isNotNull()).distinct()
         current.append(batch, epoch)
         fresh = team_form_table(current.read(upto=epoch), n, touched)

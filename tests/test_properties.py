@@ -121,7 +121,7 @@ def _exact_qualification(fixtures, teams):
 
 def test_qualification_odds_match_exact_enumeration(spark, small_dir):
     t = Tables(spark, small_dir)
-    fixtures = [r.asDict() for r in group_jobs.group_fixtures(t).collect()]
+    fixtures = [r.asDict() for r in group_jobs.group_fixtures(t, any_provider=True).collect()]
     teams = defaultdict(list)
     for r in group_jobs.group_teams(t).collect():
         teams[r.group_name].append(r.team)
@@ -168,20 +168,6 @@ def test_prior_ratings_ignore_later_rows(spark, small_dir):
     assert rows_of_spark(a) == rows_of_spark(b)
 
 
-def test_lookup_join_salted_path_equals_plain_join(spark):
-    from pitchline.operators.joins import lookup_join
-
-    # Made-up rows: one key holds most of the large side.
-    big = spark.range(5000).select(F.when(F.col("id") % 10 < 8, "hot").otherwise(F.concat(F.lit("k"), (F.col("id") % 7).cast("string"))).alias("team"), "id")
-    lookup = spark.createDataFrame([("hot", 1), ("k1", 2), ("k3", 3)], "team string, v int")
-    for how in ("left", "inner", "left_semi", "left_anti"):
-        plain = big.join(lookup, ["team"], how)
-        salted = lookup_join(big, lookup, ["team"], how, broadcast_rows=0, salts=8)
-        broadcast = lookup_join(big, lookup, ["team"], how)
-        assert rows_of_spark(salted.select(*plain.columns)) == rows_of_spark(plain)
-        assert rows_of_spark(broadcast.select(*plain.columns)) == rows_of_spark(plain)
-
-
 def test_rolling_form_with_one_team_holding_a_third_of_rows(spark):
     # Made-up timeline: team H plays in a third of all appearances, many times a day.
     rows = spark.range(30000).select(
@@ -206,3 +192,37 @@ def test_team_matches_named_team_equals_default(spark, small_dir):
     named = match_jobs.team_matches(spark, small_dir, team=f" {busiest}\t")
     assert rows_of_spark(named) == rows_of_spark(default)
     assert default.count() > 0
+
+
+def test_group_fixture_without_house_forecast_still_counts(spark):
+    # Made-up draw, fixtures and forecasts: match 1 has a house forecast, match 2 only a market one, match 3 none.
+    from types import SimpleNamespace
+
+    from pitchline.sources.schemas import SCHEMAS
+
+    day, now = dt.date(2026, 6, 12), dt.datetime(2026, 6, 1)
+    fixtures = [(1, "A", "B"), (2, "C", "A"), (3, "B", "C")]
+    matches = [(m, day, h, a, None, None, "Cup", "X", "Y", True, now) for m, h, a in fixtures]
+    forecasts = [(10, 1, "house_model", now, 0.2, 0.5, 0.3, 1.0, 1.0), (11, 2, "market_open", now, 0.25, 0.5, 0.25, 1.0, 1.0)]
+    t = SimpleNamespace(
+        group_slots=spark.createDataFrame([("G", n, i + 1, "Cup") for i, n in enumerate("ABCD")], "group_name string, team string, pot int, tournament string"),
+        match_results=spark.createDataFrame(matches, SCHEMAS["match_results"]),
+        match_forecasts=spark.createDataFrame(forecasts, SCHEMAS["match_forecasts"]),
+    )
+    house = {r.match_id: r.p_home for r in group_jobs.group_fixtures(t).collect()}
+    assert house == {1: 0.5, 2: None, 3: None}
+    drawn = {r.match_id: r.p_home for r in group_jobs.group_fixtures(t, any_provider=True).collect()}
+    assert drawn == {1: 0.5, 2: 0.5, 3: 1 / 3}
+
+
+def test_sequence_keeps_rows_without_a_team(spark):
+    rows = spark.createDataFrame([(None, 1, 1), (None, 2, 2), ("A", 1, 3)], "team string, day int, id int")
+    out = keyed_sequence(rows, ["team"], "day", ["day", "id"], seq_col="s").select("team", "id", "s").collect()
+    assert sorted((r.id, r.s, r.team) for r in out) == [(1, 1, None), (2, 2, None), (3, 1, "A")]
+
+
+def test_scoring_without_a_saved_model_fails(spark, tmp_path):
+    from pitchline.plans import model_jobs
+
+    with pytest.raises(FileNotFoundError):
+        model_jobs.score_fixtures(spark, str(tmp_path))
