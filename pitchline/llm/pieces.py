@@ -17,6 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Words whose ids a worker remembers, and the longest that it does.
 KNOWN_WORDS, KNOWN_CHARS = 150_000, 64
 
+#: Texts whose ids a task holds before it hands them on.
+TEXTS_AT_ONCE = 256
+
 
 class PieceVocabulary:
     """Pieces of a byte-pair SentencePiece model that leaves texts unnormalised and falls back to bytes."""
@@ -148,9 +152,8 @@ class Encoder:
         ids = self.words.get(text)
         if ids is None:
             ids = find(text)
-            if len(text) <= KNOWN_CHARS:
-                if len(self.words) >= KNOWN_WORDS:
-                    self.words.clear()
+            # Frequent words come early, so a full memory keeps what it has.
+            if len(text) <= KNOWN_CHARS and len(self.words) < KNOWN_WORDS:
                 self.words[text] = ids
         return ids
 
@@ -230,14 +233,20 @@ def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary, id_col: str =
     texts have no ids. Texts are encoded whole. Other columns are ignored.
     """
 
-    @F.pandas_udf("struct<ids:array<int>,restored:boolean>")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        encoder = Encoder(vocabulary)  # one for each batch, so that what it remembers goes with it
-        ids = [encoder.encode(text) for text in texts]
-        restored = [encoder.decode(own) == (text or "") for own, text in zip(ids, texts)]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": restored})
-
-    return docs.select(id_col, of(F.col(text_col)).alias("encoded")).select(id_col, "encoded.*")
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(vocabulary)
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                own_ids, texts = batch.slice(at, TEXTS_AT_ONCE).columns
+                texts = texts.to_pylist()
+                ids = [encoder.encode(text) for text in texts]
+                restored = [encoder.decode(own) == (text or "") for own, text in zip(ids, texts)]
+                ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([own_ids, lists, pa.array(restored)], [id_col, "ids", "restored"])
+
+    schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids array<int>, restored boolean"
+    return docs.select(id_col, F.col(text_col).cast("string").alias("encoded_text")).mapInArrow(encode, schema)
 
 
 def decode_ids(ids: Column, vocabulary: PieceVocabulary) -> Column:
