@@ -13,8 +13,10 @@ import os
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import pairwise
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -61,6 +63,26 @@ class PieceVocabulary:
             parts = [*parts[:-at], "".join(parts[-at : 2 - at]), *parts[2 - at :]]
 
 
+def meeting(ending: list[str], still_open: int) -> int:
+    """The boundary at which the paths of the last boundaries meet."""
+    open_ends = set(range(len(ending) - still_open, len(ending)))
+    while len(open_ends) > 1:
+        last = max(open_ends)
+        open_ends.remove(last)
+        open_ends.add(last - len(ending[last]))
+    return open_ends.pop()
+
+
+def path_to(ending: list[str], at: int) -> list[str]:
+    """The pieces that lead to a boundary."""
+    path = []
+    while at:
+        path.append(ending[at])
+        at -= len(ending[at])
+    path.reverse()
+    return path
+
+
 @dataclass
 class Encoder:
     """Encodes texts; remembers the ids of words and how pieces come about."""
@@ -68,8 +90,13 @@ class Encoder:
     vocabulary: PieceVocabulary
     words: dict[str, bytes] = field(default_factory=dict)
     edges: dict[str, tuple[list, list] | None] = field(default_factory=dict)
-    neighbours: dict[tuple[str, str], bool] = field(default_factory=dict)
-    endings: dict[str, int] = field(default_factory=lambda: {"": 0})
+
+    def __post_init__(self) -> None:
+        self.fits = lru_cache(KNOWN_WORDS)(self.can_follow)
+        self.matcher = ahocorasick.Automaton()
+        for piece in self.vocabulary.ids:
+            self.matcher.add_word(piece, piece)
+        self.matcher.make_automaton()
 
     def edges_of(self, piece: str) -> tuple[list, list] | None:
         """The first and the last part of a piece as it is merged, each with the score that formed it.
@@ -86,14 +113,6 @@ class Encoder:
             self.edges[piece] = (first, last) if len(parts) == 1 else None
         return self.edges[piece]
 
-    def fits(self, before: str, piece: str) -> bool:
-        key = (before, piece)
-        if key not in self.neighbours:
-            if len(self.neighbours) >= KNOWN_WORDS:
-                self.neighbours.clear()
-            self.neighbours[key] = self.can_follow(before, piece)
-        return self.neighbours[key]
-
     def can_follow(self, before: str, piece: str) -> bool:
         """True if merging the characters of two neighbours gives back just these pieces.
 
@@ -124,29 +143,23 @@ class Encoder:
 
     def segments(self, text: str) -> Iterator[str]:
         """The pieces of a text, each given out as soon as no later character can change it."""
-        known, longest, fits = self.vocabulary.ids, self.vocabulary.longest, self.fits
-        ending: dict[int, str] = {0: ""}
-        settled = 0
-        for end in range(1, len(text) + 1):
-            for start in range(max(settled, end - longest), end):
-                piece = text[start:end]
-                if (piece in known or end - start == 1) and fits(ending[start], piece):
-                    ending[end] = piece
-                    break
-            if end - settled >= 4 * longest or end == len(text):
-                open_ends = {end} if end == len(text) else set(range(end - longest + 1, end + 1))
-                while len(open_ends) > 1:
-                    last = max(open_ends)
-                    open_ends.remove(last)
-                    open_ends.add(last - len(ending[last]))
-                (meeting,) = open_ends
-                path, at = [], meeting
-                while at > settled:
-                    path.append(ending[at])
-                    at -= len(ending[at])
-                yield from reversed(path)
-                settled = meeting
-                ending = {at: piece for at, piece in ending.items() if at >= settled}
+        longest, most, fits = self.vocabulary.longest, 4 * self.vocabulary.longest, self.fits
+        # The piece that ends at each boundary from the last settled one on.
+        ending, settled, reached = [""], 0, 0
+        for last, piece in self.matcher.iter(text):  # by their ends, the longest first
+            if last >= reached:
+                if last > reached:
+                    ending += text[reached:last]
+                    reached = last
+                if fits(ending[last + 1 - len(piece) - settled], piece):
+                    ending.append(piece)
+                    reached += 1
+                    if len(ending) > most:
+                        at = meeting(ending, longest)
+                        yield from path_to(ending, at)
+                        ending, settled = ending[at:], settled + at
+        ending += text[reached:]
+        yield from path_to(ending, len(ending) - 1)
 
     def remembered(self, text: str, find: Callable[[str], bytes]) -> bytes:
         ids = self.words.get(text)
@@ -157,34 +170,10 @@ class Encoder:
                 self.words[text] = ids
         return ids
 
-    def ending(self, text: str) -> int:
-        """Length of the piece at the end of a short text; words that start alike share this work."""
-        length = self.endings.get(text)
-        if length is None:
-            known, end = self.vocabulary.ids, len(text)
-            for length in range(min(end, self.vocabulary.longest), 0, -1):
-                piece, rest = text[-length:], text[:-length]
-                if (piece in known or length == 1) and self.fits(rest[len(rest) - self.ending(rest) :], piece):
-                    break
-            self.endings[text] = length
-        return length
-
-    def short_segments(self, text: str) -> list[str]:
-        """Like ``segments``, for a text that is short enough to keep all its boundaries."""
-        if len(self.endings) >= 2 * KNOWN_WORDS:
-            self.endings = {"": 0}
-        path, end = [], len(text)
-        while end:
-            start = end - self.ending(text[:end])
-            path.append(text[start:end])
-            end = start
-        path.reverse()
-        return path
-
     def part_ids(self, part: str) -> bytes:
         """Ids of a part of a word, four bytes each."""
         known, byte_ids, ids = self.vocabulary.ids, self.vocabulary.byte_ids, array("i")
-        for piece in self.short_segments(part) if len(part) <= KNOWN_CHARS else self.segments(part):
+        for piece in self.segments(part):
             if piece in known:
                 ids.append(known[piece])
             else:
