@@ -191,9 +191,9 @@ def residual_histogram(residuals: DataFrame, group: str, bins: int = 15) -> Data
 def residual_density(residuals: DataFrame, group: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of residuals on an evenly spaced grid per group.
 
-    Bandwidth sd * n^(-1/5); the grid spans min - 3h to max + 3h. Each
-    residual adds its kernel value at every grid point; the sums are
-    combined map-side, so only ``points`` rows per group are shuffled.
+    Bandwidth sd * n^(-1/5); the grid spans min - 3h to max + 3h. Equal
+    residuals are counted first and add their kernel values together; the sums
+    are combined map-side, so few rows per group are shuffled.
     """
     stats = residuals.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("r").alias("sd"), F.min("r").alias("rmin"), F.max("r").alias("rmax")
@@ -207,12 +207,13 @@ def residual_density(residuals: DataFrame, group: str, points: int = 200) -> Dat
                         "x0", "step")
     grid = grid.withColumn("x", F.col("x0") + F.col("point") * F.col("step"))
     # One row per group, so broadcasting the bandwidth table is bounded.
-    r = residuals.join(F.broadcast(stats.select(group, "h", "x0", "step")), group).filter(F.col("h") > 0)
+    distinct = residuals.groupBy(group, "r").agg(F.count(F.lit(1)).alias("_times"))
+    r = distinct.join(F.broadcast(stats.select(group, "h", "x0", "step")), group).filter(F.col("h") > 0)
     kernel = F.exp(-0.5 * F.pow((F.col("_x") - F.col("r")) / F.col("h"), 2)) / F.lit((2 * 3.141592653589793) ** 0.5)
-    spread = r.select(group, "r", "h", F.posexplode(
+    spread = r.select(group, "r", "h", "_times", F.posexplode(
         F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda i: F.col("x0") + i * F.col("step"))
     ).alias("point", "_x"))
-    sums = spread.groupBy(group, "point").agg(F.sum(kernel).alias("_k"))
+    sums = spread.groupBy(group, "point").agg(F.sum(kernel * F.col("_times")).alias("_k"))
     out = grid.join(sums, [group, "point"], "left")
     ok = (F.col("n") >= 2) & (F.col("sd") > 0)
     dens = F.when(ok, F.col("_k") / (F.col("n") * F.col("h")))

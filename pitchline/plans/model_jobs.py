@@ -8,12 +8,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitchline.functions.labels import percent_label, winner_label
 from pitchline.functions.outcomes import match_result, rounded_goals
+from pitchline.functions.probability import categorical_draw, hashed_uniform
 from pitchline.operators import evaluation as ev
 from pitchline.plans import models as md
 from pitchline.plans.features import FEATURES
+from pitchline.plans.forecast_jobs import DEFAULT_SEED
 from pitchline.plans import features as fe
-from pitchline.plans.rating_jobs import features_from
+from pitchline.plans.rating_jobs import build_feature_table, features_from, saved_features
 from pitchline.session import source_tag, work_path
 from pitchline.sources import Tables
 
@@ -34,9 +37,20 @@ LEADERBOARD = {
 
 
 def _features(spark: SparkSession, base_dir: str, leak_free: bool = False) -> DataFrame:
-    return features_from(spark, base_dir, leak_free).select(
-        "match_id", "date", "result", "home_score", "away_score", *FEATURES
-    )
+    features = features_from(spark, base_dir, leak_free=True) if leak_free else feature_table(spark, base_dir)
+    return features.select("match_id", "date", "result", "home_score", "away_score", *FEATURES)
+
+
+def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The saved feature table of these tables, built and saved first if there is none.
+
+    All models read this one copy. ``build_feature_table`` brings it up to date
+    after the tables change.
+    """
+    try:
+        return saved_features(spark, base_dir)
+    except FileNotFoundError:
+        return build_feature_table(spark, base_dir)
 
 
 def train_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,7 +223,7 @@ def predict_pair_odds(spark: SparkSession, base_dir: str) -> DataFrame:
     report instead.
     """
     t = Tables(spark, base_dir)
-    snapshot = md.checkpointed(fe.latest_team_snapshot(features_from(spark, base_dir)))
+    snapshot = md.checkpointed(fe.latest_team_snapshot(feature_table(spark, base_dir)))
     requests = fe.clean_requests(t.pair_requests)
     known = snapshot.select("team")
     reasons = requests.join(known.withColumnRenamed("team", "team_a"), "team_a", "left_anti").select(
@@ -241,3 +255,35 @@ def pair_odds(model, pairs: DataFrame) -> DataFrame:
     total = F.col("d") + F.col("a") + F.col("b")
     return per_request.select("request_id", (F.col("d") / total).alias("p_draw"),
                               (F.col("a") / total).alias("p_a"), (F.col("b") / total).alias("p_b"))
+
+
+#: Draws that one row stands for until they are made.
+DRAWS_AT_ONCE = 10_000
+
+
+def simulate_pair_requests(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Simulate the requested number of results of each pair and report how often each outcome occurred."""
+    requests = fe.clean_requests(Tables(spark, base_dir).pair_requests).select("request_id", "n_draws")
+    return simulated_outcomes(predict_pair_odds(spark, base_dir).join(requests, "request_id"), seed)
+
+
+def simulated_outcomes(odds: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw ``n_draws`` results for each row of odds; one row per outcome that occurs.
+
+    A draw depends only on the seed, the request and its own number, so the
+    rows stay the same however the data is split.
+    """
+    end = F.col("n_draws").cast("long")
+    blocks = odds.where("n_draws > 0").withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), end - 1, F.lit(DRAWS_AT_ONCE).cast("long"))))
+    draw = F.explode(F.sequence("start", F.least(F.col("start") + DRAWS_AT_ONCE, end) - 1))
+    draws = blocks.select("request_id", "p_draw", "p_a", draw.alias("draw"))
+    outcome = categorical_draw(hashed_uniform(seed, F.col("request_id"), F.col("draw")), F.col("p_draw"), F.col("p_a"))
+    counts = draws.groupBy("request_id", outcome.alias("drawn")).agg(F.count(F.lit(1)).alias("times"))
+    labels = F.array(F.lit("Draw"), winner_label("team_a"), winner_label("team_b"))
+    share = F.col("times") / F.col("n_draws")
+    named = counts.join(odds, "request_id").select(
+        "request_id", labels[F.col("drawn")].alias("outcome"), F.array("p_draw", "p_a", "p_b")[F.col("drawn")].alias("probability"),
+        "times", (F.lit(100.0) * F.col("times") / F.col("n_draws")).alias("pct"), percent_label(share).alias("label"),
+    )
+    report = F.format_string("%s: %s (%d times)", "outcome", "label", "times")
+    return named.withColumn("report", report).drop("label")

@@ -27,7 +27,7 @@ from pitchline.plans.sql_fragments import (
     TIMELINE_FROM_M,
     ws,
 )
-from pitchline.session import source_tag, work_path
+from pitchline.session import path_exists, source_tag, work_path
 from pitchline.sources import Tables
 from pitchline.sources import ingest
 from pitchline.sources.schemas import MATCH_RESULTS
@@ -239,6 +239,52 @@ FROM used u WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.source = u.source AN
 GROUP BY 1, 2
 """
 
+
+def suggest_elo_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each team name without a rating history, the rated name that plays on the same days.
+
+    The suggestion has the largest share of common days among the rated names
+    that no match uses, ties going to the smaller name. It is NULL where no
+    such name has a common day.
+    """
+    t = Tables(spark, base_dir)
+    matches = fe.clean_matches(current_matches(t.match_results, ["date", "home_team", "away_team"]))
+    days = fe.team_days(fe.from_date(matches, fe.FEATURE_START))
+    names = team_name_map(days, t.team_aliases)
+    played = stage_table(days.join(names, "team").select(F.col("elo_name").alias("team"), "date").distinct(), "played_days")
+    rated = ingest.parse_elo(t.elo_history).where("parsed").select(strip_whitespace("team").alias("team"), F.col("elo_date").alias("date"))
+    rated = stage_table(rated.distinct(), "rated_days")
+    unmatched = played.join(rated, "team", "left_anti")
+    free = fe.from_date(rated, fe.FEATURE_START).join(played, "team", "left_anti").withColumnRenamed("team", "suggestion")
+    match_days = unmatched.groupBy("team").agg(F.count("date").alias("match_days"))
+    rated_days = free.groupBy("suggestion").agg(F.count("date").alias("rated_days"))
+    shared = unmatched.join(free, "date").groupBy("team", "suggestion").agg(F.count("date").alias("shared_days"))
+    pairs = shared.join(match_days, "team").join(rated_days, "suggestion")
+    overlap = F.col("shared_days") / (F.col("match_days") + F.col("rated_days") - F.col("shared_days"))
+    order = F.struct((-overlap).alias("least"), "suggestion", "shared_days")
+    best = pairs.groupBy("team").agg(F.min(order).alias("best"))
+    return match_days.join(best, "team", "left").select(
+        "team", "best.suggestion", "match_days", F.coalesce("best.shared_days", F.lit(0)).cast("long").alias("shared_days"),
+        F.coalesce(-F.col("best.least"), F.lit(0.0)).alias("overlap"),
+    )
+
+
+SUGGEST_ELO_ALIASES_SQL = f"""
+WITH {ALIASED_MATCHES},
+p AS (SELECT elo_home AS team, date FROM m2 WHERE date >= DATE '1993-01-01'
+      UNION SELECT elo_away, date FROM m2 WHERE date >= DATE '1993-01-01'),
+e AS (SELECT DISTINCT {ws('team')} AS team, elo_date AS date FROM ({ELO_PARSED}) WHERE elo_date IS NOT NULL),
+u AS (SELECT * FROM p WHERE team IS NOT NULL AND team NOT IN (SELECT team FROM e)),
+c AS (SELECT * FROM e WHERE date >= DATE '1993-01-01' AND team NOT IN (SELECT team FROM p WHERE team IS NOT NULL)),
+nu AS (SELECT team, count(*) AS n FROM u GROUP BY team), nc AS (SELECT team, count(*) AS n FROM c GROUP BY team),
+s AS (SELECT u.team, c.team AS suggestion, count(*) AS k FROM u JOIN c ON c.date = u.date GROUP BY 1, 2),
+b AS (SELECT s.team, s.suggestion, s.k, s.k / (nu.n + nc.n - s.k) AS overlap
+      FROM s JOIN nu ON nu.team = s.team JOIN nc ON nc.team = s.suggestion
+      QUALIFY row_number() OVER (PARTITION BY s.team ORDER BY s.k / (nu.n + nc.n - s.k) DESC, s.suggestion) = 1)
+SELECT nu.team, b.suggestion, nu.n AS match_days, coalesce(b.k, 0) AS shared_days, coalesce(b.overlap, 0.0) AS overlap
+FROM nu LEFT JOIN b ON b.team = nu.team
+"""
+
 # ---------------------------------------------------------------- feature steps
 
 
@@ -300,12 +346,28 @@ def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Reads of one season or date range prune to its year folders.
     """
-    features = features_from(spark, base_dir).withColumn("year", F.year("date"))
-    path = work_path(spark, "tables", f"features-{source_tag(base_dir)}")
+    # Rebalanced by year, so that each year gets few files, and a large one several.
+    features = features_from(spark, base_dir).withColumn("year", F.year("date")).hint("rebalance", F.col("year"))
+    path = _feature_path(spark, base_dir)
     # Chronological files within each year keep Parquet's date statistics
     # tight, so later date-range reads skip most row groups.
     ordered = features.sortWithinPartitions("year", "date", "match_id")
     ordered.write.mode("overwrite").partitionBy("year").parquet(path)
+    return saved_features(spark, base_dir)
+
+
+def _feature_path(spark: SparkSession, base_dir: str) -> str:
+    return work_path(spark, "tables", f"features-{source_tag(base_dir)}")
+
+
+def saved_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table that ``build_feature_table`` last wrote for these tables.
+
+    Fails with ``FileNotFoundError`` when there is none, or its write was cut short.
+    """
+    path = _feature_path(spark, base_dir)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        raise FileNotFoundError(f"no feature table at {path}; build it first")
     return spark.read.parquet(path).drop("year")
 
 

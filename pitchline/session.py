@@ -52,6 +52,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_dir(spark), *parts)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any storage that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 _run_folders: dict[str, str] = {}
 
 

@@ -33,13 +33,21 @@ def trim_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip() for c in df.columns])
 
 
+#: Quotes are doubled, and white space and line breaks kept, so that text comes back as written.
+CSV_FORMAT = {
+    "header": True, "quote": '"', "escape": '"', "multiLine": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV and cast each declared column by name.
 
     Integers that some writers print as ``2.0`` are read through double.
-    Columns absent from the file come back as NULL.
+    Columns absent from the file come back as NULL, as do fields with nothing
+    in them; two quotes are empty text.
     """
-    raw = trim_column_names(spark.read.option("header", True).csv(path))
+    raw = trim_column_names(spark.read.options(**CSV_FORMAT, nullValue="\0").csv(path))
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
@@ -64,7 +72,7 @@ def read_many(
     """
     frames = []
     for i, path in enumerate(paths):
-        if path.endswith(".csv"):
+        if path.rstrip("/").endswith(".csv"):
             df = read_csv_typed(spark, path, schema)
         else:
             df = spark.read.schema(schema).parquet(path)
@@ -84,8 +92,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a headed CSV export."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite a headed CSV export, which ``read_csv_typed`` reads back unchanged.
+
+    NULL is written as nothing and empty text as two quotes. Times keep their microseconds.
+    """
+    df.write.mode("overwrite").options(**CSV_FORMAT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
 
 
 def stage_table(df: DataFrame, name: str) -> DataFrame:

@@ -186,3 +186,18 @@ def test_csv_read_stack_and_write(spark, tmp_path):
     out = tmp_path / "out"
     write_csv(stacked, str(out))
     assert spark.read.option("header", True).csv(str(out)).count() == 3
+
+
+def test_csv_export_changes_no_value(spark, tmp_path):
+    from pitchline.sources.tables import read_csv_typed, write_csv
+
+    # Made-up rows with everything that a careless CSV export loses.
+    when = dt.datetime(2026, 3, 1, 12, 30, 15, 123456)
+    rows = [
+        (2**53 + 1, "", 0.1 + 0.2, when, True), (-(2**63), None, 1e-300, None, None), (3, ' a, "b" \\', None, when, False),
+        (4, "line\nbreak\r\nSão", -0.5, when, True), (5, '"', 1.0, when, True), (6, "\\", 1.0, when, True), (7, '\\"', 1.0, when, True),
+        (8, " ", 1.0, when, True), (9, "#x", 1.0, when, True), (None, "", None, None, None),
+    ]
+    df = spark.createDataFrame(rows, "id long, text string, value double, at timestamp, flag boolean").coalesce(1)
+    write_csv(df, str(tmp_path / "out.csv"))
+    assert set(read_csv_typed(spark, str(tmp_path / "out.csv"), df.schema).collect()) == set(df.collect())

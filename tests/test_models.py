@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -11,8 +12,7 @@ from pyspark.sql import functions as F
 from pitchline.plans import features as fe
 from pitchline.plans import model_jobs as mj
 from pitchline.plans import models as md
-from pitchline.plans.rating_jobs import features_from
-from pitchline.sources import Tables
+from pitchline.plans.rating_jobs import features_from, saved_features
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,6 @@ def test_missing_model_fails_clearly(spark):
 
 
 def test_pair_odds_swap_symmetry(spark, small_dir, trained):
-    t = Tables(spark, small_dir)
     snapshot = fe.latest_team_snapshot(features_from(spark, small_dir))
     teams = [r.team for r in snapshot.orderBy("team").limit(6).collect()]
     # Made-up requests between known teams, each asked in both orders.
@@ -61,7 +60,35 @@ def test_pair_odds_swap_symmetry(spark, small_dir, trained):
         assert a.p_a == pytest.approx(b.p_b, abs=1e-12)
         assert a.p_draw == pytest.approx(b.p_draw, abs=1e-12)
         assert a.p_draw + a.p_a + a.p_b == pytest.approx(1.0, abs=1e-12)
-    assert t.pair_requests.count() >= 0
+
+
+def test_models_read_one_saved_feature_table(spark, small_dir, trained, monkeypatch):
+    def rebuilt(*args, **kwargs):
+        raise AssertionError("the feature table was built again")
+
+    monkeypatch.setattr(fe, "build_feature_table", rebuilt)
+    assert {r.match_id for r in trained} <= {r.match_id for r in mj.score_fixtures(spark, small_dir).collect()}
+    snapshot = fe.latest_team_snapshot(mj.feature_table(spark, small_dir))
+    assert snapshot.count() == snapshot.select("team").distinct().count() > 0
+
+
+def test_missing_feature_table_fails_clearly(spark):
+    with pytest.raises(FileNotFoundError, match="build it first"):
+        saved_features(spark, "/no/such/tables")
+
+
+def test_simulated_outcomes_follow_their_odds(spark):
+    # Made-up requests; the third asks for nothing, the fourth can only be a draw.
+    rows = [(1, "A", "B", 25_001, 0.2, 0.5, 0.3), (2, "C", "D", 1, 0.3, 0.3, 0.4), (3, "E", "F", 0, 0.3, 0.3, 0.4), (4, "G", "H", 7, 1.0, 0.0, 0.0)]
+    odds = spark.createDataFrame(rows, "request_id long, team_a string, team_b string, n_draws int, p_draw double, p_a double, p_b double")
+    found = mj.simulated_outcomes(odds).collect()
+    times = {(r.request_id, r.outcome): r.times for r in found}
+    assert sum(n for (request, _), n in times.items() if request == 1) == 25_001
+    for outcome, p in (("Draw", 0.2), ("A Wins", 0.5), ("B Wins", 0.3)):
+        assert abs(times[1, outcome] - 25_001 * p) <= 5 * (25_001 * p * (1 - p)) ** 0.5 + 1
+    assert [r.times for r in found if r.request_id == 2] == [1] and not any(r.request_id == 3 for r in found)
+    assert [(r.outcome, r.probability, r.pct, r.report) for r in found if r.request_id == 4] == [("Draw", 1.0, 100.0, "Draw: 100.00% (7 times)")]
+    assert set(mj.simulated_outcomes(odds.repartition(5)).collect()) == set(found)
 
 
 def test_goal_models_give_positive_rates(spark, small_dir):
@@ -75,3 +102,14 @@ def test_holdout_evaluation_reports_every_metric(spark, small_dir):
     assert {("accuracy", None), ("log_loss", None), ("roc_auc", 0), ("roc_auc", 1), ("roc_auc", 2),
             ("n_train", None), ("n_test", None)} == set(got)
     assert got[("n_train", None)] > 0
+
+
+def test_model_beats_guessing(spark, sf_dir):
+    """Made on enough matches to tell: against always naming the commonest result, and fixed shares."""
+    got = {(r.metric, r.class_label): r.value for r in mj.holdout_evaluation(spark, sf_dir).collect()}
+    rows = md.complete(mj.feature_table(spark, sf_dir)).select("result", (F.col("date") < F.lit(mj.HOLDOUT_CUT)).alias("train"))
+    counts = {(r.train, r.result): r["count"] for r in rows.groupBy("train", "result").count().collect()}
+    train, test = ([counts[part, k] / sum(counts[part, j] for j in range(3)) for k in range(3)] for part in (True, False))
+    assert got["accuracy", None] > max(test)
+    assert got["log_loss", None] < -sum(share * math.log(p) for share, p in zip(test, train))
+    assert got["roc_auc", 1] > 0.5 and got["roc_auc", 2] > 0.5
