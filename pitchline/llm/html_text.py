@@ -33,40 +33,60 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that hold the page's own text, and elements that never do.
 CONTENT = frozenset("article main".split())
-FURNITURE = frozenset("nav footer aside form button dialog menu head".split())
+FURNITURE = frozenset("nav footer aside button dialog menu head".split())
 PAGE_WIDE = CONTENT | {"html", "body"}
-#: Words of class, id and role attributes that mark what surrounds a text.
+#: Whole class names, ids and roles that mark what surrounds a text. Names such as has-sidebar describe a layout and don't count.
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_\"'=-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|sidebar|menu|nav\w*|breadcrumbs?|"
-    r"footer|masthead|comments?|disqus|replies|related|share|social|newsletter|subscribe|login|search)(?=$|[\s_\"'-])",
+    r"(?:(?:site|main|top)[_-]+)?"
+    r"(?:ads?|advert\w*|sponsor\w*|promo|promotions?|banner|cookies?|consent|notice|popup|modal|sidebar|menu|nav|navbar|navigation|breadcrumbs?|"
+    r"footer|masthead|comments?|disqus|replies|related|share|social|newsletter|subscribe|login|search)"
+    r"(?:[_-]+(?:area|banner|bar|body|box|form|links|list|menu|notice))?",
     re.IGNORECASE,
 )
-NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+NAMING = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+#: Elements whose id names a part of the layout. Ids of headings and sections are link targets made from their titles.
+LAYOUT = frozenset("div ul ol table td".split())
 
 OWN, OPEN, FURNITURE_ROLE = "own", "open", "furniture"
+#: Inside an element that only its name marks as furniture: an article in it is still one.
+NAMED_ROLE = "named"
 
 PAGE_TYPE = "struct<blocks:array<struct<text:string,role:string>>,suffixes:array<long>>"
 
 
+def names_furniture(element: str, attributes: str, role: str) -> bool:
+    """Whether a class, role or layout id of an element that stands in ``role`` names furniture."""
+    return any(
+        any(map(FURNITURE_NAMES.fullmatch, value.strip("\"'").split()))
+        for kind, value in NAMING.findall(attributes)
+        if kind.lower() != "id" or element in LAYOUT and role != OWN
+    )
+
+
 def page_blocks(html: str | None) -> list[tuple[str, str]]:
     """``(text, role)`` blocks in page order.
 
     The role is ``own`` inside an article, ``furniture`` inside a menu, footer,
-    advert or the like, else ``open``. Character references are decoded and
-    white space becomes single spaces. Unclosed elements end with the element
-    around them.
+    advert, form or the like, else ``open``. An article is also ``own`` inside
+    an element that only its class or id marks as furniture, unless its own
+    names do so too, as those of comments do. A form that holds an article or
+    most of the page's text wraps the page and changes no role. Character
+    references are decoded and white space becomes single spaces. Unclosed
+    elements end with the element around them.
     """
     html = html or ""
-    blocks: list[tuple[str, str]] = []
+    blocks: list[tuple[str, str, int]] = []
     parts: list[str] = []
-    open_elements: list[tuple[str, str]] = []
+    open_elements: list[tuple[str, str, int]] = []
     role = OPEN
+    form = forms = 0
+    wrapping = {0}
     at = 0
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append((text, role))
+            blocks.append((text, role, form))
         parts.clear()
 
     for match in MARKUP.finditer(html):
@@ -78,8 +98,7 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
             continue
         if name == "br":
             parts.append(" ")
-        names = NAMING.findall(match["attributes"])
-        named = bool(names) and name not in PAGE_WIDE and any(map(FURNITURE_NAMES.search, names))
+        named = names_furniture(name, match["attributes"], role)
         if name not in INLINE or named:
             end_block()
         if name in VOID:
@@ -87,22 +106,33 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
         if match["close"]:
             for depth in range(len(open_elements) - 1, -1, -1):
                 if open_elements[depth][0] == name:
-                    if open_elements[depth][1] != role:
+                    if open_elements[depth][1:] != (role, form):
                         end_block()
-                    role = open_elements[depth][1]
+                    _, role, form = open_elements[depth]
                     del open_elements[depth:]
                     break
             continue
         if name not in INLINE and open_elements and open_elements[-1][0] == "p":
-            role = open_elements.pop()[1]
-        open_elements.append((name, role))
-        if named or name in FURNITURE or name == "header" and role != OWN:
+            _, role, form = open_elements.pop()
+        open_elements.append((name, role, form))
+        if name == "form" and not form:
+            form = forms = forms + 1
+        if name in FURNITURE or name == "header" and role != OWN:
             role = FURNITURE_ROLE
-        elif name in CONTENT and role != FURNITURE_ROLE:
-            role = OWN
+        elif name in CONTENT:
+            if role != FURNITURE_ROLE and not (role == NAMED_ROLE and named):
+                role = OWN
+                wrapping.add(form)
+        elif named and name not in PAGE_WIDE and role != FURNITURE_ROLE:
+            role = NAMED_ROLE
     parts.append(unescape(html[at:]))
     end_block()
-    return blocks
+    if forms:
+        held = [0] * (forms + 1)
+        for text, _, form in blocks:
+            held[form] += len(text)
+        wrapping.update(number for number, size in enumerate(held) if 2 * size > sum(held))
+    return [(text, role if role in (OWN, OPEN) and form in wrapping else FURNITURE_ROLE) for text, role, form in blocks]
 
 
 def suffix_starts(blocks: list[tuple[str, str]], min_run: int) -> list[int]:
