@@ -25,10 +25,12 @@ KNOWN_FORMS = (
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 
-#: Any longer string that follows a word of access control; reported only if it is novel.
+#: Any longer string that is assigned to a name with a word of access control in it, or follows such a word; reported only if it is novel.
 SENSITIVE_CONTEXT = (
-    r"""(?i:\b(?:auth\w*|bearer|credentials?|private_?key|access_?key|client_?secret|signature|session_?id|pwd|pass|passphrase))"""
-    r"""["']?\x20*(?:[:=]\x20*|\x20)["']?([A-Za-z0-9+/_.=~-]{16,})"""
+    r"""(?i:(?<![\w-])(?:(?=[\w-]*(?:auth|bearer|credential|secret|token|passw|passphrase|pass|pwd|signature|session_?id"""
+    r"""|(?:access|account|api|encryption|master|private|signing)[_-]?key))[\w-]+["'\])]*[\x20\t]*(?::=|=>|[:=])[\x20\t]*"""
+    r"""|(?:auth\w*|bearer|credentials?|private_?key|access_?key|client_?secret|signature|session_?id|pwd|pass|passphrase)["']?\x20))"""
+    r"""["']?([A-Za-z0-9+/_.=~-]{16,})"""
 )
 
 #: Names that commonly stand around credentials and in their place.
@@ -77,9 +79,9 @@ def find_secrets(
                 taken.append(match.span())
     for match in re.finditer(SENSITIVE_CONTEXT, text, re.ASCII):
         start, end = match.span(1)
-        if not any(start < other_end and other_start < end for other_start, other_end in taken):
+        if not any(other_start <= start and end <= other_end for other_start, other_end in taken):
             score = novelty(compress, text, start, end, context_chars)
-            if score >= min_novelty and any(c.isdigit() for c in match[1]):
+            if score >= min_novelty:
                 found.append((start, len(KNOWN_FORMS), "novel", end, score))
     return [(kind, start, end, score) for start, _, kind, end, score in sorted(found)]
 
@@ -90,8 +92,8 @@ def secret_spans(text: Column, min_novelty: float = 0.7, context_chars: int = 25
     Offsets count code points, the end excluded. Strings of a known form
     (``assign``, ``access``, ``hex``) are always reported with their novelty;
     other strings in a sensitive context are reported as ``novel`` when they
-    hold a digit and add at least ``min_novelty`` compressed bytes per byte to
-    the ``context_chars`` characters on each side. Null and empty texts have
+    add at least ``min_novelty`` compressed bytes per byte to the
+    ``context_chars`` characters on each side. Null and empty texts have
     none. Texts are scanned whole.
     """
 
