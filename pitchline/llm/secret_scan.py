@@ -59,10 +59,18 @@ def primed_compressor() -> Compress:
 
 
 def novelty(compress: Compress, text: str, start: int, end: int, context_chars: int) -> float:
-    """Compressed bytes that ``text[start:end]`` adds to its surroundings, per byte of its own."""
-    around = (text[max(0, start - context_chars) : start] + "\n" + text[end : end + context_chars] + "\n").encode()
-    candidate = text[start:end].encode()
-    return (len(compress(around + candidate)) - len(compress(around))) / len(candidate)
+    """Compressed bytes that ``text[start:end]`` adds to its surroundings, per byte of its own.
+
+    Other copies of the string in the surroundings are blanked, with or without
+    the punctuation at its ends: a repeated credential is as novel as a single one.
+    """
+    candidate = text[start:end]
+    core = candidate.strip("+/_.=~-") or candidate
+    reach, blank = context_chars + len(core), " " * len(core)
+    before = text[max(0, start - reach) : start].replace(core, blank)[-context_chars:]
+    after = text[end : end + reach].replace(core, blank)[:context_chars]
+    around = (before + "\n" + after + "\n").encode()
+    return (len(compress(around + candidate.encode())) - len(compress(around))) / len(candidate.encode())
 
 
 def find_secrets(
