@@ -64,9 +64,15 @@ def best_hits(hits: DataFrame, k: int) -> DataFrame:
 
 
 def top_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` highest scores, ties to the smaller id."""
-    if len(scores) > k:
-        places = np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k])
-    else:
-        places = np.arange(len(scores))
-    return places[np.lexsort((ids[places], -scores[places]))[:k]]
+    """Places of the ``k`` highest scores of different ids, ties to the smaller id."""
+    wanted = k
+    while True:
+        if len(scores) > wanted:
+            places = np.flatnonzero(scores >= np.partition(scores, len(scores) - wanted)[len(scores) - wanted])
+        else:
+            places = np.arange(len(scores))
+        places = places[np.lexsort((ids[places], -scores[places]))]
+        _, first = np.unique(ids[places], return_index=True)
+        if len(first) >= k or len(places) == len(scores):
+            return places[np.sort(first)[:k]]
+        wanted = 2 * len(places)
