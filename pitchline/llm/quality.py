@@ -22,6 +22,7 @@ GRAM_BYTES = 3
 SPREAD = 2654435761
 EPOCHS = 10
 COST = 1.0
+CALIBRATION_FOLDS = 3
 
 
 def _share_features(counts: np.ndarray, total: int, kind: int) -> np.ndarray:
@@ -68,15 +69,15 @@ def dual_coordinate_descent(rows: list[tuple[np.ndarray, np.ndarray]], signs: np
     return weights
 
 
-def fit_sigmoid(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that turn margins into probabilities, by Newton's method with smoothed targets."""
+def fit_sigmoid(margins: np.ndarray, good: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Slope and offset that turn margins into probabilities, by Newton's method with smoothed targets and weighted rows."""
     n_good, n_bad = good.sum(), (~good).sum()
     target = np.where(good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
     inputs, fitted = np.stack([margins, np.ones(len(margins))], axis=1), np.array([1.0, 0.0])
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(inputs @ fitted, -30, 30)))
-        curve = inputs.T @ (inputs * (chance * (1 - chance))[:, None]) + 1e-3 * np.eye(2)
-        step = np.linalg.solve(curve, inputs.T @ (chance - target) + 1e-3 * (fitted - [1.0, 0.0]))
+        curve = inputs.T @ (inputs * (weights * chance * (1 - chance))[:, None]) + 1e-3 * np.eye(2)
+        step = np.linalg.solve(curve, inputs.T @ (weights * (chance - target)) + 1e-3 * (fitted - [1.0, 0.0]))
         fitted = fitted - np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-8:
             break
@@ -106,26 +107,41 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(slope * self.margin(text_features(text)) + offset, -30, 30))))
 
 
-def fit_model(features: list[np.ndarray], good: np.ndarray) -> QualityModel:
-    """Fit on four fifths of the texts and calibrate on the rest.
-
-    With fewer than ten texts of either class there is nothing to learn: every
-    text then scores the share of good ones, or 1 without any labelled text.
-    """
-    if min(good.sum(), (~good).sum()) < 10:
-        return QualityModel(constant=float(good.mean()) if len(good) else 1.0)
+def _learned(features: list[np.ndarray], good: np.ndarray, rows: np.ndarray) -> QualityModel:
+    """Ratios and weights from the given rows, not calibrated."""
     size = 1 << FEATURE_BITS
-    fitted = np.arange(len(good)) % 5 != 0  # the rest calibrates
     counts = [np.ones(size), np.ones(size)]
-    for places, label in zip(features, good):
-        counts[int(label)][places] += 1
+    for row in rows:
+        counts[int(good[row])][features[row]] += 1
     bad, best = counts
     model = QualityModel(ratios=(np.log(best / best.sum()) - np.log(bad / bad.sum())).astype(np.float32))
-    rows = [(features[i], model.scaled(features[i])) for i in np.flatnonzero(fitted)]
-    weights = dual_coordinate_descent(rows, np.where(good[fitted], 1.0, -1.0), size)
-    model = QualityModel(model.ratios, weights.astype(np.float32))
-    margins = np.array([model.margin(features[i]) for i in np.flatnonzero(~fitted)])
-    return QualityModel(model.ratios, model.weights, fit_sigmoid(margins, good[~fitted]))
+    scaled = [(features[row], model.scaled(features[row])) for row in rows]
+    weights = dual_coordinate_descent(scaled, np.where(good[rows], 1.0, -1.0), size)
+    return QualityModel(model.ratios, weights.astype(np.float32))
+
+
+def fit_model(features: list[np.ndarray], good: np.ndarray, true_odds: float | None = None) -> QualityModel:
+    """Fit on all texts, and calibrate on margins from models that did not see the text.
+
+    ``true_odds`` is the number of good texts for each bad one where the sample
+    was drawn, by default that of the sample. The only text of a class is seen
+    by every model. Without texts of both classes there is nothing to learn:
+    every text then scores the share of good ones, or 1 without any labelled text.
+    """
+    n_good, n_bad = int(good.sum()), int((~good).sum())
+    if not n_good or not n_bad:
+        return QualityModel(constant=float(good.mean()) if len(good) else 1.0)
+    model = _learned(features, good, np.arange(len(good)))
+    fold = np.where(good, np.cumsum(good), np.cumsum(~good)) % CALIBRATION_FOLDS
+    fold[np.where(good, n_good, n_bad) == 1] = -1
+    margins = np.array([model.margin(f) if number < 0 else 0.0 for f, number in zip(features, fold)])
+    for number in np.unique(fold[fold >= 0]):
+        unseen = _learned(features, good, np.flatnonzero(fold != number))
+        for row in np.flatnonzero(fold == number):
+            margins[row] = unseen.margin(features[row])
+    odds = true_odds or n_good / n_bad
+    weights = len(good) / (1 + odds) * np.where(good, odds / n_good, 1 / n_bad)
+    return QualityModel(model.ratios, model.weights, fit_sigmoid(margins, good, weights))
 
 
 def train_quality_model(
@@ -133,15 +149,18 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit on up to ``max_rows`` labelled documents, chosen by a hash of the id.
 
+    Each class fills half of them, or leaves what it can't fill to the other,
+    so that a rare class is learned too. Scores follow the classes' true shares.
     Rows with a null id, a null label or no document are left out; null texts
     count as empty. Only the numbers of the sample's features reach the driver.
     """
-    chosen = (
-        labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("labelled"), (F.col(label_col) > 0).alias("good"))
-        .orderBy(F.xxhash64("labelled"), "labelled", "good")
-        .limit(max_rows)
+    labelled = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("labelled"), (F.col(label_col) > 0).alias("good")
     )
+    sizes = {row["good"]: row["count"] for row in labelled.groupBy("good").count().collect()}
+    n_good, n_bad = sizes.get(True, 0), sizes.get(False, 0)
+    first = lambda rows, others: rows.orderBy(F.xxhash64("labelled"), "labelled").limit(max(max_rows // 2, max_rows - others))
+    chosen = first(labelled.where("good"), n_bad).union(first(labelled.where("not good"), n_good))
 
     @F.pandas_udf("array<int>")
     def features(texts: pd.Series) -> pd.Series:
@@ -151,7 +170,7 @@ def train_quality_model(
     sample = (
         texts.join(F.broadcast(chosen), "labelled").select("labelled", "good", features("sample_text").alias("features")).toPandas()
     ).sort_values("labelled", kind="stable")
-    return fit_model([np.asarray(f, dtype=np.int32) for f in sample["features"]], sample["good"].to_numpy(dtype=bool))
+    return fit_model([np.asarray(f, dtype=np.int32) for f in sample["features"]], sample["good"].to_numpy(dtype=bool), n_good / n_bad if n_good and n_bad else None)
 
 
 def quality_score(model: QualityModel) -> Callable[[Column], Column]:
