@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.llm import (
-    exact_search, html_text, license_scan, mixture, near_search, pieces, quality, secret_scan, simhash, warc,
+    exact_search, html_text, importance, license_scan, mixture, near_search, pieces, quality, repeated_runs, secret_scan, simhash,
+    warc, word_set_join,
 )
 from pitchline.llm.storage import saved
 from pitchline.session import work_path
@@ -122,3 +123,37 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     encoded = pieces.encode_documents(_table(spark, base_dir, "documents"), pieces.load_vocabulary())
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "restored")
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much every document looks like the benchmark's texts, and the tenth drawn by it."""
+    docs, target = _table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark")
+    return importance.resample(docs, target, max_words=1, buckets=10_000, min_words=20, percent=10, seed=2024)
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths or more of their five-word shingles."""
+    return word_set_join.similar_groups(_table(spark, base_dir, "documents"), shingle_words=5, percent=80)
+
+
+def repeated_run_report(docs: DataFrame) -> DataFrame:
+    """Runs in the texts of ``(doc_id, text)``: their number, the most repeated one, and digests of all and of the collapsed text.
+
+    Of runs that repeat equally often, the first counts, then that with the smaller period.
+    """
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    more = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    found = docs.select("doc_id", repeated_runs.repeated_runs(F.col("text"), min_words=24, min_repeats=3).alias("found"))
+    found = found.select("doc_id", "found.*")
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    listed = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.aggregate("runs", none, lambda best, run: F.when(more(best, run), run).otherwise(best)).alias("best"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", "best.*", F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256",
+    )
