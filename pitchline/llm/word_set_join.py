@@ -210,9 +210,11 @@ def similar_groups(
     sets = stage_table(rows.select("doc", summarised(F.col("text"), shingle_words).alias("set")), "shingle_sets")
     filled = sets.where("doc IS NOT NULL AND set.n_shingles > 0")
     classes = stage_table(filled.groupBy("set.digest").agg(F.min("doc").alias("first_doc")), "equal_sets")
-    chosen = classes.select(F.col("first_doc").alias("doc")).distinct()
-    texts = rows.join(chosen, "doc", "left_semi")
-    summaries = filled.join(chosen, "doc", "left_semi").distinct()
+    owned = filled.select("doc", "set.digest").join(classes, "digest")
+    copies = stage_table(owned.groupBy("doc").agg(F.min(F.col("first_doc") < F.col("doc")).alias("copy")).where("copy").select("doc"), "copies")
+    # Far fewer documents are copies than not, so leaving those out moves the least text.
+    texts = rows.where("doc IS NOT NULL").join(copies, "doc", "left_anti")
+    summaries = filled.join(copies, "doc", "left_anti").distinct()
 
     in_tile = Window.partitionBy("tile")
     met = (
@@ -225,7 +227,7 @@ def similar_groups(
     summary = lambda name: summaries.select(F.col("doc").alias(name), F.col("set").alias(f"{name}_set"))
     led = met.where("doc > lead").select(F.col("lead").alias("left"), F.col("doc").alias("right")).distinct()
     led = led.join(summary("left"), "left").join(summary("right"), "right").where(may_be_alike("left_set", "right_set", percent))
-    links = _verified(led.select("left", "right"), texts, shingle_words, percent)
+    links = _verified(led.select("left", "right").distinct(), rows, shingle_words, percent)
     roots = connected_components(links, "left", "right")
 
     group = F.coalesce("root", "doc")
@@ -239,7 +241,7 @@ def similar_groups(
     crossing = outside.join(others, once & may_be_alike("a.set", "b.set", percent)).select(
         F.least("a.doc", "b.doc").alias("left"), F.greatest("a.doc", "b.doc").alias("right")
     )
-    more = _verified(crossing.distinct(), texts, shingle_words, percent)
+    more = _verified(crossing.distinct(), rows, shingle_words, percent)
     if not more.isEmpty():
         known = roots.select(F.col("node").alias("left"), F.col("root").alias("right"))
         roots = connected_components(known.unionByName(more), "left", "right")
