@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.operators import aggregates as agg
+from pitchline.operators import strength
+from pitchline.operators.current import played
 from pitchline.plans import features as fe
 from pitchline.plans.sql_fragments import CLEAN_CURRENT, DAY_FORM_FROM_FORM, ROLLING_FORM_FROM_TL, TIMELINE_FROM_M
 from pitchline.sources import Tables
@@ -264,3 +266,14 @@ SELECT CAST(floor(dx / 0.5) AS BIGINT) AS bin_x, CAST(floor(dy / 0.5) AS BIGINT)
        count(*) AS matches
 FROM f WHERE result IS NOT NULL AND dx IS NOT NULL AND dy IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def opponent_adjusted_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attack and defence of every team since 1993, allowing for the strength of its opponents."""
+    matches = fe.from_date(_base(spark, base_dir, "date", "home_team", "away_team", *SCORES), fe.FEATURE_START)
+    matches = played(matches).where("home_team != away_team")
+    side = lambda team, other, scored, conceded: F.struct(
+        F.col(team).alias("team"), F.col(other).alias("opponent"), F.col(scored).alias("scored"), F.col(conceded).alias("conceded")
+    )
+    sides = F.array(side("home_team", "away_team", "home_score", "away_score"), side("away_team", "home_team", "away_score", "home_score"))
+    return strength.opponent_adjusted(strength.team_pairs(matches.select(F.inline(sides))))
