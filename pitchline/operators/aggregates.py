@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions.outcomes import match_result
+from pitchline.operators.numbering import numbered
 
 
 def both_scores(df: DataFrame) -> DataFrame:
@@ -167,11 +168,8 @@ def standings(matches: DataFrame) -> DataFrame:
         F.min(F.struct("date", "match_id", "side")).alias("_first"),
     )
     g = g.withColumn("points", (F.col("won") * 3 + F.col("drawn")).cast("long"))
-    w = Window.partitionBy("tournament", "year").orderBy(F.desc("points"), F.asc("_first"))
-    return g.select(
-        "tournament", "year", "team", "played", "won", "drawn", "lost", "goals_for", "goals_against", "points",
-        F.row_number().over(w).alias("position"),
-    )
+    placed = numbered(g, [F.desc("points"), F.asc("_first")], "position", keys=["tournament", "year"])
+    return placed.drop("_first").withColumn("position", F.col("position").cast("int"))
 
 
 def class_weights(labelled: DataFrame, label: str = "result", classes: int = 3) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pitchline.functions.outcomes import CLASSES
 
 EPS = 2.0**-52
+#: Bandwidths beyond which a normal density is below 1e-11.
+KERNEL_REACH = 7.0
 SCORE_BUCKETS = 1024
 
 
@@ -192,8 +194,9 @@ def residual_density(residuals: DataFrame, group: str, points: int = 200) -> Dat
     """Gaussian kernel density of residuals on an evenly spaced grid per group.
 
     Bandwidth sd * n^(-1/5); the grid spans min - 3h to max + 3h. Equal
-    residuals are counted first and add their kernel values together; the sums
-    are combined map-side, so few rows per group are shuffled.
+    residuals are counted first, and each adds its kernel values only to the
+    grid points within its reach; the sums are combined map-side, so few rows
+    per group are shuffled.
     """
     stats = residuals.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("r").alias("sd"), F.min("r").alias("rmin"), F.max("r").alias("rmax")
@@ -210,11 +213,13 @@ def residual_density(residuals: DataFrame, group: str, points: int = 200) -> Dat
     distinct = residuals.groupBy(group, "r").agg(F.count(F.lit(1)).alias("_times"))
     r = distinct.join(F.broadcast(stats.select(group, "h", "x0", "step")), group).filter(F.col("h") > 0)
     kernel = F.exp(-0.5 * F.pow((F.col("_x") - F.col("r")) / F.col("h"), 2)) / F.lit((2 * 3.141592653589793) ** 0.5)
-    spread = r.select(group, "r", "h", "_times", F.posexplode(
-        F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda i: F.col("x0") + i * F.col("step"))
-    ).alias("point", "_x"))
+    at = lambda x: ((x - F.col("x0")) / F.col("step")).cast("int")
+    near = F.sequence(
+        F.greatest(at(F.col("r") - KERNEL_REACH * F.col("h")), F.lit(0)), F.least(at(F.col("r") + KERNEL_REACH * F.col("h")), F.lit(points - 1))
+    )
+    spread = r.select(group, "r", "h", "_times", "x0", "step", F.explode(near).alias("point")).withColumn("_x", F.col("x0") + F.col("point") * F.col("step"))
     sums = spread.groupBy(group, "point").agg(F.sum(kernel * F.col("_times")).alias("_k"))
     out = grid.join(sums, [group, "point"], "left")
     ok = (F.col("n") >= 2) & (F.col("sd") > 0)
-    dens = F.when(ok, F.col("_k") / (F.col("n") * F.col("h")))
+    dens = F.when(ok, F.coalesce("_k", F.lit(0.0)) / (F.col("n") * F.col("h")))
     return out.select(group, F.col("point").cast("int"), "x", dens.alias("density"))

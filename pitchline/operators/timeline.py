@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchline.functions.outcomes import match_result, result_points
 from pitchline.functions.text import strip_whitespace
+from pitchline.operators.numbering import numbered
 from pitchline.operators.sequence import keyed_sequence, over_previous_rows
 
 FORM_VALUES = ("goals_for", "goals_against", "points")
@@ -94,7 +95,7 @@ def rolling_form_global(timeline: DataFrame, n: int = 3) -> DataFrame:
     global (date, match_id, side) order, whatever their team.
     """
     prev = _with_previous(timeline).select("match_id", "side", "date", "team", *[f"prev_{v}" for v in FORM_VALUES])
-    seq = keyed_sequence(prev, [], "date", list(APPEARANCE_ORDER), seq_col="global_seq")
+    seq = numbered(prev, APPEARANCE_ORDER, "global_seq")
     exprs = {f"avg_{v}": (lambda w, v=v: F.avg(f"prev_{v}").over(w)) for v in FORM_VALUES}
     out = over_previous_rows(seq, [], "global_seq", n, exprs, include_current=True)
     return out.select("match_id", "side", "team", *[f"avg_{v}" for v in FORM_VALUES])

@@ -397,9 +397,17 @@ def sample_outcomes(spark: SparkSession, base_dir: str, n: int = 100, seed: int
 
 def outcome_frequencies(spark: SparkSession, base_dir: str, n: int = 10_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Count and percentage of each simulated outcome per match over n draws."""
-    draws = sample_outcomes(spark, base_dir, n, seed)
-    counts = draws.groupBy("match_id", "outcome").agg(F.count(F.lit(1)).alias("draws"))
-    return counts.withColumn("pct", F.col("draws") * F.lit(100.0) / F.lit(n))
+    return outcome_counts(usable_forecasts(Tables(spark, base_dir).match_forecasts, HOUSE), n, seed)
+
+
+def outcome_counts(forecasts: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How often each outcome occurs in n draws per match, counted inside the match's row: draws first, then home wins among the rest."""
+    drawn = forecasts.select("match_id", "p_draw", "p_home", prob.binomial_count(F.lit(n), F.col("p_draw"), seed, "match_id", F.lit(0)).alias("drawn"))
+    among_rest = F.when(F.col("p_draw") < 1, F.least(F.col("p_home") / (1 - F.col("p_draw")), F.lit(1.0))).otherwise(F.lit(0.0))
+    won = prob.binomial_count(F.col("rest"), F.col("among_rest"), seed, "match_id", F.lit(1))
+    rows = drawn.withColumns({"rest": n - F.col("drawn"), "among_rest": among_rest}).withColumn("won", won)
+    counts = F.posexplode(F.array("drawn", "won", F.col("rest") - F.col("won"))).alias("outcome", "draws")
+    return rows.select("match_id", counts).where("draws > 0").withColumn("pct", F.col("draws") * F.lit(100.0) / F.lit(n))
 
 
 CALIBRATION_BINS = 10

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from pitchline.plans import features as fe
 from pitchline.plans.rating_jobs import build_feature_table, features_from, saved_features
 from pitchline.session import source_tag, work_path
 from pitchline.sources import Tables
+from pitchline.sources.freshness import check_inputs, record_inputs
 
 TRAINING_END = dt.date(2026, 6, 1)
 HOLDOUT_CUT = dt.date(2024, 1, 1)
@@ -42,10 +44,9 @@ def _features(spark: SparkSession, base_dir: str, leak_free: bool = False) -> Da
 
 
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The saved feature table of these tables, built and saved first if there is none.
+    """The saved feature table of these tables, built and saved first if there is none or the tables changed.
 
-    All models read this one copy. ``build_feature_table`` brings it up to date
-    after the tables change.
+    All models read this one copy.
     """
     try:
         return saved_features(spark, base_dir)
@@ -59,25 +60,37 @@ def train_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
     model = md.fit_outcome_model(md.before(feats, TRAINING_END))
     path = md.model_path(spark, "outcome", base_dir)
     md.save(model, path)
+    record_inputs(spark, base_dir, path)
     return md.score(md.load(spark, path), md.from_day(feats, TRAINING_END))
 
 
-def outcome_model(spark: SparkSession, base_dir: str):
-    """The saved outcome model for these tables, trained and saved first if there is none."""
+def saved_outcome_model(spark: SparkSession, base_dir: str) -> PipelineModel:
+    """The model that ``train_outcome_model`` last saved for these tables.
+
+    Fails with ``FileNotFoundError`` when there is none, and with
+    ``OutdatedError`` when the tables changed since.
+    """
     path = md.model_path(spark, "outcome", base_dir)
+    model = md.load(spark, path)
+    check_inputs(spark, base_dir, path, "the outcome model")
+    return model
+
+
+def outcome_model(spark: SparkSession, base_dir: str) -> PipelineModel:
+    """The saved outcome model, trained and saved first if there is none or the tables changed."""
     try:
-        return md.load(spark, path)
+        return saved_outcome_model(spark, base_dir)
     except FileNotFoundError:
         train_outcome_model(spark, base_dir)
-        return md.load(spark, path)
+        return saved_outcome_model(spark, base_dir)
 
 
 def score_fixtures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch-score every feature row with all ten features using the saved outcome model.
 
-    Fails with ``FileNotFoundError`` when no model is saved for these tables.
+    Fails with ``FileNotFoundError`` when no model is saved for these tables, or an outdated one.
     """
-    return md.score(md.load(spark, md.model_path(spark, "outcome", base_dir)), _features(spark, base_dir))
+    return md.score(saved_outcome_model(spark, base_dir), _features(spark, base_dir))
 
 
 def train_and_score_fixtures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,9 +234,13 @@ def predict_pair_odds(spark: SparkSession, base_dir: str) -> DataFrame:
     p2 home) / 2, p_draw = (p1 draw + p2 draw) / 2, renormalised. Requests
     naming an unknown team or the same team twice are written to a rejects
     report instead.
+
+    Fails with ``FileNotFoundError`` when the model or the feature table is
+    missing, or when the tables changed since they were saved.
     """
     t = Tables(spark, base_dir)
-    snapshot = md.checkpointed(fe.latest_team_snapshot(feature_table(spark, base_dir)))
+    model = saved_outcome_model(spark, base_dir)
+    snapshot = md.checkpointed(fe.latest_team_snapshot(saved_features(spark, base_dir)))
     requests = fe.clean_requests(t.pair_requests)
     known = snapshot.select("team")
     reasons = requests.join(known.withColumnRenamed("team", "team_a"), "team_a", "left_anti").select(
@@ -237,12 +254,18 @@ def predict_pair_odds(spark: SparkSession, base_dir: str) -> DataFrame:
     requests.join(reasons, "request_id").write.mode("overwrite").parquet(
         work_path(spark, "reports", f"rejected_pair_requests-{source_tag(base_dir)}")
     )
-    odds = pair_odds(outcome_model(spark, base_dir), fe.pair_features(t.pair_requests, snapshot))
+    odds = pair_odds(model, fe.pair_features(t.pair_requests, snapshot))
     return odds.join(requests.select("request_id", "team_a", "team_b"), "request_id").select(
         "request_id", "team_a", "team_b", "p_draw", "p_a", "p_b"
     )
 
 
+def train_and_predict_pair_odds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Odds of the requested pairs, after training and saving the outcome model if there is none for these tables."""
+    outcome_model(spark, base_dir)
+    return predict_pair_odds(spark, base_dir)
+
+
 def pair_odds(model, pairs: DataFrame) -> DataFrame:
     """Average both orientations of each pair into neutral-venue (p_draw, p_a, p_b)."""
     scored = md.score(model, pairs, keep=["request_id", "orientation"], allow_missing=True)
@@ -267,6 +290,12 @@ def simulate_pair_requests(spark: SparkSession, base_dir: str, seed: int = DEFAU
     return simulated_outcomes(predict_pair_odds(spark, base_dir).join(requests, "request_id"), seed)
 
 
+def train_and_simulate_pair_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Simulated results of the requested pairs, after training and saving the outcome model if there is none for these tables."""
+    outcome_model(spark, base_dir)
+    return simulate_pair_requests(spark, base_dir)
+
+
 def simulated_outcomes(odds: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw ``n_draws`` results for each row of odds; one row per outcome that occurs.
 

@@ -30,6 +30,7 @@ from pitchline.plans.sql_fragments import (
 from pitchline.session import path_exists, source_tag, work_path
 from pitchline.sources import Tables
 from pitchline.sources import ingest
+from pitchline.sources.freshness import check_inputs, record_inputs
 from pitchline.sources.schemas import MATCH_RESULTS
 from pitchline.sources.store import VersionedTable
 from pitchline.sources.tables import stage_table
@@ -353,6 +354,7 @@ def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     # tight, so later date-range reads skip most row groups.
     ordered = features.sortWithinPartitions("year", "date", "match_id")
     ordered.write.mode("overwrite").partitionBy("year").parquet(path)
+    record_inputs(spark, base_dir, path)
     return saved_features(spark, base_dir)
 
 
@@ -363,11 +365,13 @@ def _feature_path(spark: SparkSession, base_dir: str) -> str:
 def saved_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feature table that ``build_feature_table`` last wrote for these tables.
 
-    Fails with ``FileNotFoundError`` when there is none, or its write was cut short.
+    Fails with ``FileNotFoundError`` when there is none, or its write was cut
+    short, and with ``OutdatedError`` when the tables changed since.
     """
     path = _feature_path(spark, base_dir)
     if not path_exists(spark, f"{path}/_SUCCESS"):
         raise FileNotFoundError(f"no feature table at {path}; build it first")
+    check_inputs(spark, base_dir, path, "the feature table")
     return spark.read.parquet(path).drop("year")
 
 
