@@ -9,6 +9,7 @@ are boilerplate, what remains is unique to the page and kept.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pandas as pd
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 
 from pitchline.sources.tables import stage_table
 
+#: A tag that isn't closed before the next one is text, so that broken markup is read only once.
+ATTRIBUTES = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*"
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
+    rf"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select)\b{ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>{ATTRIBUTES})>"
+    r"|<[!?][^<>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 #: Elements that stand inside a line; every other element starts a new block.
@@ -35,6 +38,9 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 CONTENT = frozenset("article main".split())
 FURNITURE = frozenset("nav footer aside button dialog menu head".split())
 PAGE_WIDE = CONTENT | {"html", "body"}
+#: Parts of a page: a form that holds one of them stands around the page.
+PAGE_PARTS = CONTENT | frozenset("nav header footer aside".split())
+PART_NAMES = re.compile(r"\b(?:menu|nav|navbar|navigation|breadcrumbs?|sidebar|masthead|footer)\b", re.IGNORECASE)
 #: Whole class names, ids and roles that mark what surrounds a text. Names such as has-sidebar describe a layout and don't count.
 FURNITURE_NAMES = re.compile(
     r"(?:(?:site|main|top)[_-]+)?"
@@ -70,7 +76,7 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     advert, form or the like, else ``open``. An article is also ``own`` inside
     an element that only its class or id marks as furniture, unless its own
     names do so too, as those of comments do. A form that holds an article or
-    most of the page's text wraps the page and changes no role. Character
+    the page's menu, header, footer or sidebar wraps the page and changes no role. Character
     references are decoded and white space becomes single spaces. Unclosed
     elements end with the element around them.
     """
@@ -78,6 +84,7 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     blocks: list[tuple[str, str, int]] = []
     parts: list[str] = []
     open_elements: list[tuple[str, str, int]] = []
+    open_names: Counter = Counter()
     role = OPEN
     form = forms = 0
     wrapping = {0}
@@ -104,34 +111,32 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
         if name in VOID:
             continue
         if match["close"]:
-            for depth in range(len(open_elements) - 1, -1, -1):
-                if open_elements[depth][0] == name:
-                    if open_elements[depth][1:] != (role, form):
-                        end_block()
-                    _, role, form = open_elements[depth]
-                    del open_elements[depth:]
-                    break
+            closed = "" if open_names[name] else name
+            while closed != name:
+                closed, outer_role, outer_form = open_elements.pop()
+                open_names[closed] -= 1
+                if closed == name and (outer_role, outer_form) != (role, form):
+                    end_block()
+                    role, form = outer_role, outer_form
             continue
         if name not in INLINE and open_elements and open_elements[-1][0] == "p":
             _, role, form = open_elements.pop()
+            open_names["p"] -= 1
         open_elements.append((name, role, form))
+        open_names[name] += 1
         if name == "form" and not form:
             form = forms = forms + 1
+        if name in PAGE_PARTS or named and PART_NAMES.search(match["attributes"]):
+            wrapping.add(form)
         if name in FURNITURE or name == "header" and role != OWN:
             role = FURNITURE_ROLE
         elif name in CONTENT:
             if role != FURNITURE_ROLE and not (role == NAMED_ROLE and named):
                 role = OWN
-                wrapping.add(form)
         elif named and name not in PAGE_WIDE and role != FURNITURE_ROLE:
             role = NAMED_ROLE
     parts.append(unescape(html[at:]))
     end_block()
-    if forms:
-        held = [0] * (forms + 1)
-        for text, _, form in blocks:
-            held[form] += len(text)
-        wrapping.update(number for number, size in enumerate(held) if 2 * size > sum(held))
     return [(text, role if role in (OWN, OPEN) and form in wrapping else FURNITURE_ROLE) for text, role, form in blocks]
 
 
