@@ -85,9 +85,12 @@ def find_secrets(
                 score = novelty(compress, text, *match.span(group), context_chars)
                 found.append((match.start(), order, kind, match.end(), score))
                 taken.append(match.span())
+    taken, passed, reach = sorted(taken), 0, 0
     for match in re.finditer(SENSITIVE_CONTEXT, text, re.ASCII):
         start, end = match.span(1)
-        if not any(other_start <= start and end <= other_end for other_start, other_end in taken):
+        while passed < len(taken) and taken[passed][0] <= start:
+            reach, passed = max(reach, taken[passed][1]), passed + 1
+        if end > reach:
             score = novelty(compress, text, start, end, context_chars)
             if score >= min_novelty:
                 found.append((start, len(KNOWN_FORMS), "novel", end, score))
