@@ -9,6 +9,7 @@ span, so that reflowed or slightly edited notices are still found.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,20 +24,46 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
-#: Opening passages of common licence notices, for partial and edited copies.
+#: Passages of common licence notices, for partial and edited copies. Words in asterisks tell a licence from its relatives
+#: and must stand in the text.
 NOTICES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the Software), to deal in the Software without restriction"),
     ("apache-2", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
                  "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
+    ("apache-2", "Licensed under the Apache License, Version *2* 0 (the License)"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without *fee* is hereby granted"),
+    ("bsl-1", "Permission is hereby granted, free of charge, to any person or *organization* obtaining a copy of the software and "
+              "*accompanying* documentation covered by this license"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
-    ("gpl-3", "GNU General Public License, version 3"),
-    ("gpl-3", "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+            "derived from this software without specific prior written permission"),
+    ("gpl-2", "GNU General Public License, version *2*"),
+    ("gpl-2", "GNU General Public License as published by the Free Software Foundation, either version *2* of the License"),
+    ("gpl-3", "GNU General Public License, version *3*"),
+    ("gpl-3", "GNU General Public License as published by the Free Software Foundation, either version *3* of the License"),
+    ("lgpl-2", "GNU *Lesser* General Public License, version *2* 1"),
+    ("lgpl-2", "GNU *Lesser* General Public License as published by the Free Software Foundation, either version *2* 1 of the License"),
+    ("lgpl-3", "GNU *Lesser* General Public License, version *3*"),
+    ("lgpl-3", "GNU *Lesser* General Public License as published by the Free Software Foundation, either version *3* of the License"),
+    ("agpl-3", "GNU *Affero* General Public License, version *3*"),
+    ("agpl-3", "GNU *Affero* General Public License as published by the Free Software Foundation, either version *3* of the License"),
+    ("cc-by", "Creative Commons *Attribution* 4.0 International License"),
+    ("cc-by-sa", "Creative Commons Attribution-*ShareAlike* 4.0 International License"),
+    ("cc-by-nd", "Creative Commons Attribution-*NoDerivatives* 4.0 International License"),
+    ("cc-by-nc", "Creative Commons Attribution-*NonCommercial* 4.0 International License"),
+    ("cc-by-nc-sa", "Creative Commons Attribution-*NonCommercial*-*ShareAlike* 4.0 International License"),
+    ("cc-by-nc-nd", "Creative Commons Attribution-*NonCommercial*-*NoDerivatives* 4.0 International License"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. *2* 0"),
+    ("epl-2", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. *2* 0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
+#: Words that turn a licence's name into that of a relative. A notice that lacks one must not have it in its text.
+RELATIVES = frozenset(b"lesser library affero sharealike noderivatives noderivs noncommercial".split())
+
 #: Bytes to words: A to Z lower-cased, other ASCII but letters and digits to spaces, the rest kept.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -49,9 +76,14 @@ def split_words(text: str | None) -> list[bytes]:
 
 @dataclass
 class Templates:
-    """Suffix automaton of licence templates given as ``(label, is_phrase, words)``."""
+    """Suffix automaton of licence templates given as ``(label, is_phrase, words)``.
+
+    ``required`` holds, by template, the words that must stand in a text, and ``barred`` those that mustn't.
+    """
 
     templates: list[tuple[str, bool, list[int]]]
+    required: list[frozenset[bytes]]
+    barred: list[frozenset[bytes]]
     steps: list[dict[int, int]] = field(default_factory=lambda: [{}])
     shorter: list[int] = field(default_factory=lambda: [-1])
     longest: list[int] = field(default_factory=lambda: [0])
@@ -125,7 +157,10 @@ def compile_templates(phrases: tuple = PHRASES, notices: tuple = NOTICES) -> tup
         for is_phrase, group in ((True, phrases), (False, notices))
         for label, text in group
     ]
-    return Templates(templates), numbers
+    texts = [text for group in (phrases, notices) for _, text in group]
+    required = [frozenset(split_words(" ".join(re.findall(r"\*(\w+)\*", text)))) for text in texts]
+    barred = [RELATIVES.difference(split_words(text)) for text in texts]
+    return Templates(templates, required, barred), numbers
 
 
 def find_licenses(
@@ -149,11 +184,14 @@ def find_licenses(
             before = (state, length)
         if before[1] >= min_run:
             runs.append((*before, end))
-    return sorted(found + _chains(matcher, runs, max_gap, min_coverage), key=lambda s: (s[2], s[3], s[0], s[1]))
+    return sorted(found + _chains(matcher, words, runs, max_gap, min_coverage), key=lambda s: (s[2], s[3], s[0], s[1]))
 
 
-def _chains(matcher: Templates, runs: list[tuple[int, int, int]], max_gap: int, min_coverage: float) -> list[tuple]:
-    """Join runs that follow one template in order, at most ``max_gap`` words apart; keep those that cover enough of it."""
+def _chains(matcher: Templates, words: list[bytes], runs: list[tuple[int, int, int]], max_gap: int, min_coverage: float) -> list[tuple]:
+    """Join runs that follow one template in order, at most ``max_gap`` words apart; keep those that cover enough of it.
+
+    Where spans overlap, the one that follows its template for more words stays.
+    """
     open_chains: dict[int, list[int]] = {}
     spans = []
 
@@ -161,7 +199,9 @@ def _chains(matcher: Templates, runs: list[tuple[int, int, int]], max_gap: int,
         start, end, _, covered = open_chains.pop(number)
         label, is_phrase, template = matcher.templates[number]
         if covered >= min_coverage * len(template) and not is_phrase:
-            spans.append((label, False, start, end, min(1.0, covered / len(template))))
+            inside = set(words[start:end])
+            if matcher.required[number] <= inside and not matcher.barred[number] & inside:
+                spans.append((start, -covered, end, label, min(1.0, covered / len(template))))
 
     for state, length, end in runs:
         for number, place in matcher.places[state].items():
@@ -175,7 +215,13 @@ def _chains(matcher: Templates, runs: list[tuple[int, int, int]], max_gap: int,
                 open_chains[number] = [end - length, end, place, length]
     for number in list(open_chains):
         close(number)
-    return spans
+    best: list[tuple] = []
+    for span in sorted(spans):
+        if not best or span[0] >= best[-1][2]:
+            best.append(span)
+        elif span[1] < best[-1][1]:
+            best[-1] = span
+    return [(label, False, start, end, coverage) for start, _, end, label, coverage in best]
 
 
 def license_spans(
@@ -187,7 +233,7 @@ def license_spans(
     beyond ASCII, with A to Z lower-cased. Every place of a phrase is a span
     with ``phrase`` true; a notice is a span when runs of at least ``min_run``
     words, ``max_gap`` words apart or closer, cover ``min_coverage`` of its
-    template. Null and empty texts have no words and no spans. Texts are read whole.
+    template and hold the words that tell it from its relatives. Null and empty texts have no words and no spans. Texts are read whole.
     """
 
     matcher, numbers = compile_templates(phrases, notices)
