@@ -38,16 +38,19 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source meets its target, in training order.
 
     A document has one row for each time that the mix reads it. The one at
-    which a source meets its target is kept whole.
+    which a source meets its target is kept whole. Sorting by the added column
+    ``position``, a whole number, gives the order of training, however the rows are stored.
     """
     planned = mixture.mix_sources(docs, mixture.word_count(F.col("text")))
     uses = planned.select("row", "order", F.explode("uses").alias("use")).orderBy("use.position", "order")
-    return uses.select(*(F.col("row").getField(name).alias(name) for name in docs.columns))
+    columns = [F.col("row").getField(name).alias(name) for name in docs.columns if name != "position"]
+    return uses.select(*columns, F.monotonically_increasing_id().alias("position"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """SentencePiece ids of each row, and whether they decode to its text."""
-    return pieces.encode_documents(docs, pieces.load_vocabulary())
+    """SentencePiece ids of each row, its place in training, and whether the ids decode to its text."""
+    keyed = docs.select(F.struct("doc_id", "position").alias("row"), "text")
+    return pieces.encode_documents(keyed, pieces.load_vocabulary(), id_col="row").select("row.*", "ids", "restored")
 
 
 STAGES = [
