@@ -24,18 +24,10 @@ from pitchline.sources.tables import stage_table
 
 BITMAP_BITS = 1024
 BAND_GROWTH = 1.3
-#: Words whose hashes a task remembers at most.
-REMEMBERED_WORDS = 400_000
-
-
-class WordHashes(dict):
-    """64-bit hash of each word seen."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+#: Bytes of a text whose words are hashed in one go.
+PIECE_BYTES = 1 << 20
+SPACES = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+BASE = 0x9E3779B97F4A7C15
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -45,18 +37,53 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def shingle_hashes(text: str | None, shingle_words: int, hashes: WordHashes) -> np.ndarray:
+CODES = mixed(np.arange(1, 257, dtype=np.uint64))
+
+
+@lru_cache(maxsize=64)
+def powers(base: int, count: int) -> np.ndarray:
+    values = np.full(count, base, np.uint64)
+    values[0] = 1
+    return np.multiply.accumulate(values)
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of a text's words, in order.
+
+    A word's hash is a polynomial in its bytes. Running sums over the text give
+    all of them at once: the difference between a word's end and start, shifted
+    back by the start.
+    """
+    data = np.frombuffer((text or "").encode().lower(), np.uint8)
+    edges = np.flatnonzero(np.diff(SPACES[data], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    hashes, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        first = starts[at]
+        stop = max(at + 1, int(np.searchsorted(ends, first + PIECE_BYTES, "right")))
+        size = int(ends[stop - 1] - first)
+        # Sizes are rounded up, so that few lists of powers serve all texts.
+        known = 1 << size.bit_length()
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(CODES[data[first : first + size]] * powers(BASE, known)[:size], out=sums[1:])
+        own = sums[ends[at:stop] - first] - sums[starts[at:stop] - first]
+        hashes[at:stop] = mixed(own * powers(pow(BASE, -1, 1 << 64), known)[starts[at:stop] - first])
+        at = stop
+    return hashes
+
+
+def shingle_hashes(text: str | None, shingle_words: int) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles; see ``similar_groups`` for what a word is."""
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    length = min(shingle_words, len(words))
-    count = len(words) - length + 1
+    each = word_hashes(text)
+    if not len(each):
+        return each
+    length = min(shingle_words, len(each))
+    count = len(each) - length + 1
     joined = np.full(count, length, np.uint64)
     for at in range(length):
-        joined = joined * np.uint64(0x9E3779B97F4A7C15) + each[at : at + count]
-    return np.unique(mixed(joined))
+        joined = joined * np.uint64(BASE) + each[at : at + count]
+    joined = np.sort(mixed(joined))
+    return joined[np.concatenate(([True], joined[1:] != joined[:-1]))]
 
 
 @lru_cache(maxsize=4096)
@@ -113,27 +140,25 @@ def summarised(text: Column, shingle_words: int) -> Column:
     """Struct of a text's set size, digest and bitmap."""
 
     @F.pandas_udf("struct<n_shingles:long,digest:binary,bits:array<long>>")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for texts in batches:
-            sets = [shingle_hashes(text, shingle_words, hashes) for text in texts]
-            yield pd.DataFrame(
-                {
-                    "n_shingles": np.array([len(s) for s in sets], np.int64),
-                    "digest": pd.Series([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], dtype=object),
-                    "bits": pd.Series([bitmap(s) for s in sets], dtype=object),
-                }
-            )
+    def of(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingle_hashes(text, shingle_words) for text in texts]
+        return pd.DataFrame(
+            {
+                "n_shingles": np.array([len(s) for s in sets], np.int64),
+                "digest": pd.Series([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], dtype=object),
+                "bits": pd.Series([bitmap(s) for s in sets], dtype=object),
+            }
+        )
 
     return of(text)
 
 
 def tiles(text: Column, shingle_words: int, percent: int) -> Column:
+    """Keys of the tiles in which a text's shingle set takes part."""
+
     @F.pandas_udf("array<long>")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = WordHashes()
-        for texts in batches:
-            yield pd.Series([tile_keys(shingle_hashes(text, shingle_words, hashes), percent) for text in texts], dtype=object)
+    def of(texts: pd.Series) -> pd.Series:
+        return pd.Series([tile_keys(shingle_hashes(text, shingle_words), percent) for text in texts], dtype=object)
 
     return of(text)
 
@@ -153,9 +178,8 @@ def alike(left: Column, right: Column, shingle_words: int, percent: int) -> Colu
 
     @F.pandas_udf("boolean")
     def of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        hashes = WordHashes()
         # One text is often compared with many others in a row.
-        set_of = lru_cache(maxsize=64)(lambda text: shingle_hashes(text, shingle_words, hashes))
+        set_of = lru_cache(maxsize=64)(lambda text: shingle_hashes(text, shingle_words))
         for lefts, rights in batches:
             found = []
             for one, other in zip(map(set_of, lefts), map(set_of, rights)):

@@ -66,6 +66,15 @@ def test_word_set_groups_equal_brute_force(spark, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == groups_of(texts, percent)
 
 
+def test_word_hashes_depend_on_the_word_alone(monkeypatch):
+    monkeypatch.setattr(word_set_join, "PIECE_BYTES", 40)
+    text = "One\u00a0two ONE\u00A0TWO  \t é x" + " y" * 100 + " " + "z" * 90 + " x\n"
+    words = text.encode().lower().split()
+    hashes = word_set_join.word_hashes(text).tolist()
+    assert len(hashes) == len(words) and len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+    assert len(word_set_join.word_hashes(" \n")) == len(word_set_join.word_hashes(None)) == 0
+
+
 def test_word_set_groups_of_repeated_and_missing_rows(spark):
     docs = table(spark, ["a b c d e f", "A b c d e f", None])
     nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
