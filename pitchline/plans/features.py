@@ -225,17 +225,16 @@ SIDE_VALUES = ["elo_name", *FORM_COLUMNS, "fifa_points", "ranking", "elo", "chan
 
 def feature_side_table(
     base: DataFrame, ranking_history: DataFrame, elo_history: DataFrame, aliases: DataFrame,
-    n: int = 3, since: dt.date | None = FEATURE_START, leak_free: bool = False,
+    n: int = 3, since: dt.date | None = FEATURE_START, leak_free: bool = False, days: DataFrame | None = None,
 ) -> DataFrame:
-    """All per-side values for each (team, date) with a match since ``since``.
+    """All per-side values for each (team, date) in ``days``, by default those with a match since ``since``.
 
     Ratings come from the row nearest in time, which may be after the match;
     with ``leak_free`` they come from the latest row strictly before the
     match day, so no rating can carry the match's own result.
     """
     asof = {"direction": "backward", "allow_exact": False} if leak_free else {}
-    m = from_date(base, since)
-    days = team_days(m)
+    days = team_days(from_date(base, since)) if days is None else days
     names = team_name_map(days, aliases)
     form = form_side_table(base, n)
     ratings, _ = elo_ratings(elo_history)
@@ -294,6 +293,17 @@ def build_feature_table(
     )
 
 
+def last_appearances(base: DataFrame, aliases: DataFrame, since: dt.date | None = FEATURE_START) -> DataFrame:
+    """``(team, own_name, date, last_match_id)``: each team's last match under its name after both alias maps, and its own name there."""
+    sides = F.posexplode(F.array("home_team", "away_team")).alias("side", "own_name")
+    seen = from_date(base, since).select("match_id", "date", sides)
+    # Each name's last match first, so that only one row per name is renamed.
+    latest = lambda rows, key: rows.groupBy(key).agg(F.max(F.struct("date", "match_id", "side", "own_name")).alias("last"))
+    own = latest(seen.withColumn("name", F.col("own_name")), "name").select("last.*")
+    names = team_name_map(own.select(F.col("own_name").alias("team")), aliases).select(F.col("team").alias("own_name"), F.col("elo_name").alias("team"))
+    return latest(own.join(names, "own_name"), "team").select("team", "last.own_name", "last.date", F.col("last.match_id").alias("last_match_id"))
+
+
 SNAPSHOT_VALUES = ["elo", "avg_goals_for", "avg_goals_against", "avg_points", "ranking", "fifa_points", "change"]
 
 

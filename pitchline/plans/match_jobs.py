@@ -189,8 +189,8 @@ FROM ({CLEAN_CURRENT})
 
 def team_form_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each side's form over its previous three matches, and the differences, since 1993."""
-    base = stage_table(fe.base_match_results(Tables(spark, base_dir).match_results), "current_matches")
-    return fe.team_form_features(base)
+    matches = fe.base_match_results(Tables(spark, base_dir).match_results, ["match_id", *tl.TIMELINE_INPUT])
+    return fe.team_form_features(stage_table(matches, "current_matches"))
 
 
 TEAM_FORM_FEATURES_SQL = f"""
@@ -285,7 +285,7 @@ FROM mine JOIN t o ON o.match_id = mine.match_id AND o.side <> mine.side
 
 def tournament_matches(spark: SparkSession, base_dir: str, tournament: str = DEFAULT_TOURNAMENT) -> DataFrame:
     """All current matches of one tournament, names without whitespace."""
-    base = fe.base_match_results(Tables(spark, base_dir).match_results)
+    base = fe.base_match_results(Tables(spark, base_dir).match_results, ["match_id", "tournament", *tl.TIMELINE_INPUT])
     return base.filter(F.col("tournament") == strip_whitespace(F.lit(tournament))).select(
         "match_id", "date", "home_team", "away_team", "home_score", "away_score"
     )

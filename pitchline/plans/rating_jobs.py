@@ -288,11 +288,14 @@ FROM nu LEFT JOIN b ON b.team = nu.team
 
 # ---------------------------------------------------------------- feature steps
 
+#: What a lookup by team and day reads of a match.
+TEAM_DAYS = ["match_id", "date", "home_team", "away_team"]
+
 
 def ranking_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Third feature step: each side's nearest ranking after the ranking alias map."""
     t = Tables(spark, base_dir)
-    return fe.ranking_features(fe.base_match_results(t.match_results), t.ranking_history, t.team_aliases)
+    return fe.ranking_features(fe.base_match_results(t.match_results, TEAM_DAYS), t.ranking_history, t.team_aliases)
 
 
 RANKING_FEATURES_SQL = f"""
@@ -316,7 +319,7 @@ WHERE m2.date >= DATE '1993-01-01'
 def elo_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fourth feature step: each side's nearest rating after both alias maps."""
     t = Tables(spark, base_dir)
-    return fe.elo_features(fe.base_match_results(t.match_results), t.elo_history, t.team_aliases)
+    return fe.elo_features(fe.base_match_results(t.match_results, TEAM_DAYS), t.elo_history, t.team_aliases)
 
 
 ELO_FEATURES_SQL = f"""
@@ -414,7 +417,7 @@ ft AS (
 def recent_form_and_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each match since 1993: each side's recent form and nearest ranking in one row."""
     t = Tables(spark, base_dir)
-    base = stage_table(fe.base_match_results(t.match_results), "current_matches")
+    base = stage_table(fe.base_match_results(t.match_results, ["match_id", *TIMELINE_INPUT, "result"]), "current_matches")
     m = fe.from_date(base, fe.FEATURE_START)
     days = fe.team_days(m)
     names = team_name_map(days, t.team_aliases)
@@ -450,8 +453,13 @@ FROM ft JOIN m2 ON m2.match_id = ft.match_id
 
 
 def latest_team_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each team's own-side values from its last feature row."""
-    return fe.latest_team_snapshot(features_from(spark, base_dir))
+    """Each team's own-side values from its last match: only those days are looked up in the rating sources."""
+    t = Tables(spark, base_dir)
+    matches = stage_table(fe.base_match_results(t.match_results, ["match_id", *TIMELINE_INPUT]), "current_matches")
+    last = stage_table(fe.last_appearances(matches, t.team_aliases), "last_matches")
+    side = fe.feature_side_table(matches, t.ranking_history, t.elo_history, t.team_aliases, days=last.select(F.col("own_name").alias("team"), "date").distinct())
+    values = side.select(F.col("team").alias("own_name"), "date", *fe.SNAPSHOT_VALUES)
+    return last.join(values, ["own_name", "date"], "left").select("team", "last_match_id", F.col("date").alias("last_date"), *fe.SNAPSHOT_VALUES)
 
 
 SNAPSHOT_CTES = f"""
@@ -556,7 +564,7 @@ def upset_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     points; a draw is not an upset.
     """
     t = Tables(spark, base_dir)
-    base = stage_table(fe.base_match_results(t.match_results), "current_matches")
+    base = stage_table(fe.base_match_results(t.match_results, [*TEAM_DAYS, "tournament", "result"]), "current_matches")
     m = fe.from_date(base, fe.FEATURE_START).filter(F.col("result").isNotNull())
     days = fe.team_days(m)
     names = team_name_map(days, t.team_aliases)
