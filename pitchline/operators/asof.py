@@ -6,10 +6,13 @@ rating of its team. The design here resolves distinct (key, time) pairs only:
 1. The left side is reduced to its distinct (key, time) pairs. Many matches
    of one team on one day collapse to one pair, so the work per key is
    bounded by the number of days, not by the number of matches.
-2. Those pairs are unioned with the right rows, and two running
-   ``last(..., ignorenulls)`` windows per key find the latest right row at
-   or before, and the earliest at or after, each left time.
-3. The resolved pairs are joined back to the full left side on (key, time),
+2. Time is cut into buckets. Each bucket also gets the last right row before
+   it and the first after it, so that no bucket needs to see another.
+3. Those pairs are unioned with the right rows, and two running
+   ``last(..., ignorenulls)`` windows per key and bucket find the latest right
+   row at or before, and the earliest at or after, each left time. A key with
+   a large share of all rows is spread over many tasks.
+4. The resolved pairs are joined back to the full left side on (key, time),
    an ordinary equi-join that adaptive execution can split when skewed.
 
 The right row's time and values travel as one struct, so a NULL value is
@@ -25,12 +28,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 DIRECTIONS = ("nearest", "backward", "forward")
+DAY_MICROS = 86_400_000_000
 
 
 def _as_number(col: Column, is_date: bool) -> Column:
     return F.unix_date(col) if is_date else F.unix_micros(col.cast("timestamp"))
 
 
+def _with_edges(rows: DataFrame, span: DataFrame, direction: str) -> DataFrame:
+    """``rows`` (_k, _t, _r, _b), each also copied to the buckets for which it is the nearest outside row.
+
+    Only one row per key and bucket that holds any meets in the window below.
+    """
+    edges = rows.groupBy("_k", "_b").agg(
+        F.min_by(F.struct("_t", "_r"), "_t").alias("_first"), F.max_by(F.struct("_t", "_r"), "_t").alias("_last")
+    )
+    near = Window.partitionBy("_k").orderBy("_b")
+    edges = edges.withColumns({"_before": F.lag("_b").over(near), "_after": F.lead("_b").over(near)}).join(F.broadcast(span))
+    out = rows
+    if direction != "forward":
+        until = F.coalesce("_after", "_high")
+        later = edges.where(F.col("_b") < until).select("_k", "_last.*", F.explode(F.sequence(F.col("_b") + 1, until)).alias("_b"))
+        out = out.unionByName(later)
+    if direction != "backward":
+        since = F.coalesce("_before", "_low")
+        earlier = edges.where(F.col("_b") > since).select("_k", "_first.*", F.explode(F.sequence(since, F.col("_b") - 1)).alias("_b"))
+        out = out.unionByName(earlier)
+    return out
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -42,6 +68,7 @@ def asof_join(
     direction: str = "nearest",
     allow_exact: bool = True,
     right_time_alias: str | None = None,
+    bucket_days: int = 1461,
 ) -> DataFrame:
     """Left join of ``right`` onto ``left`` by key and nearest time.
 
@@ -50,7 +77,8 @@ def asof_join(
     right rows at exactly the left time (for leak-free features use
     ``direction='backward', allow_exact=False``). Left rows with a NULL key or
     time, or no candidate, get NULLs. Adds ``right_time_alias`` (default the
-    right time column's name) and the value columns.
+    right time column's name) and the value columns. ``bucket_days`` sets how
+    much of one key's history a task sees; it never changes the result.
     """
     if direction not in DIRECTIONS:
         raise ValueError(f"direction must be one of {DIRECTIONS}")
@@ -66,19 +94,25 @@ def asof_join(
     rows = right.where(F.col(right_key).isNotNull() & F.col(right_time).isNotNull()).select(
         F.col(right_key).alias("_k"), F.col(right_time).alias("_t"), payload.alias("_r")
     )
+    bucket = F.floor(_as_number(F.col("_t"), is_date) / F.lit(bucket_days if is_date else bucket_days * DAY_MICROS))
+    rows = rows.withColumn("_b", bucket)
+    # One row. Left times outside the right rows' range go to its first or last bucket.
+    span = rows.agg(F.min("_b").alias("_low"), F.max("_b").alias("_high"))
+    keys = keys.join(F.broadcast(span)).withColumn("_b", F.greatest(F.least(bucket, "_high"), "_low"))
+    rows = _with_edges(rows, span, direction)
     # Ordering tag within one time: right rows first includes exact matches.
     right_tag, left_tag = (0, 1) if allow_exact else (1, 0)
-    union = keys.select("_k", "_t", F.lit(None).cast(rows.schema["_r"].dataType).alias("_r"), F.lit(left_tag).alias("_tag"))
+    union = keys.select("_k", "_b", "_t", F.lit(None).cast(rows.schema["_r"].dataType).alias("_r"), F.lit(left_tag).alias("_tag"))
     union = union.unionByName(rows.withColumn("_tag", F.lit(right_tag)))
 
     resolved_cols = []
     if direction in ("nearest", "backward"):
-        w_back = Window.partitionBy("_k").orderBy(F.col("_t").asc(), F.col("_tag").asc())
+        w_back = Window.partitionBy("_k", "_b").orderBy(F.col("_t").asc(), F.col("_tag").asc())
         w_back = w_back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         union = union.withColumn("_prev", F.last("_r", ignorenulls=True).over(w_back))
         resolved_cols.append("_prev")
     if direction in ("nearest", "forward"):
-        w_fwd = Window.partitionBy("_k").orderBy(F.col("_t").desc(), F.col("_tag").asc())
+        w_fwd = Window.partitionBy("_k", "_b").orderBy(F.col("_t").desc(), F.col("_tag").asc())
         w_fwd = w_fwd.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         union = union.withColumn("_next", F.last("_r", ignorenulls=True).over(w_fwd))
         resolved_cols.append("_next")

@@ -139,6 +139,24 @@ def test_asof_join_directions(spark):
     assert run(direction="forward") == [100.0, 200.0, 200.0, 200.0, None, None, None, 200.0]
 
 
+@pytest.mark.parametrize("direction", ["nearest", "backward", "forward"])
+def test_asof_join_of_a_dominant_team_in_short_buckets(spark, direction):
+    """Rows of one team over many buckets, some without ratings, against a search of all its ratings."""
+    start = dt.date(1990, 1, 1)
+    days = [("A", start + dt.timedelta(days=37 * i)) for i in range(200)] + [("B", start), ("C", start)]
+    rated = [("A", start + dt.timedelta(days=1000 + i * i)) for i in range(60)] + [("B", start + dt.timedelta(days=9000))]
+    right = spark.createDataFrame([(*row, i) for i, row in enumerate(rated)], "team string, rd date, v int")
+    left = spark.createDataFrame(days, "team string, d date")
+
+    def best(team, day):
+        gaps = [((day - d).days, i) for i, (t, d) in enumerate(rated) if t == team]
+        gaps = [(gap, i) for gap, i in gaps if direction == "nearest" or (gap >= 0 if direction == "backward" else gap <= 0)]
+        return min(gaps, key=lambda g: (abs(g[0]), -g[0]))[1] if gaps else None
+
+    out = asof_join(left, right, "team", "d", "team", "rd", ["v"], direction, bucket_days=90)
+    assert {(r.team, r.d): r.v for r in out.collect()} == {row: best(*row) for row in days}
+
+
 def test_class_weights_example(spark):
     df = spark.createDataFrame([(1,), (1,), (1,), (0,), (2,), (2,)], "result int")
     got = {r.result: r.weight for r in class_weights(df).collect()}
