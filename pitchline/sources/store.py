@@ -5,7 +5,7 @@ Parquet has no MERGE. A ``VersionedTable`` therefore writes each new state
 to ``<root>/v=<number>`` and reads the highest version whose write finished
 (the folder holds Spark's ``_SUCCESS`` marker). A failed write leaves no
 marker, so readers never see half a version, and rewriting the same version
-number replaces it, which makes a retried micro-batch idempotent.
+number replaces it, which makes a retried write idempotent.
 
 Paths go through Hadoop's FileSystem API so the same code works on local
 disk, HDFS or an object store.
@@ -87,87 +87,3 @@ class VersionedTable:
         cols = [f.name for f in self.schema.fields]
         merged = latest_per_key(base.select(*cols).unionByName(updates.select(*cols)), keys, order)
         return self.write(merged, version)
-
-    def replace_keys(
-        self, changed: DataFrame, keys: Sequence[str], version: int | None = None, keys_from: DataFrame | None = None
-    ) -> DataFrame:
-        """Replace the rows of some keys by ``changed``; other keys stay.
-
-        The replaced keys are those in ``keys_from`` (default: the keys in
-        ``changed``), so a key with no new row is removed.
-        """
-        if version is None:
-            version = self.next_version()
-        base = self.read(before=version)
-        cols = [f.name for f in self.schema.fields]
-        drop = (keys_from if keys_from is not None else changed).select(*keys).distinct()
-        kept = base.join(drop, list(keys), "left_anti")
-        return self.write(kept.select(*cols).unionByName(changed.select(*cols)), version)
-
-
-class KeyedLogTable:
-    """Current rows per key, kept as a compacted base plus appended change sets.
-
-    Each write appends only its own rows as the change set of one epoch
-    (``<root>/changes/epoch=<n>``), so a streaming micro-batch costs as much
-    as the batch, not as the table. Every ``compact_every`` change sets are
-    folded into a new base version. Reading resolves, per key, the row
-    greatest in ``order`` over the base and the newer change sets; the
-    result does not depend on how rows were split into epochs, and
-    rewriting an epoch with the same rows changes nothing.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str],
-        order: Sequence[str | Column], compact_every: int = 8,
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.keys = list(keys)
-        self.order = list(order)
-        self.compact_every = compact_every
-        self.base = VersionedTable(spark, f"{self.root}/base", schema)
-        self.changes = VersionedTable(spark, f"{self.root}/changes", schema)
-
-    def _cols(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
-
-    def read(self, upto: int | None = None, base_below: int | None = None) -> DataFrame:
-        """Current rows over the base and the change sets up to epoch ``upto``.
-
-        The base already holds one row per key, so only the keys named in
-        the change sets are merged: base rows of other keys pass through
-        untouched, without a shuffle of the whole base. ``base_below``
-        ignores base versions at or after it, so a compaction that is run
-        again never reads the version it is rewriting.
-        """
-        bases = [
-            v for v in self.base.committed_versions()
-            if (upto is None or v <= upto) and (base_below is None or v < base_below)
-        ]
-        last_base = bases[-1] if bases else -1
-        epochs = [v for v in self.changes.committed_versions() if v > last_base and (upto is None or v <= upto)]
-        cols = self._cols()
-        base = self.spark.read.schema(self.schema).parquet(self.base.path(last_base)).select(*cols) if bases else None
-        if not epochs:
-            return base if base is not None else self.spark.createDataFrame([], self.schema)
-        changes = self.spark.read.schema(self.schema).parquet(*[self.changes.path(v) for v in epochs]).select(*cols)
-        changed = latest_per_key(changes, self.keys, self.order)
-        if base is None:
-            return changed
-        changed_keys = changed.select(*self.keys)
-        untouched = base.join(changed_keys, self.keys, "left_anti")
-        earlier = base.join(changed_keys, self.keys, "left_semi")
-        merged = latest_per_key(earlier.unionByName(changed), self.keys, self.order)
-        return untouched.unionByName(merged)
-
-    def append(self, updates: DataFrame, epoch: int) -> None:
-        """Record one epoch's rows (reduced to one per key) and compact when due."""
-        reduced = latest_per_key(updates.select(*self._cols()), self.keys, self.order)
-        reduced.write.mode("overwrite").parquet(self.changes.path(epoch))
-        bases = [v for v in self.base.committed_versions() if v < epoch]
-        last_base = bases[-1] if bases else -1
-        pending = [v for v in self.changes.committed_versions() if last_base < v <= epoch]
-        if len(pending) >= self.compact_every:
-            self.base.write(self.read(upto=epoch, base_below=epoch), epoch)

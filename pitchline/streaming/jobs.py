@@ -1,64 +1,47 @@
 """Structured Streaming jobs that keep current tables up to date.
 
 Each job reads delivery files from a folder as a file stream with a declared
-schema and applies every micro-batch with ``foreachBatch``:
-
-- results: valid rows are merged into a table with one current row per
-  match (greatest loaded_at wins); invalid rows go to a quarantine.
-- team form: the current rows are merged the same way, then the form of
-  every team the batch touches is recomputed from them.
-- latest rating: per team, the newest rating row and a running row count.
-
-Progress lives in the stream's checkpoint folder and the tables are
-``VersionedTable``s written at the batch's epoch number. A batch that is
-replayed after a crash rewrites the same version from the same earlier
-version, so a stop and restart never loses or double counts a delivery.
-Merges are order-free, so late deliveries count however late they come.
+schema. Spark's file sink appends every row to the job's state folder exactly
+once, under the reason for which it is quarantined, if any; the stream's
+checkpoint beside it holds the progress. A stop and restart therefore never
+loses or double counts a delivery, and a batch costs as much as its own rows.
+
+Current results, form and latest ratings are aggregates over all rows kept so
+far. They don't depend on the order of arrival, so late rows count however
+late they come.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from pitchline.functions.dates import parse_mixed_date
 from pitchline.functions.outcomes import match_result, result_points
 from pitchline.functions.text import strip_whitespace
-from pitchline.sources.ingest import parse_elo, split_results
+from pitchline.operators.current import current_matches, invalid_reason, latest_per_key
 from pitchline.sources.schemas import ELO_HISTORY, MATCH_RESULTS
-from pitchline.sources.store import KeyedLogTable, VersionedTable
+from pitchline.sources.store import VersionedTable
 
-FORM_SCHEMA = StructType([
-    StructField("team", StringType()),
-    StructField("matches", IntegerType()),
-    StructField("avg_goals_for", DoubleType()),
-    StructField("avg_goals_against", DoubleType()),
-    StructField("avg_points", DoubleType()),
-    StructField("last_date", DateType()),
-])
-
-LATEST_ELO_SCHEMA = StructType([
-    StructField("team", StringType()),
-    StructField("rating_date", DateType()),
-    StructField("rating", DoubleType()),
-    StructField("change", DoubleType()),
-    StructField("ratings", LongType()),
-])
-
-
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process every file present now, in micro-batches, then stop."""
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    q.trigger(availableNow=True).start().awaitTermination()
 
+def _received(
+    spark: SparkSession, source: str, state_dir: str, schema: StructType, reason: Column, max_files: int | None
+) -> DataFrame:
+    """Add the files that are new under ``source`` to the kept rows, then return all of these.
 
-def _source(spark: SparkSession, path: str, schema: StructType, max_files: int | None) -> DataFrame:
+    ``reason`` says why a row is quarantined; NULL accepts it.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    rows = os.path.join(state_dir, "rows")
+    sink = reader.parquet(source).withColumn("reason", reason).writeStream.format("parquet").partitionBy("reason")
+    sink = sink.option("path", rows).option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+    sink.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(StructType([*schema.fields]).add("reason", "string")).parquet(rows)
 
 
 def upsert_results(
@@ -66,27 +49,21 @@ def upsert_results(
 ) -> DataFrame:
     """Apply every delivery under ``source`` to the current-results table under ``state_dir``.
 
-    Returns the table after the last batch.
+    The table holds one row per match: its valid row with the greatest
+    ``loaded_at``. It is written once per run, after the last batch, and returned.
     """
-    table = KeyedLogTable(spark, os.path.join(state_dir, "current_results"), MATCH_RESULTS, ["match_id"], ["loaded_at"])
-    quarantine = os.path.join(state_dir, "quarantine")
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        valid, bad = split_results(batch)
-        bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"epoch={epoch:012d}"))
-        table.append(valid, epoch)
+    rows = _received(spark, source, state_dir, MATCH_RESULTS, invalid_reason(), max_files)
+    current = latest_per_key(rows.where(F.col("reason").isNull()).drop("reason"), ["match_id"], ["loaded_at"])
+    table = VersionedTable(spark, os.path.join(state_dir, "current_results"), MATCH_RESULTS)
+    return table.write(current, table.next_version())
 
-    _run(_source(spark, source, MATCH_RESULTS, max_files), apply, os.path.join(state_dir, "checkpoint"))
-    return table.read()
 
-
-def team_form_table(current: DataFrame, n: int = 3, teams: DataFrame | None = None) -> DataFrame:
-    """Form over the last ``n`` played matches of every team (or of ``teams``), from current rows.
+def team_form_table(current: DataFrame, n: int = 3) -> DataFrame:
+    """Form over the last ``n`` played matches of every team, from current rows.
 
     The rank filter over a per-team window lets Spark keep only the top
     ``n`` rows per team on each map task before the shuffle by team, so a
-    team with a very long history never sends it all to one task. The team
-    filter is a size-checked lookup join, which keeps that shuffle the first.
+    team with a very long history never sends it all to one task.
     """
     played = current.filter(
         F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
@@ -99,8 +76,6 @@ def team_form_table(current: DataFrame, n: int = 3, teams: DataFrame | None = No
         F.struct(F.lit(1).alias("side"), strip_whitespace("away_team").alias("team"),
                  F.col("away_score").alias("gf"), F.col("home_score").alias("ga")),
     ))).withColumn("pts", result_points("result", "side"))
-    if teams is not None:
-        sides = sides.join(teams.select("team").distinct(), ["team"], "left_semi")
     w = Window.partitionBy("team").orderBy(F.desc("date"), F.desc("match_id"), F.desc("side"))
     last = sides.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
     return last.groupBy("team").agg(
@@ -113,53 +88,19 @@ def team_form_table(current: DataFrame, n: int = 3, teams: DataFrame | None = No
 
 
 def team_form(spark: SparkSession, source: str, state_dir: str, n: int = 3, max_files: int | None = None) -> DataFrame:
-    """Keep each team's form over its last ``n`` played matches as result rows stream in.
-
-    Each batch appends its rows to the current-rows log, then recomputes the
-    form of the teams it touches: the teams of its rows and of the rows they
-    replace. Only those teams' rows in the per-team form table change.
-    """
-    current = KeyedLogTable(spark, os.path.join(state_dir, "current_rows"), MATCH_RESULTS, ["match_id"], ["loaded_at"])
-    form = VersionedTable(spark, os.path.join(state_dir, "team_form"), FORM_SCHEMA)
-
-    def names(df: DataFrame) -> DataFrame:
-        return df.select(F.explode(F.array(strip_whitespace("home_team"), strip_whitespace("away_team"))).alias("team"))
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        ids = batch.select("match_id").distinct()
-        replaced = current.read(upto=epoch - 1).join(ids, ["match_id"], "left_semi")
-        touched = names(batch).unionByName(names(replaced)).where(F.col("team").isNotNull()).distinct()
-        current.append(batch, epoch)
-        fresh = team_form_table(current.read(upto=epoch), n, touched)
-        form.replace_keys(fresh, ["team"], version=epoch, keys_from=touched)
-
-    _run(_source(spark, source, MATCH_RESULTS, max_files), apply, os.path.join(state_dir, "checkpoint"))
-    return form.read()
+    """Each team's form over its last ``n`` played matches, after every delivery under ``source``."""
+    rows = _received(spark, source, state_dir, MATCH_RESULTS, F.lit(None).cast("string"), max_files)
+    return team_form_table(current_matches(rows, ["date", "home_team", "away_team", "home_score", "away_score"]), n)
 
 
 def latest_elo(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None) -> DataFrame:
-    """Keep each team's newest rating, and its count of usable rating rows, as rows stream in."""
-    table = VersionedTable(spark, os.path.join(state_dir, "latest_elo"), LATEST_ELO_SCHEMA)
-    quarantine = os.path.join(state_dir, "quarantine")
-    order = F.struct(
-        F.col("rating_date"), F.col("rating"), F.col("change").isNotNull().alias("_c"), F.col("change")
+    """Each team's newest rating and its count of usable rating rows, after every delivery under ``source``."""
+    day = parse_mixed_date("date")
+    rows = _received(spark, source, state_dir, ELO_HISTORY, F.when(day.isNull(), "unparseable date"), max_files)
+    usable = rows.where(F.col("reason").isNull() & F.col("rating").isNotNull())
+    usable = usable.select(strip_whitespace("team").alias("team"), day.alias("rating_date"), "rating", "change")
+    newest = F.struct("rating_date", "rating", F.col("change").isNotNull(), "change")
+    best = usable.groupBy("team").agg(
+        F.max_by(F.struct("rating_date", "rating", "change"), newest).alias("best"), F.count("*").alias("ratings")
     )
-    value = F.struct("rating_date", "rating", "change")
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        parsed = parse_elo(batch)
-        parsed.filter(~F.col("parsed")).drop("parsed").write.mode("overwrite").parquet(
-            os.path.join(quarantine, f"epoch={epoch:012d}")
-        )
-        rows = parsed.filter(F.col("parsed") & F.col("rating").isNotNull()).select(
-            strip_whitespace("team").alias("team"), F.col("elo_date").alias("rating_date"), "rating", "change",
-            F.lit(1).cast("long").alias("ratings"),
-        )
-        base = table.read(before=epoch)
-        both = base.unionByName(rows)
-        merged = both.groupBy("team").agg(F.max_by(value, order).alias("_v"), F.sum("ratings").alias("ratings"))
-        merged = merged.select("team", "_v.rating_date", "_v.rating", "_v.change", "ratings")
-        table.write(merged, epoch)
-
-    _run(_source(spark, source, ELO_HISTORY, max_files), apply, os.path.join(state_dir, "checkpoint"))
-    return table.read()
+    return best.select("team", "best.*", "ratings")

@@ -6,8 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from conftest import rows_of_spark
 from pitchline.operators.current import latest_per_key
 from pitchline.sources.ingest import split_results
@@ -61,8 +59,8 @@ def test_results_upsert_survives_restart(spark):
     assert rows_of_spark(again) == rows_of_spark(expected)
     scores = {r.match_id: (r.home_score, r.away_score) for r in got.collect()}
     assert scores == {1: (3, 1), 2: (1, 1), 3: (2, 2)}
-    quarantined = spark.read.parquet(os.path.join(root, "state", "quarantine")).count()
-    assert quarantined == 2
+    quarantined = spark.read.parquet(os.path.join(root, "state", "rows")).where("reason IS NOT NULL")
+    assert {(r.match_id, r.reason) for r in quarantined.collect()} == {(4, "negative score"), (5, "same team on both sides")}
 
 
 def test_team_form_counts_late_and_corrected_rows(spark):
@@ -94,20 +92,22 @@ def test_latest_elo_skips_unparseable_dates(spark):
     got = {r.team: r for r in jobs.latest_elo(spark, os.path.join(landing, "*"), os.path.join(root, "state")).collect()}
     assert got["A"].rating_date == dt.date(2001, 1, 6) and got["A"].rating == 1495.0 and got["A"].ratings == 3
     assert got["B"].rating == 1400.0 and got["B"].ratings == 1
-    assert spark.read.parquet(os.path.join(root, "state", "quarantine")).filter(F.col("team") == "A").count() == 2
+    assert spark.read.parquet(os.path.join(root, "state", "rows")).filter("team = 'A' AND reason = 'unparseable date'").count() == 2
 
 
-def test_keyed_log_compaction_and_replay(spark):
-    from pitchline.sources.store import KeyedLogTable
+def test_no_deliveries_give_an_empty_table(spark):
+    root = tempfile.mkdtemp(prefix="pitchline-stream-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    for name, job in (("a", jobs.upsert_results), ("b", jobs.team_form), ("c", jobs.latest_elo)):
+        assert job(spark, landing, os.path.join(root, name)).count() == 0
 
-    root = tempfile.mkdtemp(prefix="pitchline-log-")
-    table = KeyedLogTable(spark, root, MATCH_RESULTS, ["match_id"], ["loaded_at"], compact_every=2)
+
+def test_every_split_into_batches_gives_the_same_table(spark):
+    root = tempfile.mkdtemp(prefix="pitchline-stream-")
     rows = WAVE_1 + WAVE_2
-    for epoch, row in enumerate(rows):
-        table.append(_results(spark, [row]), epoch)
-    # Replaying epochs, as a restarted stream may, changes nothing.
-    table.append(_results(spark, [rows[3]]), 3)
-    table.append(_results(spark, [rows[-1]]), len(rows) - 1)
-    expected = latest_per_key(_results(spark, rows), ["match_id"], ["loaded_at"])
-    assert rows_of_spark(table.read()) == rows_of_spark(expected)
-    assert table.base.committed_versions()
+    for at, row in enumerate(reversed(rows)):
+        _write(spark, [row], os.path.join(root, "landing", f"d{at}"))
+    got = jobs.upsert_results(spark, os.path.join(root, "landing", "*"), os.path.join(root, "state"), max_files=2)
+    valid, _ = split_results(_results(spark, rows))
+    assert rows_of_spark(got) == rows_of_spark(latest_per_key(valid, ["match_id"], ["loaded_at"]))
