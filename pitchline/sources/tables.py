@@ -40,12 +40,13 @@ CSV_FORMAT = {
 }
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType, strict: bool = True) -> DataFrame:
     """Read a headed CSV and cast each declared column by name.
 
     Integers that some writers print as ``2.0`` are read through double.
     Columns absent from the file come back as NULL, as do fields with nothing
-    in them; two quotes are empty text.
+    in them; two quotes are empty text. Text that doesn't fit its column's type
+    fails the job with the column and the text, or is NULL if not ``strict``.
     """
     raw = trim_column_names(spark.read.options(**CSV_FORMAT, nullValue="\0").csv(path))
     present = set(raw.columns)
@@ -58,6 +59,9 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
         value = c.try_cast(field.dataType)
         if field.dataType.typeName() in ("integer", "long"):
             value = F.coalesce(value, c.try_cast("double").try_cast(field.dataType))
+        if strict and field.dataType.typeName() != "string":
+            misfit = F.raise_error(F.format_string(f"{field.name} is no {field.dataType.simpleString()}: %s", c))
+            value = F.when(value.isNull() & (F.trim(c) != ""), misfit.cast(field.dataType)).otherwise(value)
         cols.append(value.alias(field.name))
     return raw.select(*cols)
 
