@@ -21,6 +21,13 @@ from pitchline.llm.vector_blocks import best_hits, search_blocks, top_of, usable
 
 #: Products of doubles are exact whole numbers below this.
 EXACT = 2.0**53
+#: Highest score that a column of whole numbers can hold.
+LONG = 2**63 - 1
+
+
+def whole(values: np.ndarray) -> np.ndarray:
+    """The same whole numbers as integers of any size."""
+    return np.frompyfunc(int, 1, 1)(values)
 
 
 def quantised(vector: Column, scale: int) -> Column:
@@ -58,6 +65,7 @@ class BallTree:
                 half = len(rows) // 2
                 waiting += [(rows[order[:half]], number), (rows[order[half:]], number)]
         self.centres, self.radii = np.array(centres), np.array(radii)
+        self.length = np.linalg.norm(self.points, axis=1).max()
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """Highest inner product that a vector of each ball can have with each query, rounded up."""
@@ -66,9 +74,13 @@ class BallTree:
         return middle + reach + (np.abs(middle) + reach) * 1e-9 + 1e-6
 
 
-def branch_and_bound(tree: BallTree, ids: np.ndarray, query: np.ndarray, own_id: int, bounds: list[float], least: float, k: int):
-    """``(ids, scores)`` of up to ``k`` best vectors that score at least ``least``, the query's own id left out."""
-    best_ids, best = np.empty(0, np.int64), np.empty(0)
+def branch_and_bound(tree: BallTree, ids: np.ndarray, query: np.ndarray, own_id: int, bounds: list[float], least: int, k: int):
+    """``(ids, scores)`` of up to ``k`` best vectors that score at least ``least``, the query's own id left out.
+
+    Products of long vectors, which doubles would round, are taken over integers of any size.
+    """
+    best_ids, best = np.empty(0, np.int64), np.empty(0, np.int64)
+    rounded = tree.length * np.linalg.norm(query) >= EXACT
     waiting = [(-bounds[0], 0)]
     while waiting and -waiting[0][0] >= least:
         _, ball = heapq.heappop(waiting)
@@ -77,10 +89,13 @@ def branch_and_bound(tree: BallTree, ids: np.ndarray, query: np.ndarray, own_id:
                 heapq.heappush(waiting, (-bounds[child], child))
             continue
         rows = tree.rows[ball]
-        scores = tree.points[rows] @ query
+        if rounded:
+            scores = np.clip(whole(tree.points[rows]) @ whole(query), -LONG, LONG).astype(np.int64)
+        else:
+            scores = tree.points[rows] @ query
         keep = np.flatnonzero((scores >= least) & (ids[rows] != own_id))
         if len(keep):
-            found_ids, found = np.concatenate((best_ids, ids[rows[keep]])), np.concatenate((best, scores[keep]))
+            found_ids, found = np.concatenate((best_ids, ids[rows[keep]])), np.concatenate((best, scores[keep].astype(np.int64)))
             top = top_of(found, found_ids, k)
             best_ids, best = found_ids[top], found[top]
             if len(best) == k:
@@ -101,8 +116,8 @@ def top_inner_products(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` highest inner products with all other rows.
 
-    Components are quantised first, so scores are whole numbers (up to 2**53)
-    and ties go to the smaller id. Rows whose vector is null or empty or holds
+    Components are quantised first, so scores are whole numbers and ties go
+    to the smaller id. Scores beyond 64 bits end at the highest or lowest such number. Rows whose vector is null or empty or holds
     null or non-finite components, or whose id is null, take no part. Rows that
     share an id count as one with the highest score of any, and a query never
     meets its own id or vectors of another length. With fewer than ``k``
@@ -124,7 +139,7 @@ def top_inner_products(
     def search(stored: pd.DataFrame, asked: pd.DataFrame):
         ids, tree = stored["vec_id"].to_numpy(), BallTree(np.stack(stored["vector"].to_numpy()), leaf_rows)
         points = np.stack(asked["query"].to_numpy())
-        least = asked["least"].fillna(-np.inf).to_numpy() if "least" in asked else np.full(len(asked), -np.inf)
+        least = asked["least"].to_numpy()
         bounds = tree.bounds(points)
         found = [
             (own_id, *branch_and_bound(tree, ids, query, own_id, bound.tolist(), floor, k))
@@ -133,11 +148,12 @@ def top_inner_products(
         return (
             np.repeat([f[0] for f in found], [len(f[1]) for f in found]),
             np.concatenate([f[1] for f in found]),
-            np.clip(np.concatenate([f[2] for f in found]), -EXACT, EXACT).astype(np.int64),
+            np.concatenate([f[2] for f in found]),
         )
 
-    first = best_hits(search_blocks(stored, queries, search, "long", 2 * shard_rows, query_rows), k)
-    floors = saved(first.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("least")))
+    lowest = F.lit(-LONG)
+    first = best_hits(search_blocks(stored, queries.withColumn("least", lowest), search, "long", 2 * shard_rows, query_rows), k)
+    floors = saved(first.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor")))
     everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")
-    asked = queries.drop("shard").join(floors, "query_id", "left").select("*", everywhere)
+    asked = queries.drop("shard").join(floors, "query_id", "left").select("query_id", "query", F.coalesce("floor", lowest).alias("least"), everywhere)
     return best_hits(search_blocks(stored, asked, search, "long", 2 * shard_rows, query_rows), k)
