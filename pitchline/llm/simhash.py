@@ -108,8 +108,9 @@ def near_duplicate_groups(
     distinct = prints.groupBy("fingerprint").agg(F.min("doc").alias("first_doc"))
     roots = connected_components(fingerprint_links(distinct, max_bits), "left", "right")
     members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
-    linked = distinct.join(members, F.col("fingerprint") == F.col("node")).select("fingerprint", "first_doc", "root")
-    smallest = linked.groupBy("root").agg(F.min("first_doc").alias("smallest"))
+    linked = saved(distinct.join(members, F.col("fingerprint") == F.col("node")).select("fingerprint", "first_doc", "root"))
+    # Both sides are read from storage, so that Spark can split the join of a large group.
+    smallest = saved(linked.groupBy("root").agg(F.min("first_doc").alias("smallest")))
     linked = linked.join(smallest, "root").select(F.col("fingerprint").alias("linked"), "smallest")
     # Read from storage, so that Spark can split the join where many documents share a fingerprint.
     groups = saved(
