@@ -18,8 +18,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Every round rewires each node to the smallest node near it, first for its
     larger and then for its smaller neighbours, so that long chains collapse in
     a logarithmic number of rounds. A round is two minimum aggregates, combined
-    before the shuffle, and two joins with one row per node. These rows are read
-    from storage, so that Spark can split the join of a hub. Only a row count and a checksum reach the driver.
+    before the shuffle, and two joins with one row per node; the links of one
+    hub meet in one task there. Only a row count and a checksum reach the driver.
     """
     edges = saved(
         links.where(F.col(left) != F.col(right))
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _nearest(edges: DataFrame) -> DataFrame:
-    return saved(edges.groupBy("node").agg(F.min("root").alias("nearest")))
+    return edges.groupBy("node").agg(F.min("root").alias("nearest"))
 
 
 def _link_larger(edges: DataFrame) -> DataFrame:
