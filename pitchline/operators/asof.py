@@ -1,19 +1,15 @@
 """As-of join: attach to each left row the right row of the same key nearest in time.
 
 Spark has no as-of join, and a range join would pair every match with every
-rating of its team. The design here resolves distinct (key, time) pairs only:
-
-1. The left side is reduced to its distinct (key, time) pairs. Many matches
-   of one team on one day collapse to one pair, so the work per key is
-   bounded by the number of days, not by the number of matches.
-2. Time is cut into buckets. Each bucket also gets the last right row before
+rating of its team. Here both sides are moved once instead:
+
+1. Left and right rows are unioned, and two running ``last(..., ignorenulls)``
+   windows per key find the latest right row at or before, and the earliest at
+   or after, each left time. Left rows keep their columns on the way, so
+   nothing is joined back afterwards.
+2. The history of a key with many rows is cut into buckets of time, so that it
+   is spread over many tasks. Each bucket also gets the last right row before
    it and the first after it, so that no bucket needs to see another.
-3. Those pairs are unioned with the right rows, and two running
-   ``last(..., ignorenulls)`` windows per key and bucket find the latest right
-   row at or before, and the earliest at or after, each left time. A key with
-   a large share of all rows is spread over many tasks.
-4. The resolved pairs are joined back to the full left side on (key, time),
-   an ordinary equi-join that adaptive execution can split when skewed.
 
 The right row's time and values travel as one struct, so a NULL value is
 never filled in from a different row.
@@ -27,34 +23,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from pitchline.operators.sequence import BUSY_ROWS
+
 DIRECTIONS = ("nearest", "backward", "forward")
 DAY_MICROS = 86_400_000_000
+#: Left rows without a key or time are spread over so many groups.
+NULL_GROUPS = 1000
 
 
 def _as_number(col: Column, is_date: bool) -> Column:
     return F.unix_date(col) if is_date else F.unix_micros(col.cast("timestamp"))
 
 
-def _with_edges(rows: DataFrame, span: DataFrame, direction: str) -> DataFrame:
-    """``rows`` (_k, _t, _r, _b), each also copied to the buckets for which it is the nearest outside row.
+def _edges(rows: DataFrame, direction: str, is_date: bool) -> DataFrame:
+    """Copies of ``rows`` (_k, _t, _o, _r, _b) for the buckets for which each is the nearest outside row.
 
     Only one row per key and bucket that holds any meets in the window below.
     """
-    edges = rows.groupBy("_k", "_b").agg(
-        F.min_by(F.struct("_t", "_r"), "_t").alias("_first"), F.max_by(F.struct("_t", "_r"), "_t").alias("_last")
+    row = F.struct("_t", "_o", "_r")
+    edges = rows.groupBy("_k", "_b", "_low", "_high").agg(
+        F.max_by(row, F.struct(-_as_number(F.col("_t"), is_date), "_o")).alias("_first"), F.max_by(row, F.struct("_t", "_o")).alias("_last")
     )
     near = Window.partitionBy("_k").orderBy("_b")
-    edges = edges.withColumns({"_before": F.lag("_b").over(near), "_after": F.lead("_b").over(near)}).join(F.broadcast(span))
-    out = rows
-    if direction != "forward":
-        until = F.coalesce("_after", "_high")
-        later = edges.where(F.col("_b") < until).select("_k", "_last.*", F.explode(F.sequence(F.col("_b") + 1, until)).alias("_b"))
-        out = out.unionByName(later)
-    if direction != "backward":
-        since = F.coalesce("_before", "_low")
-        earlier = edges.where(F.col("_b") > since).select("_k", "_first.*", F.explode(F.sequence(since, F.col("_b") - 1)).alias("_b"))
-        out = out.unionByName(earlier)
-    return out
+    edges = edges.withColumns({"_before": F.lag("_b").over(near), "_after": F.lead("_b").over(near)})
+    until, since = F.coalesce("_after", "_high"), F.coalesce("_before", "_low")
+    later = edges.where(F.col("_b") < until).select("_k", "_last.*", F.explode(F.sequence(F.col("_b") + 1, until)).alias("_b"))
+    earlier = edges.where(F.col("_b") > since).select("_k", "_first.*", F.explode(F.sequence(since, F.col("_b") - 1)).alias("_b"))
+    return {"backward": later, "forward": earlier}.get(direction) or later.unionByName(earlier)
 
 
 def asof_join(
@@ -69,54 +64,62 @@ def asof_join(
     allow_exact: bool = True,
     right_time_alias: str | None = None,
     bucket_days: int = 1461,
+    order: Sequence[str | Column] = (),
+    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
     """Left join of ``right`` onto ``left`` by key and nearest time.
 
-    ``right`` must hold at most one row per (key, time). With ``nearest`` an
+    Of right rows with the same key and time, the one greatest in ``order``
+    counts; without ``order`` there must be only one. With ``nearest`` an
     equal distance takes the earlier right row. ``allow_exact=False`` ignores
     right rows at exactly the left time (for leak-free features use
     ``direction='backward', allow_exact=False``). Left rows with a NULL key or
     time, or no candidate, get NULLs. Adds ``right_time_alias`` (default the
-    right time column's name) and the value columns. ``bucket_days`` sets how
-    much of one key's history a task sees; it never changes the result.
+    right time column's name) and the value columns.
+
+    Keys with more than ``busy_rows`` rows on both sides together are cut into
+    buckets of ``bucket_days``. Neither changes the result. ``left`` is read
+    twice, the first time only to count its keys.
     """
     if direction not in DIRECTIONS:
         raise ValueError(f"direction must be one of {DIRECTIONS}")
     out_time = right_time_alias or right_time
     is_date = isinstance(left.schema[left_time].dataType, DateType)
+    bucket = F.floor(_as_number(F.col("_t"), is_date) / F.lit(bucket_days if is_date else bucket_days * DAY_MICROS))
 
-    keys = (
-        left.select(F.col(left_key).alias("_k"), F.col(left_time).alias("_t"))
-        .where(F.col("_k").isNotNull() & F.col("_t").isNotNull())
-        .distinct()
-    )
+    lefts = left.select(F.when(F.col(left_time).isNotNull(), F.col(left_key)).alias("_k"), F.col(left_time).alias("_t"), F.struct("*").alias("_l"))
     payload = F.struct(F.col(right_time).alias("_rt"), *[F.col(v) for v in values])
-    rows = right.where(F.col(right_key).isNotNull() & F.col(right_time).isNotNull()).select(
-        F.col(right_key).alias("_k"), F.col(right_time).alias("_t"), payload.alias("_r")
+    best = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order] or [F.lit(0)])
+    rights = right.where(F.col(right_key).isNotNull() & F.col(right_time).isNotNull()).select(
+        F.col(right_key).alias("_k"), F.col(right_time).alias("_t"), best.alias("_o"), payload.alias("_r")
     )
-    bucket = F.floor(_as_number(F.col("_t"), is_date) / F.lit(bucket_days if is_date else bucket_days * DAY_MICROS))
-    rows = rows.withColumn("_b", bucket)
-    # One row. Left times outside the right rows' range go to its first or last bucket.
-    span = rows.agg(F.min("_b").alias("_low"), F.max("_b").alias("_high"))
-    keys = keys.join(F.broadcast(span)).withColumn("_b", F.greatest(F.least(bucket, "_high"), "_low"))
-    rows = _with_edges(rows, span, direction)
+    # One row per busy key, so few that they fit anywhere. Left times outside the key's right rows go to its first or last bucket.
+    keys = lefts.where("_k IS NOT NULL").select("_k", F.lit(None).cast("long").alias("_b")).unionAll(rights.select("_k", bucket.alias("_b")))
+    busy = keys.groupBy("_k").agg(F.count("*").alias("_n"), F.min("_b").alias("_low"), F.max("_b").alias("_high")).where(F.col("_n") > busy_rows)
+    busy = F.broadcast(busy)
+    lefts = lefts.join(busy, "_k", "left").withColumn(
+        "_b",
+        F.when(F.col("_k").isNull(), F.pmod(F.xxhash64("_l"), F.lit(NULL_GROUPS)))
+        .when(F.col("_n").isNotNull(), F.greatest(F.least(bucket, "_high"), "_low")),
+    )
+    cut = F.when(F.col("_n").isNotNull(), bucket).alias("_b")
+    each = rights.join(busy, "_k", "left").select("_k", "_t", "_o", "_r", cut)
+    each = each.unionByName(_edges(rights.join(busy, "_k").select("*", bucket.alias("_b")), direction, is_date))
     # Ordering tag within one time: right rows first includes exact matches.
     right_tag, left_tag = (0, 1) if allow_exact else (1, 0)
-    union = keys.select("_k", "_b", "_t", F.lit(None).cast(rows.schema["_r"].dataType).alias("_r"), F.lit(left_tag).alias("_tag"))
-    union = union.unionByName(rows.withColumn("_tag", F.lit(right_tag)))
+    union = lefts.select("_k", "_b", "_t", "_l", F.lit(left_tag).alias("_tag")).unionByName(
+        each.withColumn("_tag", F.lit(right_tag)), allowMissingColumns=True
+    )
 
-    resolved_cols = []
     if direction in ("nearest", "backward"):
-        w_back = Window.partitionBy("_k", "_b").orderBy(F.col("_t").asc(), F.col("_tag").asc())
+        w_back = Window.partitionBy("_k", "_b").orderBy(F.col("_t").asc(), F.col("_tag").asc(), F.col("_o").asc())
         w_back = w_back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         union = union.withColumn("_prev", F.last("_r", ignorenulls=True).over(w_back))
-        resolved_cols.append("_prev")
     if direction in ("nearest", "forward"):
-        w_fwd = Window.partitionBy("_k", "_b").orderBy(F.col("_t").desc(), F.col("_tag").asc())
+        w_fwd = Window.partitionBy("_k", "_b").orderBy(F.col("_t").desc(), F.col("_tag").asc(), F.col("_o").asc())
         w_fwd = w_fwd.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         union = union.withColumn("_next", F.last("_r", ignorenulls=True).over(w_fwd))
-        resolved_cols.append("_next")
-    lefts = union.where(F.col("_tag") == left_tag)
+    found = union.where(F.col("_tag") == left_tag)
 
     if direction == "backward":
         pick = F.col("_prev")
@@ -132,10 +135,6 @@ def asof_join(
             .when(back_gap <= fwd_gap, F.col("_prev"))
             .otherwise(F.col("_next"))
         )
-    resolved = lefts.select(
-        F.col("_k"), F.col("_t"), pick.alias("_m")
-    ).select(
-        "_k", "_t", F.col("_m._rt").alias(out_time), *[F.col(f"_m.{v}").alias(v) for v in values]
+    return found.select("_l", pick.alias("_m")).select(
+        "_l.*", F.col("_m._rt").alias(out_time), *[F.col(f"_m.{v}").alias(v) for v in values]
     )
-    cond = [F.col(left_key) == F.col("_k"), F.col(left_time) == F.col("_t")]
-    return left.join(resolved, on=cond, how="left").drop("_k", "_t")

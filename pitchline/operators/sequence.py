@@ -15,6 +15,9 @@ large share of the data. These helpers split the work instead:
 
 With no key the same helpers give a global order, where the count table has
 one row per bucket value.
+
+``over_history`` does this only for keys with many rows; the history of every
+other key is moved once, as a whole.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 4096
+#: A key with more rows than this is spread over several tasks.
+BUSY_ROWS = 5000
 
 
 def keyed_sequence(
@@ -94,3 +99,34 @@ def over_previous_rows(
     w = Window.partitionBy(*keys, "_blk").orderBy(seq_col).rowsBetween(*frame)
     out = parts.withColumns({name: fn(w) for name, fn in exprs.items()})
     return out.filter(~F.col("_ctx")).drop("_blk", "_ctx")
+
+
+def over_history(
+    df: DataFrame,
+    key: str,
+    bucket: str,
+    order: Sequence[str | Column],
+    n: int,
+    exprs: dict[str, Callable[[WindowSpec], Column]],
+    seq_col: str = "seq",
+    bucket_rank_col: str = "bucket_rank",
+    busy_rows: int = BUSY_ROWS,
+) -> DataFrame:
+    """``over_previous_rows`` of a ``keyed_sequence``, with both of its numbers, for one key column.
+
+    Only keys with more than ``busy_rows`` rows are cut into blocks. This never changes the result.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    # At most one row per ``busy_rows`` rows of the table.
+    busy = F.broadcast(df.groupBy(F.col(key).alias("_busy")).agg(F.count("*").alias("_n")).where(F.col("_n") > busy_rows).drop("_n"))
+    same = F.col(key).eqNullSafe(F.col("_busy"))
+    cut = keyed_sequence(df.join(busy, same, "left_semi"), [key], bucket, order, seq_col, bucket_rank_col)
+    cut = over_previous_rows(cut, [key], seq_col, n, exprs)
+    history = Window.partitionBy(key).orderBy(*order)
+    whole = df.join(busy, same, "left_anti").withColumns({
+        seq_col: F.row_number().over(history).cast("long"),
+        bucket_rank_col: F.row_number().over(Window.partitionBy(key, bucket).orderBy(*order)),
+        **{name: fn(history.rowsBetween(-n, -1)) for name, fn in exprs.items()},
+    })
+    return whole.unionByName(cut)

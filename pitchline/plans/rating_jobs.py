@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.functions.text import strip_whitespace
-from pitchline.operators.aliases import team_name_map
+from pitchline.operators.aliases import team_name_map, with_source_names
 from pitchline.operators.asof import asof_join
 from pitchline.operators.current import current_matches
 from pitchline.operators.timeline import TIMELINE_INPUT, team_timeline
@@ -97,14 +97,16 @@ INGEST_ELO_HISTORY_SQL = ELO_RATINGS
 
 
 def _appearances(t: Tables) -> DataFrame:
-    return team_timeline(current_matches(t.match_results, TIMELINE_INPUT)).select("match_id", "side", "team", "date")
+    """Each team's appearances, computed once for joins that read them twice."""
+    timeline = team_timeline(current_matches(t.match_results, TIMELINE_INPUT))
+    return stage_table(timeline.select("match_id", "side", "team", "date"), "appearances")
 
 
 def ranking_asof_nearest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each team appearance with the team's ranking row nearest in time."""
     t = Tables(spark, base_dir)
-    rankings = ingest.ranking_releases(t.ranking_history)
-    return asof_join(_appearances(t), rankings, "team", "date", "team", "rank_date", ["total_points", "rank"])
+    rankings = ingest.ranking_rows(t.ranking_history)
+    return asof_join(_appearances(t), rankings, "team", "date", "team", "rank_date", ["total_points", "rank"], order=ingest.ranking_order())
 
 
 APPEARANCES = f"WITH m AS ({CLEAN_CURRENT}), t AS (SELECT match_id, side, team, date FROM ({TIMELINE_FROM_M}))"
@@ -122,8 +124,8 @@ FROM t LEFT JOIN c ON c.match_id = t.match_id AND c.side = t.side AND c.k = 1
 def elo_asof_nearest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each team appearance with the team's rating row nearest in time."""
     t = Tables(spark, base_dir)
-    ratings, _ = ingest.elo_ratings(t.elo_history)
-    return asof_join(_appearances(t), ratings, "team", "date", "team", "elo_date", ["rating", "change"])
+    ratings = ingest.elo_rows(t.elo_history)
+    return asof_join(_appearances(t), ratings, "team", "date", "team", "elo_date", ["rating", "change"], order=ingest.RATING_ORDER)
 
 
 ELO_ASOF_NEAREST_SQL = f"""
@@ -139,14 +141,13 @@ FROM t LEFT JOIN c ON c.match_id = t.match_id AND c.side = t.side AND c.k = 1
 def rating_asof_prior(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leak-free: each appearance's latest ranking and rating strictly before the match day."""
     t = Tables(spark, base_dir)
-    rankings = ingest.ranking_releases(t.ranking_history)
-    ratings, _ = ingest.elo_ratings(t.elo_history)
+    before = {"direction": "backward", "allow_exact": False}
     out = asof_join(
-        _appearances(t), rankings, "team", "date", "team", "rank_date", ["total_points", "rank"],
-        direction="backward", allow_exact=False,
+        _appearances(t), ingest.ranking_rows(t.ranking_history), "team", "date", "team", "rank_date", ["total_points", "rank"],
+        order=ingest.ranking_order(), **before,
     )
     return asof_join(
-        out, ratings, "team", "date", "team", "elo_date", ["rating", "change"], direction="backward", allow_exact=False
+        out, ingest.elo_rows(t.elo_history), "team", "date", "team", "elo_date", ["rating", "change"], order=ingest.RATING_ORDER, **before
     )
 
 
@@ -339,10 +340,10 @@ WHERE m2.date >= DATE '1993-01-01'
 """
 
 
-def features_from(spark: SparkSession, base_dir: str, leak_free: bool = False) -> DataFrame:
+def features_from(spark: SparkSession, base_dir: str, leak_free: bool = False, by_year: bool = False) -> DataFrame:
     """The full feature table of the tables under ``base_dir``."""
     t = Tables(spark, base_dir)
-    return fe.build_feature_table(t.match_results, t.ranking_history, t.elo_history, t.team_aliases, leak_free=leak_free)
+    return fe.build_feature_table(t.match_results, t.ranking_history, t.elo_history, t.team_aliases, leak_free=leak_free, by_year=by_year)
 
 
 def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -351,7 +352,7 @@ def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     Reads of one season or date range prune to its year folders.
     """
     # Rebalanced by year, so that each year gets few files, and a large one several.
-    features = features_from(spark, base_dir).withColumn("year", F.year("date")).hint("rebalance", F.col("year"))
+    features = features_from(spark, base_dir, by_year=True).withColumn("year", F.year("date"))
     path = _feature_path(spark, base_dir)
     # Chronological files within each year keep Parquet's date statistics
     # tight, so later date-range reads skip most row groups.
@@ -419,10 +420,8 @@ def recent_form_and_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     base = stage_table(fe.base_match_results(t.match_results, ["match_id", *TIMELINE_INPUT, "result"]), "current_matches")
     m = fe.from_date(base, fe.FEATURE_START)
-    days = fe.team_days(m)
-    names = team_name_map(days, t.team_aliases)
-    side = days.join(fe.form_side_table(base), ["team", "date"], "left")
-    side = fe.ranking_side_table(side, names, ingest.ranking_releases(t.ranking_history))
+    form = stage_table(fe.from_date(fe.form_side_table(base), fe.FEATURE_START), "team_form")
+    side = fe.ranking_side_table(with_source_names(form, t.team_aliases), ingest.ranking_rows(t.ranking_history))
     out = fe.attach_sides(m, side, ["avg_goals_for", "avg_points", "fifa_points"])
     return out.select(
         "match_id",
@@ -567,9 +566,8 @@ def upset_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     base = stage_table(fe.base_match_results(t.match_results, [*TEAM_DAYS, "tournament", "result"]), "current_matches")
     m = fe.from_date(base, fe.FEATURE_START).filter(F.col("result").isNotNull())
     days = fe.team_days(m)
-    names = team_name_map(days, t.team_aliases)
     side = fe.ranking_side_table(
-        days, names, ingest.ranking_releases(t.ranking_history), direction="backward", allow_exact=False
+        with_source_names(days, t.team_aliases), ingest.ranking_rows(t.ranking_history), direction="backward", allow_exact=False
     )
     rows = fe.attach_sides(m, side, ["fifa_points"]).filter(
         F.col("fifa_points_local").isNotNull() & F.col("fifa_points_away").isNotNull()
@@ -617,12 +615,10 @@ def tournament_field_strength(spark: SparkSession, base_dir: str) -> DataFrame:
     cur = fe.clean_matches(current_matches(t.match_results, cols))
     sides = cur.select("tournament", "date", F.explode(F.array("home_team", "away_team")).alias("team"))
     first = sides.groupBy("tournament", F.year("date").alias("year"), "team").agg(F.min("date").alias("date"))
-    names = team_name_map(first, t.team_aliases)
-    mapped = first.join(names.select("team", "elo_name"), ["team"], "left")
-    ratings, _ = ingest.elo_ratings(t.elo_history)
+    mapped = stage_table(with_source_names(first, t.team_aliases), "participants")
     rated = asof_join(
-        mapped, ratings.select("team", "elo_date", "rating"), "elo_name", "date", "team", "elo_date", ["rating"],
-        direction="backward", allow_exact=False,
+        mapped, ingest.elo_rows(t.elo_history), "elo_name", "date", "team", "elo_date", ["rating"],
+        direction="backward", allow_exact=False, order=ingest.RATING_ORDER,
     ).filter(F.col("rating").isNotNull())
     return rated.groupBy("tournament", "year").agg(
         F.count(F.lit(1)).alias("teams"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.functions.dates import parse_mixed_date
@@ -52,6 +52,20 @@ def current_valid_results(results: DataFrame) -> DataFrame:
     return latest_per_key(valid, ["match_id"], ["loaded_at"])
 
 
+#: Of the rating rows of one team and day, the greatest in this order counts. NULL is lowest.
+RATING_ORDER = ("rating", "change")
+
+
+def ranking_order() -> list[Column]:
+    """Of the ranking rows of one team and day, the greatest in this order counts. NULL is lowest."""
+    return [F.col("file_seq"), F.col("total_points"), -F.col("rank")]
+
+
+def ranking_rows(ranking: DataFrame) -> DataFrame:
+    """Every ranking row with its whitespace-free team name."""
+    return ranking.select("rank_date", strip_whitespace("country_full").alias("team"), "total_points", "rank", "file_seq")
+
+
 def ranking_releases(ranking: DataFrame) -> DataFrame:
     """One ranking row per (whitespace-free team, rank_date).
 
@@ -59,16 +73,7 @@ def ranking_releases(ranking: DataFrame) -> DataFrame:
     total_points (NULL lowest), then the smallest rank (NULL last). Every
     value comes from the one chosen row.
     """
-    ranked = ranking.withColumn("team", strip_whitespace("country_full"))
-    order = [
-        F.col("file_seq"),
-        F.col("total_points").isNotNull(),
-        F.col("total_points"),
-        F.col("rank").isNotNull(),
-        -F.col("rank"),
-    ]
-    best = latest_per_key(ranked.select("rank_date", "team", "total_points", "rank", "file_seq"), ["team", "rank_date"], order)
-    return best.select("rank_date", "team", "total_points", "rank", "file_seq")
+    return latest_per_key(ranking_rows(ranking), ["team", "rank_date"], ranking_order())
 
 
 def parse_elo(elo: DataFrame) -> DataFrame:
@@ -77,6 +82,11 @@ def parse_elo(elo: DataFrame) -> DataFrame:
     return parsed.withColumn("parsed", F.col("elo_date").isNotNull())
 
 
+def elo_rows(elo: DataFrame) -> DataFrame:
+    """Every rating row whose date parses, with its whitespace-free team name."""
+    return parse_elo(elo).filter("parsed").select("elo_date", strip_whitespace("team").alias("team"), "rating", "change")
+
+
 def elo_ratings(elo: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean rating table and quarantine.
 
@@ -86,12 +96,7 @@ def elo_ratings(elo: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     parsed = parse_elo(elo)
     quarantined = parsed.filter(~F.col("parsed")).drop("parsed").withColumn("reason", F.lit("unparseable date"))
-    good = parsed.filter(F.col("parsed")).select(
-        "elo_date", strip_whitespace("team").alias("team"), "rating", "change"
-    )
-    order = [F.col("rating").isNotNull(), F.col("rating"), F.col("change").isNotNull(), F.col("change")]
-    best = latest_per_key(good, ["team", "elo_date"], order)
-    return best.select("elo_date", "team", "rating", "change"), quarantined
+    return latest_per_key(elo_rows(elo), ["team", "elo_date"], RATING_ORDER), quarantined
 
 
 def write_elo_ratings(spark: SparkSession, elo: DataFrame, out_dir: str) -> DataFrame:

@@ -157,6 +157,24 @@ def test_asof_join_of_a_dominant_team_in_short_buckets(spark, direction):
     assert {(r.team, r.d): r.v for r in out.collect()} == {row: best(*row) for row in days}
 
 
+@pytest.mark.parametrize("direction", ["nearest", "backward", "forward"])
+@pytest.mark.parametrize("busy_rows", [0, 1000])
+def test_asof_join_takes_the_greatest_of_rows_with_equal_times(spark, direction, busy_rows):
+    """Left rows are moved once and keep their columns, whether their key is cut into buckets or not."""
+    days = [dt.date(1990, 1, 1) + dt.timedelta(days=100 * i) for i in range(40)]
+    left = spark.createDataFrame([("A", day, i) for i, day in enumerate(days)] * 2, "team string, d date, i int")
+    right = spark.createDataFrame([("A", days[i], rank, 10 * i + rank) for i in (5, 20) for rank in (2, 3, 1)], "team string, rd date, rank int, v int")
+    out = asof_join(left, right, "team", "d", "team", "rd", ["v"], direction, bucket_days=365, order=["rank"], busy_rows=busy_rows)
+    assert "BroadcastNestedLoopJoin" not in out._jdf.queryExecution().executedPlan().toString()
+    first, second = 53, 203
+    found = {
+        "nearest": lambda i: first if i <= 12 else second,
+        "backward": lambda i: None if i < 5 else first if i < 20 else second,
+        "forward": lambda i: first if i <= 5 else second if i <= 20 else None,
+    }[direction]
+    assert sorted((r.i, r.v) for r in out.collect()) == sorted([(i, found(i)) for i in range(40)] * 2, key=lambda row: row[0])
+
+
 def test_class_weights_example(spark):
     df = spark.createDataFrame([(1,), (1,), (1,), (0,), (2,), (2,)], "result int")
     got = {r.result: r.weight for r in class_weights(df).collect()}

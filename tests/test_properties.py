@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
 from pitchline.operators import timeline as tl
-from pitchline.operators.sequence import keyed_sequence, over_previous_rows
+from pitchline.operators.sequence import keyed_sequence, over_history, over_previous_rows
 from pitchline.plans import forecast_jobs, group_jobs, match_jobs, summary_jobs
 from pitchline.sources import Tables
 
@@ -186,6 +186,22 @@ def test_rolling_form_with_one_team_holding_a_third_of_rows(spark):
     assert hot_blocks >= 39
 
 
+def test_history_is_the_same_for_busy_and_other_keys(spark):
+    # Made-up timeline: team H plays every other match, and some rows name no team.
+    rows = spark.range(3000).select(
+        F.col("id").alias("match_id"),
+        F.date_add(F.lit(dt.date(2000, 1, 1)), (F.col("id") / 10).cast("int")).alias("date"),
+        F.when(F.col("id") % 2 == 0, F.lit("H")).when(F.col("id") % 7 > 0, F.concat(F.lit("T"), (F.col("id") % 97).cast("string"))).alias("team"),
+        (F.col("id") % 5).cast("int").alias("goals_for"),
+    )
+    means = {"f": lambda w: F.avg("goals_for").over(w)}
+    some, all_cut, none_cut = (
+        rows_of_spark(over_history(rows, "team", "date", ["date", "match_id"], 3, means, busy_rows=busy)) for busy in (500, 0, 10_000)
+    )
+    assert len(some) == 3000
+    assert some == all_cut == none_cut
+
+
 def test_team_matches_named_team_equals_default(spark, small_dir):
     busiest = match_jobs.hot_team(match_jobs.team_timeline(spark, small_dir)).first().team
     default = match_jobs.team_matches(spark, small_dir)
