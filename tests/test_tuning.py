@@ -19,8 +19,11 @@ from pitchline.sources.freshness import OutdatedError
 
 @pytest.fixture(scope="module")
 def tables(spark, small_dir, tmp_path_factory):
-    """A copy of the tables that a test may change."""
-    return shutil.copytree(small_dir, tmp_path_factory.mktemp("tables") / "copy", ignore=lambda _, names: [n for n in names if n.startswith("doc")])
+    """A copy of the tables that a test may change, also where the tables themselves are read-only."""
+    skipped = lambda _, names: [n for n in names if n.startswith("doc")]
+    copy = shutil.copytree(small_dir, tmp_path_factory.mktemp("tables") / "copy", ignore=skipped, copy_function=shutil.copyfile)
+    copy.chmod(0o755)
+    return copy
 
 
 def test_splits_hold_the_rows_they_were_grown_on(spark, tables):
