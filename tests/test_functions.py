@@ -153,7 +153,7 @@ def test_asof_join_of_a_dominant_team_in_short_buckets(spark, direction):
         gaps = [(gap, i) for gap, i in gaps if direction == "nearest" or (gap >= 0 if direction == "backward" else gap <= 0)]
         return min(gaps, key=lambda g: (abs(g[0]), -g[0]))[1] if gaps else None
 
-    out = asof_join(left, right, "team", "d", "team", "rd", ["v"], direction, bucket_days=90)
+    out = asof_join(left, right, "team", "d", "team", "rd", ["v"], direction, bucket_days=90, busy_rows=100)
     assert {(r.team, r.d): r.v for r in out.collect()} == {row: best(*row) for row in days}
 
 
