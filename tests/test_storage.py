@@ -1,4 +1,4 @@
-"""What staged tables leave on disk."""
+"""What staged and exported tables leave on disk."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchline.llm.storage import saved
 from pitchline.session import SHUFFLE_CLEANUP_CONF
-from pitchline.sources.tables import stage_table
+from pitchline.sources.tables import stage_table, write_csv
 
 
 def shuffle_files(spark) -> set[str]:
@@ -29,3 +29,10 @@ def test_kept_tables_leave_no_shuffle_files(spark):
         assert not shuffle_files(spark) - before
         assert kept.agg(F.count("*"), F.sum("count")).first() == (100, 10_000)
     assert spark.conf.get(SHUFFLE_CLEANUP_CONF, None) == setting
+
+
+def test_csv_exports_are_compressed(spark, tmp_path):
+    rows = spark.range(20_000).select("id", F.lit("the same text in every row").alias("text"))
+    write_csv(rows, str(tmp_path / "out.csv"))
+    size = sum(part.stat().st_size for part in (tmp_path / "out.csv").glob("part-*"))
+    assert 0 < size < 20_000 * len("the same text in every row") / 3
