@@ -37,7 +37,8 @@ def team_pairs(timeline: DataFrame) -> DataFrame:
 def _faced(pairs: DataFrame, values: DataFrame, value: Column) -> DataFrame:
     """One plus the sum of the opponents' ``value``, once per match played, for each team."""
     opponents = values.select(F.col("team").alias("opponent"), value.alias("value"))
-    return pairs.join(opponents, "opponent").groupBy("team").agg((1 + F.sum(F.col("matches") * F.col("value"))).alias("faced"))
+    # Sent to all executors through the driver otherwise, in every step anew.
+    return pairs.join(opponents.hint("merge"), "opponent").groupBy("team").agg((1 + F.sum(F.col("matches") * F.col("value"))).alias("faced"))
 
 
 def _best_mixture(products: np.ndarray) -> np.ndarray:
@@ -61,9 +62,9 @@ def opponent_adjusted(pairs: DataFrame, tolerance: float = 5e-5, most_steps: int
     ).select("*", level, F.array().cast("array<double>").alias("steps"), F.array().cast("array<double>").alias("errors"))
     products, sums = np.empty((0, 0)), np.empty(0)
     for _ in range(most_steps):
-        attacks = state.join(_faced(pairs, state, F.exp("level")), "team").withColumn("attack", F.col("scored") / F.col("faced")).drop("faced")
+        attacks = state.join(_faced(pairs, state, F.exp("level")).hint("merge"), "team").withColumn("attack", F.col("scored") / F.col("faced")).drop("faced")
         attacks = stage_table(attacks, "attack")
-        solved = attacks.join(_faced(pairs, attacks, F.col("attack")), "team").withColumn("defence", F.col("conceded") / F.col("faced"))
+        solved = attacks.join(_faced(pairs, attacks, F.col("attack")).hint("merge"), "team").withColumn("defence", F.col("conceded") / F.col("faced"))
         solved = stage_table(solved.withColumn("error", F.log("defence") - F.col("level")), "defence")
         # How far the solution can be: each team's own equation outweighs its opponents' by one part in ``faced``.
         distance = F.max(F.col("faced") * F.abs(F.expm1("error")))

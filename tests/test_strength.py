@@ -6,8 +6,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pitchline.operators.strength import opponent_adjusted, team_pairs
+from pitchline.operators.strength import _faced, opponent_adjusted, team_pairs
 from pitchline.plans.summary_jobs import opponent_adjusted_ratings
 
 
@@ -73,3 +74,11 @@ def test_ratings_of_the_results_feed(spark, sf_dir):
         and r.home_score >= 0 and r.away_score >= 0 and name(r.home_team) != name(r.away_team)]
     played += [(b, a, against, goals) for a, b, goals, against in played]
     check(opponent_adjusted_ratings(spark, sf_dir).collect(), played)
+
+
+def test_steps_send_no_table_through_the_driver(spark):
+    pairs = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "team string, opponent string, matches long")
+    values = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "team string, value double")
+    faced = _faced(pairs, values, F.col("value"))
+    assert "Broadcast" not in faced._jdf.queryExecution().executedPlan().toString()
+    assert {r.team: r.faced for r in faced.collect()} == {"a": 3.0, "b": 2.0}
