@@ -10,6 +10,7 @@ meet, everything before is settled and its ids are given out.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
+#: A word with the spaces before it, or the spaces at the end of a text.
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 #: Words whose ids a worker remembers, and the longest that it does.
 KNOWN_WORDS, KNOWN_CHARS = 150_000, 64
@@ -193,16 +196,12 @@ class Encoder:
         """Ids of a text. No piece goes on into the space after a word, so paths always meet there."""
         if not text:
             return np.empty(0, np.int32)
-        marked = (SPACE + text.replace(" ", SPACE)).split(SPACE)[1:]
-        words, spaces = [], SPACE
-        for word in marked[:-1]:
-            if word:
-                words.append(spaces + word)
-                spaces = SPACE
-            else:
-                spaces += SPACE
-        words.append(spaces + marked[-1])
-        return np.frombuffer(b"".join(map(self.word_ids, words)), np.int32)
+        words = WORD.findall(SPACE + text.replace(" ", SPACE))
+        # Most words are known, and those need no call of their own.
+        ids = list(map(self.words.get, words))
+        if None in ids:
+            ids = [self.word_ids(word) if own is None else own for own, word in zip(ids, words)]
+        return np.frombuffer(b"".join(ids), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; bytes that aren't UTF-8 become replacement characters."""
