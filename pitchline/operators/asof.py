@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from pitchline.operators.sequence import BUSY_ROWS
+from pitchline.sources.tables import stage_table
 
 DIRECTIONS = ("nearest", "backward", "forward")
 DAY_MICROS = 86_400_000_000
@@ -45,7 +46,8 @@ def _edges(rows: DataFrame, direction: str, is_date: bool) -> DataFrame:
         F.max_by(row, F.struct(-_as_number(F.col("_t"), is_date), "_o")).alias("_first"), F.max_by(row, F.struct("_t", "_o")).alias("_last")
     )
     near = Window.partitionBy("_k").orderBy("_b")
-    edges = edges.withColumns({"_before": F.lag("_b").over(near), "_after": F.lead("_b").over(near)})
+    # A few rows per busy key, stored so that both uses below share one pass over the history.
+    edges = stage_table(edges, "bucket_edges").withColumns({"_before": F.lag("_b").over(near), "_after": F.lead("_b").over(near)})
     until, since = F.coalesce("_after", "_high"), F.coalesce("_before", "_low")
     later = edges.where(F.col("_b") < until).select("_k", "_last.*", F.explode(F.sequence(F.col("_b") + 1, until)).alias("_b"))
     earlier = edges.where(F.col("_b") > since).select("_k", "_first.*", F.explode(F.sequence(since, F.col("_b") - 1)).alias("_b"))
@@ -66,6 +68,7 @@ def asof_join(
     bucket_days: int = 1461,
     order: Sequence[str | Column] = (),
     busy_rows: int = BUSY_ROWS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Left join of ``right`` onto ``left`` by key and nearest time.
 
@@ -78,8 +81,9 @@ def asof_join(
     right time column's name) and the value columns.
 
     Keys with more than ``busy_rows`` rows on both sides together are cut into
-    buckets of ``bucket_days``. Neither changes the result. ``left`` is read
-    twice, the first time only to count its keys.
+    buckets of ``bucket_days``. Neither changes the result. The keys are counted
+    at once, in ``left`` or in ``counted``, which holds the same keys but may
+    be cheaper to read.
     """
     if direction not in DIRECTIONS:
         raise ValueError(f"direction must be one of {DIRECTIONS}")
@@ -94,9 +98,11 @@ def asof_join(
         F.col(right_key).alias("_k"), F.col(right_time).alias("_t"), best.alias("_o"), payload.alias("_r")
     )
     # One row per busy key, so few that they fit anywhere. Left times outside the key's right rows go to its first or last bucket.
-    keys = lefts.where("_k IS NOT NULL").select("_k", F.lit(None).cast("long").alias("_b")).unionAll(rights.select("_k", bucket.alias("_b")))
+    keys = (left if counted is None else counted).where(F.col(left_key).isNotNull() & F.col(left_time).isNotNull())
+    keys = keys.select(F.col(left_key).alias("_k"), F.lit(None).cast("long").alias("_b")).unionAll(rights.select("_k", bucket.alias("_b")))
     busy = keys.groupBy("_k").agg(F.count("*").alias("_n"), F.min("_b").alias("_low"), F.max("_b").alias("_high")).where(F.col("_n") > busy_rows)
-    busy = F.broadcast(busy)
+    # Stored, as five places below read it and each would count again.
+    busy = F.broadcast(stage_table(busy, "busy_keys"))
     lefts = lefts.join(busy, "_k", "left").withColumn(
         "_b",
         F.when(F.col("_k").isNull(), F.pmod(F.xxhash64("_l"), F.lit(NULL_GROUPS)))

@@ -142,12 +142,14 @@ def rating_asof_prior(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leak-free: each appearance's latest ranking and rating strictly before the match day."""
     t = Tables(spark, base_dir)
     before = {"direction": "backward", "allow_exact": False}
+    appearances = _appearances(t)
     out = asof_join(
-        _appearances(t), ingest.ranking_rows(t.ranking_history), "team", "date", "team", "rank_date", ["total_points", "rank"],
+        appearances, ingest.ranking_rows(t.ranking_history), "team", "date", "team", "rank_date", ["total_points", "rank"],
         order=ingest.ranking_order(), **before,
     )
     return asof_join(
-        out, ingest.elo_rows(t.elo_history), "team", "date", "team", "elo_date", ["rating", "change"], order=ingest.RATING_ORDER, **before
+        out, ingest.elo_rows(t.elo_history), "team", "date", "team", "elo_date", ["rating", "change"],
+        order=ingest.RATING_ORDER, counted=appearances, **before,
     )
 
 

@@ -237,3 +237,12 @@ def test_csv_export_changes_no_value(spark, tmp_path):
     df = spark.createDataFrame(rows, "id long, text string, value double, at timestamp, flag boolean").coalesce(1)
     write_csv(df, str(tmp_path / "out.csv"))
     assert set(read_csv_typed(spark, str(tmp_path / "out.csv"), df.schema).collect()) == set(df.collect())
+
+
+def test_asof_join_reads_the_right_rows_once(spark, tmp_path):
+    days = spark.range(40).selectExpr("concat('t', id % 2) team", "date_add(date'2020-01-01', int(id)) d")
+    days.selectExpr("team", "d rd", "day(d) v").write.parquet(str(tmp_path / "right"))
+    out = asof_join(days, spark.read.parquet(str(tmp_path / "right")), "team", "d", "team", "rd", ["v"], busy_rows=10, bucket_days=7)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "rd#" in line for line in plan.splitlines()) == 1
+    assert all(row.d == row.rd for row in out.collect())
