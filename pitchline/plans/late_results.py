@@ -54,11 +54,11 @@ def _entered_days(timeline: DataFrame, changes: DataFrame, n: int) -> DataFrame:
     Counted on one row per team and day: a day is entered when fewer than ``n``
     matches of the team lie between the change and the day.
     """
-    days = timeline.groupBy("team", "date").agg(F.count("*").alias("matches"))
-    marked = days.withColumn("changed", F.lit(False)).unionByName(changes.select("team", "date", F.lit(0).alias("matches"), F.lit(True).alias("changed")))
-    marked = marked.groupBy("team", "date").agg(F.sum("matches").alias("matches"), F.max("changed").alias("changed"))
+    day = lambda rows, matches, changed: rows.select("team", "date", F.lit(matches).alias("matches"), F.lit(changed).alias("changed"))
+    marked = day(timeline, 1, False).unionByName(day(changes, 0, True)).groupBy("team", "date").agg(F.sum("matches").alias("matches"), F.max("changed").alias("changed"))
     earlier = Window.partitionBy("team").orderBy("date")
-    counted = marked.withColumn("upto", F.sum("matches").over(earlier))
+    # Stored, as it is read twice below.
+    counted = stage_table(marked.withColumn("upto", F.sum("matches").over(earlier)), "counted_days")
     reached = counted.where("changed").select("team", F.explode(F.sequence("upto", F.col("upto") + n - 1)).alias("before")).distinct()
     entered = counted.where("matches > 0").withColumn("before", F.col("upto") - F.col("matches")).join(reached, ["team", "before"])
     return entered.select("team", "date").unionByName(changes.select("team", "date")).distinct()

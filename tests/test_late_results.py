@@ -50,3 +50,12 @@ def test_updates_equal_a_table_saved_anew(spark, tmp_path, seed):
 def test_a_missing_table_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="save one first"):
         late.form_table(spark, str(tmp_path / "none"))
+
+
+def test_entered_days_read_the_timeline_once(spark, tmp_path):
+    """Team A plays every day; a change on its third day enters the form of that day and the next three."""
+    days = spark.range(10).selectExpr("'A' team", "date_add(date'2020-01-01', int(id)) date")
+    days.write.parquet(str(tmp_path / "timeline"))
+    entered = late._entered_days(spark.read.parquet(str(tmp_path / "timeline")), days.where("date = '2020-01-03'"), 3)
+    assert str(tmp_path / "timeline") not in "".join(entered.inputFiles())
+    assert sorted(row.date.day for row in entered.collect()) == [3, 4, 5, 6]
